@@ -14,4 +14,22 @@ customer segmentation:
                  extract files and workbook deliveries arrive
 """
 
+import sys
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+
+def _ship_by_value() -> None:
+    """Send this package's task code to executors inside the task itself.
+
+    Pandas and Arrow tasks reference functions of this package; pickling them
+    by value means executors need not have the package installed.
+    """
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

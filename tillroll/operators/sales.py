@@ -162,14 +162,19 @@ def top_k_countries(sales: DataFrame, n: int = 10) -> DataFrame:
     return ranked.select("Rank", "Country", "Revenue")
 
 
-# Display orders of the written summaries.
+# Display orders of the written summaries, as (column, descending) pairs.
 SUMMARY_ORDER = {
-    "monthly_sales": [F.col("InvoiceMonth").asc()],
-    "top_products": [F.col("TotalQuantity").desc(), F.col("StockCode").asc()],
-    "country_sales": [F.col("Revenue").desc(), F.col("Country").asc()],
-    "order_values": [F.col("OrderValue").desc(), F.col("InvoiceNo").asc()],
+    "monthly_sales": [("InvoiceMonth", False)],
+    "top_products": [("TotalQuantity", True), ("StockCode", False)],
+    "country_sales": [("Revenue", True), ("Country", False)],
+    "order_values": [("OrderValue", True), ("InvoiceNo", False)],
 }
 
+
+def display_order(name: str) -> list[Column]:
+    return [F.col(c).desc() if desc else F.col(c).asc() for c, desc in SUMMARY_ORDER[name]]
+
+
 SUMMARY_REVENUE = {
     "monthly_sales": "Revenue",
     "top_products": "Revenue",
@@ -186,4 +191,4 @@ def sales_summaries(sales: DataFrame) -> dict[str, DataFrame]:
         "country_sales": country_sales(sales),
         "order_values": order_values(sales),
     }
-    return {name: df.orderBy(*SUMMARY_ORDER[name]) for name, df in tables.items()}
+    return {name: df.orderBy(*display_order(name)) for name, df in tables.items()}
