@@ -70,7 +70,11 @@ def clean_lines(raw: DataFrame) -> DataFrame:
     ``Copies`` (raw rows folded into the line) and ``FirstLine`` ride along so
     that raw-row counts and line order stay available without a second scan.
     """
-    dedup = deduplicate(raw)
+    return clean_from_dedup(deduplicate(raw))
+
+
+def clean_from_dedup(dedup: DataFrame) -> DataFrame:
+    """The clean tier from an already deduplicated table."""
     return dedup.select(
         normalize_id("InvoiceNo").alias("InvoiceNo"),
         normalize_id("StockCode").alias("StockCode"),
