@@ -51,7 +51,7 @@ def run_analysis(
     restarts: int = seg.kmeans.DEFAULT_RESTARTS,
 ) -> Analysis:
     """Clean, build features, fit and segment; every stage computed once."""
-    base = job_dir(spark, "retail_analysis", out_dir)
+    base = job_dir(spark, "retail_analysis", out_dir, tables_dir)
     raw = load_raw(spark, tables_dir)
     dedup = write_and_reload(cleaning.deduplicate(raw), f"{base}/tiers/deduplicated")
     clean = write_and_reload(cleaning.clean_from_dedup(dedup), f"{base}/tiers/clean")

@@ -91,7 +91,7 @@ def quality_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     outlier fences and the cancelled-invoice count are computed alongside and
     written too.
     """
-    base = job_dir(spark, "quality_audit", out_dir)
+    base = job_dir(spark, "quality_audit", out_dir, tables_dir)
     raw = load_raw(spark, tables_dir).persist()
     dedup = deduplicate(raw).persist()
     try:

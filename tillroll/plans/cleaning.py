@@ -64,7 +64,7 @@ def clean_transactions(spark: SparkSession, tables_dir: str, out_dir: str | None
     ``cleaning_funnel`` job, and logged here.
     """
     tiers = load_tiers(spark, tables_dir)
-    base = job_dir(spark, "clean_transactions", out_dir)
+    base = job_dir(spark, "clean_transactions", out_dir, tables_dir)
     clean = write_and_reload(tiers.clean, f"{base}/clean")
     sales = write_and_reload(cleaning.sale_lines(clean), f"{base}/sales")
     customers = write_and_reload(cleaning.customer_lines(sales), f"{base}/customer_sales")
@@ -86,7 +86,7 @@ def line_quarantine(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """Write and return the clean lines that are not sales, with their reason."""
     tiers = load_tiers(spark, tables_dir)
     held = cleaning.quarantined_lines(tiers.clean).select(*CLEAN_COLUMNS, "Reason")
-    return write_and_reload(held, f"{job_dir(spark, 'line_quarantine', out_dir)}/quarantined_lines")
+    return write_and_reload(held, f"{job_dir(spark, 'line_quarantine', out_dir, tables_dir)}/quarantined_lines")
 
 
 def description_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ Every job reads its tables from one folder holding ``<name>.parquet`` files.
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,9 +50,16 @@ def load_tiers(spark: SparkSession, tables_dir: str) -> Tiers:
     return Tiers(raw, deduplicate(raw), clean, sales, customer_lines(sales))
 
 
-def job_dir(spark: SparkSession, job: str, out_dir: str | None) -> str:
-    """Where a job writes: ``out_dir`` if given, else its folder in the shared folder."""
-    return out_dir.rstrip("/") if out_dir else output_dir(spark, job)
+def job_dir(spark: SparkSession, job: str, out_dir: str | None, source: str | None = None) -> str:
+    """Where a job writes: ``out_dir`` if given, else its folder in the shared folder.
+
+    The default folder is keyed by the input folder, so that state kept for one
+    set of tables (a resumable ingest, a saved model) never meets another.
+    """
+    if out_dir:
+        return out_dir.rstrip("/")
+    key = hashlib.sha1((source or "").rstrip("/").encode()).hexdigest()[:12]
+    return output_dir(spark, job, key)
 
 
 # --- reference SQL (DuckDB), shared by the relational jobs -------------------

@@ -26,7 +26,7 @@ def customer_features(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Write and return the customer feature table."""
     tiers = load_tiers(spark, tables_dir)
     features = ops.customer_features(tiers.customers).select(*ops.FEATURE_COLUMNS)
-    return write_and_reload(features, f"{job_dir(spark, 'customer_features', out_dir)}/customer_features")
+    return write_and_reload(features, f"{job_dir(spark, 'customer_features', out_dir, tables_dir)}/customer_features")
 
 
 def recency_anchor(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def sales_chart_data(spark: SparkSession, tables_dir: str, out_dir: str | None =
     Charts: monthly revenue, the ten products with most units, the ten
     countries with most revenue, the order-value and line-quantity histograms.
     """
-    base = job_dir(spark, "sales_chart_data", out_dir)
+    base = job_dir(spark, "sales_chart_data", out_dir, tables_dir)
     tiers = load_tiers(spark, tables_dir)
     lines = tiers.sales.persist()
     try:

@@ -69,7 +69,7 @@ def sales_summaries(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
     The sale lines are persisted once and shared by the four aggregations.
     """
-    base = job_dir(spark, "sales_summaries", out_dir)
+    base = job_dir(spark, "sales_summaries", out_dir, tables_dir)
     sales = _sales(spark, tables_dir).persist()
     try:
         rows = []

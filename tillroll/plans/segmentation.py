@@ -115,7 +115,7 @@ def pca_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def clustering_preparation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write caps and loadings, save the fitted chain, return the PCA points."""
-    base = job_dir(spark, "clustering_preparation", out_dir)
+    base = job_dir(spark, "clustering_preparation", out_dir, tables_dir)
     prepared = prepare(spark, tables_dir)
     caps = _stage(prepared, 0)
     write_csv(spark.createDataFrame(list(zip(caps.getFeatureCols(), caps.getCaps())), "Feature string, Cap double"),
@@ -246,7 +246,7 @@ SWEEP_SCHEMA = ("NumberOfClusters bigint, Inertia double, SilhouetteScore double
 
 def cluster_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit and score k = 2..8; keep each k's centers and write the table."""
-    base = job_dir(spark, "cluster_sweep", out_dir)
+    base = job_dir(spark, "cluster_sweep", out_dir, tables_dir)
     prepared = prepare(spark, tables_dir)
     fits, _, rows = sweep(prepared)
     table = spark.createDataFrame(rows, SWEEP_SCHEMA)
@@ -273,7 +273,7 @@ def final_evaluation(spark: SparkSession, tables_dir: str, out_dir: str | None =
     prepared = prepare(spark, tables_dir)
     labelled = reliable_checkpoint(label_points(prepared, fit_chosen(prepared)))
     table = _final_metrics(spark, labelled, prepared)
-    write_csv(table, f"{job_dir(spark, 'final_evaluation', out_dir)}/final_model_evaluation")
+    write_csv(table, f"{job_dir(spark, 'final_evaluation', out_dir, tables_dir)}/final_model_evaluation")
     return table
 
 
@@ -307,7 +307,7 @@ def segment(spark: SparkSession, tables_dir: str, fit: kmeans.KMeansFit | None =
 
 def final_segmentation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Segmented customers; profiles and the two lookup maps are written too."""
-    base = job_dir(spark, "final_segmentation", out_dir)
+    base = job_dir(spark, "final_segmentation", out_dir, tables_dir)
     seg = segment(spark, tables_dir)
     customers = write_and_reload(seg.customers, f"{base}/customer_segments")
     write_and_reload(seg.profiles, f"{base}/cluster_profiles")
@@ -340,7 +340,7 @@ def segment_country_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_save(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the segmentation, save it as a PipelineModel, list its stages."""
-    base = job_dir(spark, "segmentation_model", out_dir)
+    base = job_dir(spark, "segmentation_model", out_dir, tables_dir)
     seg = segment(spark, tables_dir)
     save_model(seg.model, f"{base}/model")
     rows = [(i, type(s).__name__, json.dumps({p.name: v for p, v in s.extractParamMap().items()}, default=str))
@@ -354,7 +354,7 @@ def model_apply(spark: SparkSession, tables_dir: str, model_dir: str | None = No
     Without ``model_dir`` the model saved by :func:`model_save` is used; it is
     saved first if that folder holds none.
     """
-    base = model_dir or f"{job_dir(spark, 'segmentation_model', None)}/model"
+    base = model_dir or f"{job_dir(spark, 'segmentation_model', None, tables_dir)}/model"
     try:
         model = load_model(base)
     except Exception:

@@ -39,7 +39,7 @@ def workbook_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None =
     A file delivered twice is ingested once; a file lacking a required header
     yields no lines and is listed with its missing header names.
     """
-    base = job_dir(spark, "workbook_ingest", out_dir)
+    base = job_dir(spark, "workbook_ingest", out_dir, tables_dir)
     result = workbook.ingest(*_tables(spark, tables_dir))
     rejected = write_and_reload(result.rejected, f"{base}/rejected_files")
     for row in rejected.collect():
@@ -57,7 +57,7 @@ def incremental_workbook_ingest(
     """
     from tillroll.streaming.deliveries import ingest_deliveries, ingested_lines
 
-    base = job_dir(spark, "incremental_workbook_ingest", state_dir)
+    base = job_dir(spark, "incremental_workbook_ingest", state_dir, tables_dir)
     cells, strings, files = _tables(spark, tables_dir)
     ingest_deliveries(spark, cells, strings, files, base, batch_size=batch_size, max_batches=max_batches)
     return ingested_lines(spark, base)
