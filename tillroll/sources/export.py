@@ -15,7 +15,6 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "nullValue": "",
-    "emptyValue": '""',
 }
 
 
