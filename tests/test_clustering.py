@@ -20,6 +20,11 @@ def test_cluster_scores(scored):
     assert abs(metrics.silhouette(scored, "Cluster", 4) - 0.410188) < 1e-6
     assert abs(metrics.calinski_harabasz(scored) - 25.357143) < 1e-6
     assert abs(metrics.davies_bouldin(scored) - 0.423051) < 1e-6
+    together = metrics.centroid_scores(scored.withColumn("Twice", scored["Cluster"]), ["Cluster", "Twice"])
+    for name in ["Cluster", "Twice"]:
+        assert abs(together[name]["inertia"] - 12.0) < 1e-9
+        assert abs(together[name]["calinski_harabasz"] - 25.357143) < 1e-6
+        assert abs(together[name]["davies_bouldin"] - 0.423051) < 1e-6
 
 
 def test_silhouette_tiles_agree_with_single_tile(spark):

@@ -144,12 +144,22 @@ def _lloyd_pass(groups: dict[int, tuple[list[int], np.ndarray]], with_sse: bool)
     return accumulate
 
 
+# Points per task of a k-means pass: every pass starts one task per partition,
+# so small point sets are read by few tasks.
+POINTS_PER_TASK = 200_000
+
+
 def _points(points: DataFrame, x: str, y: str, key: str) -> DataFrame:
     return points.select(
         F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"), F.xxhash64(key).alias("_id")
     )
 
 
+def _fit_partitions(pts: DataFrame, n: int) -> DataFrame:
+    wanted = max(1, -(-n // POINTS_PER_TASK))
+    return pts.coalesce(wanted) if pts.rdd.getNumPartitions() > wanted else pts
+
+
 def fit_kmeans(
     points: DataFrame,
     ks: Sequence[int],
@@ -170,6 +180,7 @@ def fit_kmeans(
     pts = _points(points, x, y, key)
     stats = pts.agg(F.count(F.lit(1)).alias("n"), F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy")).first()
     n = int(stats["n"])
+    pts = _fit_partitions(pts, n)
     ks = sorted(set(int(k) for k in ks))
     if any(k < 1 or k > n for k in ks):
         raise ValueError(f"k must lie between 1 and the number of points ({n})")
@@ -183,13 +194,17 @@ def fit_kmeans(
         sub_runs = [runs[m] for m in active]
         salts = np.array([_salt(seed, k, r, round_) for k, r in sub_runs], dtype=np.uint64)
         fn = _seed_round(sub_runs, [chosen[m] for m in active], salts)
-        got = (
-            pts.mapInPandas(fn, "m long, score double, x double, y double")
-            .groupBy("m")
-            .agg(F.min_by(F.struct("x", "y"), "score").alias("p"))
-            .collect()
-        )
-        picked = {int(r["m"]): (r["p"]["x"], r["p"]["y"]) for r in got}
+        proposals = pts.mapInPandas(fn, "m long, score double, x double, y double")
+        if _direct(pts):
+            picked: dict[int, tuple[float, float]] = {}
+            best: dict[int, float] = {}
+            for r in proposals.collect():
+                m = int(r["m"])
+                if m not in best or r["score"] < best[m]:
+                    best[m], picked[m] = r["score"], (r["x"], r["y"])
+        else:
+            got = proposals.groupBy("m").agg(F.min_by(F.struct("x", "y"), "score").alias("p")).collect()
+            picked = {int(r["m"]): (r["p"]["x"], r["p"]["y"]) for r in got}
         for local, m in enumerate(active):
             point = picked.get(local)
             if point is None:
@@ -234,18 +249,26 @@ def _sums(pts: DataFrame, runs, centers, members: list[int], with_sse: bool) ->
         groups[k][0].append(m)
         groups[k][1].append(centers[m])
     packed = {k: (ms, np.stack(cs)) for k, (ms, cs) in groups.items()}
-    rows = (
-        pts.mapInPandas(_lloyd_pass(packed, with_sse), "m long, c long, sx double, sy double, n double, sse double")
-        .groupBy("m", "c")
-        .agg(F.sum("sx").alias("sx"), F.sum("sy").alias("sy"), F.sum("n").alias("n"), F.sum("sse").alias("sse"))
-        .collect()
-    )
+    partial = pts.mapInPandas(_lloyd_pass(packed, with_sse), "m long, c long, sx double, sy double, n double, sse double")
+    if not _direct(pts):
+        partial = partial.groupBy("m", "c").agg(
+            F.sum("sx").alias("sx"), F.sum("sy").alias("sy"), F.sum("n").alias("n"), F.sum("sse").alias("sse")
+        )
     out = {m: np.zeros((runs[m][0], 4)) for m in members}
-    for r in rows:
-        out[int(r["m"])][int(r["c"])] = (r["sx"], r["sy"], r["n"], r["sse"])
+    for r in partial.collect():
+        out[int(r["m"])][int(r["c"])] += (r["sx"], r["sy"], r["n"], r["sse"])
     return out
 
 
+# Up to this many partitions, per-task partial results (runs x k rows each) are
+# combined on the driver; beyond it, a grouped aggregation combines them first.
+DIRECT_GATHER_PARTITIONS = 16
+
+
+def _direct(pts: DataFrame) -> bool:
+    return pts.rdd.getNumPartitions() <= DIRECT_GATHER_PARTITIONS
+
+
 def nearest_center(centers: np.ndarray | Sequence[Sequence[float]], x: str = "PC1", y: str = "PC2") -> Column:
     """Index of the nearest center, ties to the lowest index, as a column."""
     cs = np.asarray(centers, dtype=np.float64)

@@ -87,6 +87,52 @@ def davies_bouldin(points: DataFrame, label: str = "Cluster", x: str = "PC1", y:
     return float(np.mean(worst))
 
 
+def centroid_scores(points: DataFrame, labels: Sequence[str], x: str = "PC1", y: str = "PC2") -> dict[str, dict]:
+    """Inertia, Calinski-Harabasz and Davies-Bouldin of several labellings at once.
+
+    Two aggregations over the points serve every labelling: per (labelling,
+    cluster) sizes and means, then, with those means broadcast (their number is
+    the total of the k values), squared and plain distances to the own mean.
+    """
+    spark = points.sparkSession
+    pairs = F.array(*[F.struct(F.lit(name).alias("_l"), F.col(name).cast("long").alias("_c")) for name in labels])
+    long = points.select(F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"), F.inline(pairs))
+    means = long.groupBy("_l", "_c").agg(F.count(F.lit(1)).alias("_n"), F.avg("_x").alias("_mx"), F.avg("_y").alias("_my"))
+    mean_rows = means.collect()
+    table = spark.createDataFrame(mean_rows, means.schema)
+    d2 = (F.col("_x") - F.col("_mx")) ** 2 + (F.col("_y") - F.col("_my")) ** 2
+    spread = {
+        (r["_l"], r["_c"]): (r["w"], r["s"])
+        for r in long.join(F.broadcast(table), ["_l", "_c"])
+        .groupBy("_l", "_c").agg(F.sum(d2).alias("w"), F.avg(F.sqrt(d2)).alias("s")).collect()
+    }
+    out: dict[str, dict] = {}
+    for name in labels:
+        rows = sorted((r for r in mean_rows if r["_l"] == name), key=lambda r: r["_c"])
+        n = sum(r["_n"] for r in rows)
+        k = len(rows)
+        within = float(sum(spread[(name, r["_c"])][0] for r in rows))
+        scores = {"inertia": within, "calinski_harabasz": None, "davies_bouldin": None}
+        if 2 <= k < n:
+            gx = sum(r["_n"] * r["_mx"] for r in rows) / n
+            gy = sum(r["_n"] * r["_my"] for r in rows) / n
+            between = sum(r["_n"] * ((r["_mx"] - gx) ** 2 + (r["_my"] - gy) ** 2) for r in rows)
+            scores["calinski_harabasz"] = 1.0 if within == 0 else float(between * (n - k) / (within * (k - 1)))
+            c = np.array([[r["_mx"], r["_my"]] for r in rows])
+            s_ = np.array([spread[(name, r["_c"])][1] for r in rows])
+            worst = []
+            for i in range(k):
+                ratios = []
+                for j in range(k):
+                    if i != j:
+                        gap = float(np.sqrt(((c[i] - c[j]) ** 2).sum()))
+                        ratios.append(0.0 if gap == 0 else (s_[i] + s_[j]) / gap)
+                worst.append(max(ratios))
+            scores["davies_bouldin"] = float(np.mean(worst))
+        out[name] = scores
+    return out
+
+
 def _block_sums(slots: list[tuple[str, int]]):
     """Task code: distance block of a tile pair times one-hot labels."""
     width = sum(k for _, k in slots)

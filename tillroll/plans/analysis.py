@@ -20,7 +20,7 @@ from tillroll.operators import cleaning, customers, quality, sales
 from tillroll.operators.model import save_model
 from tillroll.plans import segmentation as seg
 from tillroll.plans.common import job_dir, load_raw
-from tillroll.sources.export import manifest, write_and_reload, write_csv, write_parquet
+from tillroll.sources.export import manifest, read_csv, write_and_reload, write_csv, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -135,7 +135,7 @@ def export_results(a: Analysis) -> DataFrame:
     for name, table in result_tables(a).items():
         path = f"{a.base}/results/{name}"
         write_csv(table, path)
-        counts.append((name, table.count()))
+        counts.append((name, read_csv(spark, path, table.schema).count()))
     return manifest(spark, counts)
 
 

@@ -232,11 +232,13 @@ def sweep(prepared: Prepared, ks=SWEEP_KS, restarts: int = kmeans.DEFAULT_RESTAR
         {f"L{k}": kmeans.nearest_center(fits[k].centers) for k in ks}
     )
     labelled = reliable_checkpoint(labelled)
-    sils = metrics.silhouettes(labelled, [f"L{k}" for k in ks], list(ks))
+    names = [f"L{k}" for k in ks]
+    sils = metrics.silhouettes(labelled, names, list(ks))
+    scores = metrics.centroid_scores(labelled, names)
     rows = []
-    for k, sil in zip(ks, sils):
-        rows.append((k, metrics.inertia(labelled, f"L{k}"), sil,
-                     metrics.calinski_harabasz(labelled, f"L{k}"), metrics.davies_bouldin(labelled, f"L{k}")))
+    for k, name, sil in zip(ks, names, sils):
+        sc = scores[name]
+        rows.append((k, sc["inertia"], sil, sc["calinski_harabasz"], sc["davies_bouldin"]))
     return fits, labelled, rows
 
 

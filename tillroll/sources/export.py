@@ -38,7 +38,7 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read a folder written by :func:`write_csv` back with its schema."""
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
 
 
 def manifest(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
