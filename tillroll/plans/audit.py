@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import quality
 from tillroll.plans.common import WHITESPACE_SQL, job_dir, lines_table, load_raw, with_tiers
-from tillroll.sources.export import write_csv
+from tillroll.sources.export import write_and_reload, write_csv
 from tillroll.sources.transactions import TRANSACTION_NAMES
 from tillroll.operators.cleaning import deduplicate
 
@@ -92,25 +92,21 @@ def quality_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     written too.
     """
     base = job_dir(spark, "quality_audit", out_dir, tables_dir)
-    raw = load_raw(spark, tables_dir).persist()
-    dedup = deduplicate(raw).persist()
-    try:
-        issues = quality.quality_summary(dedup)
-        write_csv(quality.missing_summary(dedup).orderBy(F.desc("MissingValues"), "Variable"), f"{base}/missing_value_summary")
-        write_csv(issues.orderBy("IssueOrder").select("Issue", "Count"), f"{base}/data_quality_summary")
-        write_csv(quality.cancelled_rows(raw), f"{base}/cancelled_transactions")
-        write_csv(quality.numeric_profile(raw, "Quantity"), f"{base}/quantity_statistics")
-        write_csv(quality.numeric_profile(raw, "UnitPrice"), f"{base}/unit_price_statistics")
-        fences = quality.iqr_outliers(raw, "Quantity").withColumn("Column", F.lit("Quantity")).unionByName(
-            quality.iqr_outliers(raw, "UnitPrice").withColumn("Column", F.lit("UnitPrice"))
-        )
-        write_csv(fences, f"{base}/outlier_fences")
-        write_csv(quality.cancelled_invoice_count(raw), f"{base}/cancelled_invoice_count")
-        result = spark.createDataFrame(issues.collect(), issues.schema)
-    finally:
-        dedup.unpersist()
-        raw.unpersist()
-    return result
+    # The raw scan is cheap to repeat; the deduplication is written once.
+    raw = load_raw(spark, tables_dir)
+    dedup = write_and_reload(deduplicate(raw), f"{base}/deduplicated")
+    issues = quality.quality_summary(dedup)
+    write_csv(quality.missing_summary(dedup).orderBy(F.desc("MissingValues"), "Variable"), f"{base}/missing_value_summary")
+    write_csv(issues.orderBy("IssueOrder").select("Issue", "Count"), f"{base}/data_quality_summary")
+    write_csv(quality.cancelled_rows(raw), f"{base}/cancelled_transactions")
+    write_csv(quality.numeric_profile(raw, "Quantity"), f"{base}/quantity_statistics")
+    write_csv(quality.numeric_profile(raw, "UnitPrice"), f"{base}/unit_price_statistics")
+    fences = quality.iqr_outliers(raw, "Quantity").withColumn("Column", F.lit("Quantity")).unionByName(
+        quality.iqr_outliers(raw, "UnitPrice").withColumn("Column", F.lit("UnitPrice"))
+    )
+    write_csv(fences, f"{base}/outlier_fences")
+    write_csv(quality.cancelled_invoice_count(raw), f"{base}/cancelled_invoice_count")
+    return issues
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------

@@ -82,20 +82,17 @@ def sales_chart_data(spark: SparkSession, tables_dir: str, out_dir: str | None =
     """
     base = job_dir(spark, "sales_chart_data", out_dir, tables_dir)
     tiers = load_tiers(spark, tables_dir)
-    lines = tiers.sales.persist()
-    try:
-        tables = {
-            "monthly_revenue": sales.monthly_sales(lines).select("InvoiceMonth", "Revenue").orderBy("InvoiceMonth"),
-            "top_products": sales.top_k_products(lines, 10),
-            "top_countries": sales.top_k_countries(lines, 10),
-            "order_value_histogram": distributions.histogram(
-                reliable_checkpoint(sales.order_values(lines)), "OrderValue", ORDER_VALUE_BINS
-            ),
-            "quantity_histogram": distributions.histogram(lines.select("Quantity"), "Quantity", QUANTITY_BINS),
-        }
-        counts = [(name, write_and_reload(df, f"{base}/{name}").count()) for name, df in tables.items()]
-    finally:
-        lines.unpersist()
+    lines = write_and_reload(tiers.sales, f"{base}/sale_lines")
+    tables = {
+        "monthly_revenue": sales.monthly_sales(lines).select("InvoiceMonth", "Revenue").orderBy("InvoiceMonth"),
+        "top_products": sales.top_k_products(lines, 10),
+        "top_countries": sales.top_k_countries(lines, 10),
+        "order_value_histogram": distributions.histogram(
+            reliable_checkpoint(sales.order_values(lines)), "OrderValue", ORDER_VALUE_BINS
+        ),
+        "quantity_histogram": distributions.histogram(lines.select("Quantity"), "Quantity", QUANTITY_BINS),
+    }
+    counts = [(name, write_and_reload(df, f"{base}/{name}").count()) for name, df in tables.items()]
     return manifest(spark, counts)
 
 

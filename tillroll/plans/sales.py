@@ -67,18 +67,15 @@ def monthly_country_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_summaries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the four summaries in display order; return rows and revenue of each.
 
-    The sale lines are persisted once and shared by the four aggregations.
+    The sale lines are written once and the four aggregations read them.
     """
     base = job_dir(spark, "sales_summaries", out_dir, tables_dir)
-    sales = _sales(spark, tables_dir).persist()
-    try:
-        rows = []
-        for name, table in ops.sales_summaries(sales).items():
-            written = write_and_reload(table, f"{base}/{name}")
-            stats = written.agg(F.count(F.lit(1)).alias("n"), F.sum(ops.SUMMARY_REVENUE[name]).alias("r")).first()
-            rows.append((name, stats["n"], stats["r"]))
-    finally:
-        sales.unpersist()
+    sales = write_and_reload(_sales(spark, tables_dir), f"{base}/sale_lines")
+    rows = []
+    for name, table in ops.sales_summaries(sales).items():
+        written = write_and_reload(table, f"{base}/{name}")
+        stats = written.agg(F.count(F.lit(1)).alias("n"), F.sum(ops.SUMMARY_REVENUE[name]).alias("r")).first()
+        rows.append((name, stats["n"], stats["r"]))
     return spark.createDataFrame(rows, "Summary string, Rows bigint, Revenue double")
 
 
