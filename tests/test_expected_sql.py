@@ -1,4 +1,4 @@
-"""Each relational job against its reference SQL, run by DuckDB on the same tables."""
+"""Each relational job against its expected-result SQL, run by DuckDB on the same tables."""
 
 import glob
 import math

@@ -109,7 +109,7 @@ def quality_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     return issues
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- expected results as DuckDB SQL, used by the tests -------------------------
 
 _CANCELLED = f"upper(coalesce(trim(InvoiceNo, {WHITESPACE_SQL}), 'None')) LIKE 'C%'"
 

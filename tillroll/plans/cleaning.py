@@ -99,7 +99,7 @@ def invoice_country_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame
     return cleaning.invoice_country_conflicts(load_tiers(spark, tables_dir).sales)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- expected results as DuckDB SQL, used by the tests -------------------------
 
 TRANSACTIONS_SCAN_SQL = f"SELECT {_COLS} FROM invoice_lines"
 

@@ -1,4 +1,4 @@
-"""Shared loading for the named jobs, and the shared part of their reference SQL.
+"""Shared loading for the named jobs, and the shared part of their expected-result SQL.
 
 Every job reads its tables from one folder holding ``<name>.parquet`` files.
 """
@@ -62,7 +62,7 @@ def job_dir(spark: SparkSession, job: str, out_dir: str | None, source: str | No
     return output_dir(spark, job, key)
 
 
-# --- reference SQL (DuckDB), shared by the relational jobs -------------------
+# --- expected results as DuckDB SQL, shared by the relational jobs -----------
 
 WHITESPACE_SQL = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
 

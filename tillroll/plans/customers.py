@@ -96,7 +96,7 @@ def sales_chart_data(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return manifest(spark, counts)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- expected results as DuckDB SQL, used by the tests -------------------------
 
 _FEATURE_COLS = (
     "CustomerID, RecencyDays::BIGINT AS RecencyDays, FrequencyOrders::BIGINT AS FrequencyOrders, "

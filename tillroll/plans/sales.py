@@ -84,7 +84,7 @@ def written_summaries(spark: SparkSession, base: str) -> DataFrame:
     return manifest(spark, [(n, spark.read.parquet(f"{base}/{n}").count()) for n in ops.SUMMARY_ORDER])
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- expected results as DuckDB SQL, used by the tests -------------------------
 
 MONTHLY_SALES_SQL = with_tiers("""
 SELECT strftime(InvoiceDate, '%Y-%m') AS InvoiceMonth, sum(Revenue) AS Revenue,

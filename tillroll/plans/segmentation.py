@@ -366,7 +366,7 @@ def model_apply(spark: SparkSession, tables_dir: str, model_dir: str | None = No
     return scored.select("CustomerID", "PC1", "PC2", "Cluster", "SegmentName", "RecommendedMarketingAction")
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- expected results as DuckDB SQL, used by the tests -------------------------
 
 _BANDED = """
 , banded AS (

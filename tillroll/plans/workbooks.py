@@ -63,7 +63,7 @@ def incremental_workbook_ingest(
     return ingested_lines(spark, base)
 
 
-# --- reference SQL (DuckDB) ---------------------------------------------------
+# --- expected results as DuckDB SQL, used by the tests -------------------------
 
 _NUMBER = (
     f"CASE WHEN regexp_full_match(trim(value, {WHITESPACE_SQL}), '{DECIMAL_PATTERN[1:-1]}') "
