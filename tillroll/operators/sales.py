@@ -138,6 +138,37 @@ def order_values(sales: DataFrame) -> DataFrame:
     )
 
 
+def product_returns(clean: DataFrame) -> DataFrame:
+    """Per product: units sold, units and value cancelled, and the return rate.
+
+    Sold units come from completed sale lines; cancelled units from cancellation
+    lines with a negative quantity (their units count as positive returns) and
+    a price present. ReturnRate is cancelled units over sold units, null when
+    nothing was sold. One aggregation over the clean lines.
+    """
+    from tillroll.operators.cleaning import is_sale
+
+    returned = F.col("IsCancelled") & (F.col("Quantity") < 0) & F.col("UnitPrice").isNotNull()
+    per = (
+        clean.groupBy("StockCode")
+        .agg(
+            F.sum(F.when(is_sale(), F.col("Quantity"))).alias("SoldUnits"),
+            F.sum(F.when(returned, -F.col("Quantity"))).alias("ReturnedUnits"),
+            F.sum(F.when(returned, -F.col("Quantity") * F.col("UnitPrice"))).alias("ReturnedValue"),
+            F.count_distinct(F.when(returned, F.col("InvoiceNo"))).alias("CancelledInvoices"),
+        )
+        .where(F.col("SoldUnits").isNotNull() | F.col("ReturnedUnits").isNotNull())
+    )
+    return per.select(
+        "StockCode",
+        F.coalesce("SoldUnits", F.lit(0.0)).alias("SoldUnits"),
+        F.coalesce("ReturnedUnits", F.lit(0.0)).alias("ReturnedUnits"),
+        F.coalesce("ReturnedValue", F.lit(0.0)).alias("ReturnedValue"),
+        "CancelledInvoices",
+        F.try_divide(F.col("ReturnedUnits"), F.col("SoldUnits")).alias("ReturnRate"),
+    )
+
+
 def top_k(summary: DataFrame, measure: str, key: str, n: int) -> DataFrame:
     """The ``n`` rows with the largest ``measure``, ties by ``key``, ranked 1..n.
 

@@ -64,6 +64,11 @@ def monthly_country_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.monthly_country_sales(_sales(spark, tables_dir))
 
 
+def product_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold, units and value cancelled, and the return rate per product."""
+    return ops.product_returns(load_tiers(spark, tables_dir).clean)
+
+
 def sales_summaries(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the four summaries in display order; return rows and revenue of each.
 
@@ -158,3 +163,21 @@ UNION ALL SELECT 'top_products', (SELECT count(*) FROM products)::BIGINT, (SELEC
 UNION ALL SELECT 'country_sales', (SELECT count(*) FROM countries)::BIGINT, (SELECT sum(Revenue) FROM countries)
 UNION ALL SELECT 'order_values', (SELECT count(*) FROM orders)::BIGINT, (SELECT sum(OrderValue) FROM orders)
 """)
+
+PRODUCT_RETURNS_SQL = with_tiers("""
+SELECT StockCode, coalesce(SoldUnits, 0.0) AS SoldUnits, coalesce(ReturnedUnits, 0.0) AS ReturnedUnits,
+       coalesce(ReturnedValue, 0.0) AS ReturnedValue, CancelledInvoices,
+       CASE WHEN SoldUnits <> 0 THEN ReturnedUnits / SoldUnits END AS ReturnRate
+FROM (
+  SELECT StockCode,
+         sum(Quantity) FILTER (WHERE NOT IsCancelled AND Quantity > 0 AND UnitPrice > 0
+                               AND InvoiceDate IS NOT NULL) AS SoldUnits,
+         sum(-Quantity) FILTER (WHERE IsCancelled AND Quantity < 0 AND UnitPrice IS NOT NULL) AS ReturnedUnits,
+         sum(-Quantity * UnitPrice) FILTER (WHERE IsCancelled AND Quantity < 0 AND UnitPrice IS NOT NULL)
+           AS ReturnedValue,
+         count(DISTINCT InvoiceNo) FILTER (WHERE IsCancelled AND Quantity < 0 AND UnitPrice IS NOT NULL)::BIGINT
+           AS CancelledInvoices
+  FROM clean GROUP BY StockCode
+)
+WHERE SoldUnits IS NOT NULL OR ReturnedUnits IS NOT NULL
+""")
