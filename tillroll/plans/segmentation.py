@@ -399,3 +399,71 @@ SELECT Cluster, count(*)::BIGINT AS Customers, 100.0 * count(*) / sum(count(*))
        100.0 * sum(MonetaryRevenue) / sum(sum(MonetaryRevenue)) OVER () AS RevenueSharePct
 FROM banded GROUP BY Cluster
 """)
+
+SCALE_FEATURES_SQL = with_tiers(
+    ", logged AS (SELECT CustomerID, "
+    + ", ".join(f"ln(1 + least({c}, (SELECT quantile_cont({c}, 0.99) FROM features))) AS {c}"
+                for c in CLUSTER_FEATURES)
+    + " FROM features)\nSELECT CustomerID, "
+    + ", ".join(f"CASE WHEN (SELECT stddev_pop({c}) FROM logged) > 0 THEN ({c} - (SELECT avg({c}) FROM logged))"
+                f" / (SELECT stddev_pop({c}) FROM logged) ELSE 0.0 END AS {c}" for c in CLUSTER_FEATURES)
+    + " FROM logged"
+).replace("\n, logged AS", ",\nlogged AS")
+
+_PROFILES = """
+, prof AS (
+  SELECT Cluster, count(*)::BIGINT AS Customers,
+         100.0 * count(*) / sum(count(*)) OVER () AS CustomerSharePct,
+         avg(RecencyDays) AS MeanRecency, median(RecencyDays)::DOUBLE AS MedianRecency,
+         avg(FrequencyOrders) AS MeanFrequency, median(FrequencyOrders)::DOUBLE AS MedianFrequency,
+         avg(MonetaryRevenue) AS MeanMonetaryValue, median(MonetaryRevenue)::DOUBLE AS MedianMonetaryValue,
+         avg(ProductDiversity) AS MeanProductDiversity, median(ProductDiversity)::DOUBLE AS MedianProductDiversity,
+         100.0 * sum(MonetaryRevenue) / sum(sum(MonetaryRevenue)) OVER () AS RevenueSharePct,
+         sum(MonetaryRevenue) AS TotalRevenue
+  FROM banded GROUP BY Cluster
+),
+champ AS (
+  SELECT Cluster FROM prof
+  ORDER BY -MeanRecency + 20 * MeanFrequency + MeanMonetaryValue / 100 + MeanProductDiversity DESC, Cluster LIMIT 1
+),
+lapsed AS (
+  SELECT Cluster FROM prof WHERE Cluster NOT IN (SELECT Cluster FROM champ)
+  ORDER BY MeanRecency DESC, Cluster LIMIT 1
+),
+regular AS (
+  SELECT Cluster FROM prof
+  WHERE Cluster NOT IN (SELECT Cluster FROM champ) AND Cluster NOT IN (SELECT Cluster FROM lapsed)
+  ORDER BY MeanMonetaryValue DESC, Cluster LIMIT 1
+),
+names AS (
+  SELECT Cluster,
+         CASE WHEN Cluster IN (SELECT Cluster FROM champ) THEN 'Champions / Loyal High-Value'
+              WHEN Cluster IN (SELECT Cluster FROM lapsed) THEN 'At-Risk / Lapsed'
+              WHEN Cluster IN (SELECT Cluster FROM regular) THEN 'Regular / Promising'
+              ELSE 'Recent Occasional / Low-Value' END AS SegmentName
+  FROM prof
+)
+"""
+
+
+def _with_profiles(select_sql: str) -> str:
+    return _with_banded(_PROFILES + select_sql).replace("\n, prof AS", ",\nprof AS")
+
+
+SEGMENT_NAMES_SQL = _with_profiles("SELECT Cluster, SegmentName FROM names")
+
+CLUSTER_PROFILES_SQL = _with_profiles("""
+SELECT p.Cluster, n.SegmentName, Customers, CustomerSharePct, MeanRecency, MedianRecency, MeanFrequency,
+       MedianFrequency, MeanMonetaryValue, MedianMonetaryValue, MeanProductDiversity, MedianProductDiversity,
+       RevenueSharePct, TotalRevenue
+FROM prof p JOIN names n USING (Cluster)
+""")
+
+SEGMENT_LOOKUP_SQL = _with_profiles(
+    "SELECT b.CustomerID, b.Cluster, n.SegmentName FROM banded b LEFT JOIN names n USING (Cluster)"
+)
+
+MARKETING_ACTIONS_SQL = _with_profiles("""
+SELECT b.CustomerID, n.SegmentName, a.action AS RecommendedMarketingAction
+FROM banded b LEFT JOIN names n USING (Cluster) LEFT JOIN segment_actions a ON a.segment_name = n.SegmentName
+""")
