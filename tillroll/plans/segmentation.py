@@ -467,3 +467,135 @@ MARKETING_ACTIONS_SQL = _with_profiles("""
 SELECT b.CustomerID, n.SegmentName, a.action AS RecommendedMarketingAction
 FROM banded b LEFT JOIN names n USING (Cluster) LEFT JOIN segment_actions a ON a.segment_name = n.SegmentName
 """)
+
+# Principal components by power iteration and deflation on the 4x4 covariance
+# of the standardised features, then the scores of the revenue-band labelling.
+_F = CLUSTER_FEATURES
+_Z = ", ".join(
+    f"CASE WHEN (SELECT stddev_pop({c}) FROM logged) > 0 THEN ({c} - (SELECT avg({c}) FROM logged))"
+    f" / (SELECT stddev_pop({c}) FROM logged) ELSE 0.0 END AS z{i}" for i, c in enumerate(_F)
+)
+_COV = ", ".join(f"covar_pop(z{i}, z{j}) AS c{i}{j}" for i in range(4) for j in range(4))
+
+
+def _power(name: str, matrix: str) -> str:
+    rows = ", ".join(
+        f"{' + '.join(f'{matrix}{i}{j} * v{j}' for j in range(4))} AS w{i}" for i in range(4)
+    )
+    return f"""
+{name}(i, v0, v1, v2, v3) AS (
+  SELECT 0, 0.5::DOUBLE, 0.5::DOUBLE, 0.5::DOUBLE, 0.5::DOUBLE
+  UNION ALL
+  SELECT i + 1, w0 / nrm, w1 / nrm, w2 / nrm, w3 / nrm FROM (
+    SELECT i, w0, w1, w2, w3, sqrt(w0 * w0 + w1 * w1 + w2 * w2 + w3 * w3) AS nrm FROM (
+      SELECT i, {rows} FROM {name}, {matrix}_t WHERE i < 300))
+)"""
+
+
+def _signed(src: str, out: str) -> str:
+    big = "greatest(abs(v0), abs(v1), abs(v2), abs(v3))"
+    sign = (f"CASE WHEN abs(v0) = {big} THEN sign(v0) WHEN abs(v1) = {big} THEN sign(v1) "
+            f"WHEN abs(v2) = {big} THEN sign(v2) ELSE sign(v3) END")
+    return f"""
+{out} AS (SELECT v0 * s AS e0, v1 * s AS e1, v2 * s AS e2, v3 * s AS e3
+          FROM (SELECT *, {sign} AS s FROM {src} WHERE i = 300))"""
+
+
+_QUAD = " + ".join(f"c{i}{j} * a.e{i} * a.e{j}" for i in range(4) for j in range(4))
+_DEFLATED = ", ".join(f"c{i}{j} - lam1 * a.e{i} * a.e{j} AS d{i}{j}" for i in range(4) for j in range(4))
+_QUAD2 = " + ".join(f"c{i}{j} * b.e{i} * b.e{j}" for i in range(4) for j in range(4))
+
+_PCA = f"""
+, logged AS (SELECT CustomerID, {", ".join(f"ln(1 + least({c}, (SELECT quantile_cont({c}, 0.99) FROM features))) AS {c}" for c in _F)}
+             FROM features),
+z AS (SELECT CustomerID, {_Z} FROM logged),
+c_t AS (SELECT {_COV} FROM z),
+{_power("p1", "c").strip()},
+{_signed("p1", "e1").strip()},
+lam AS (SELECT ({_QUAD}) AS lam1, c00 + c11 + c22 + c33 AS trace FROM c_t, e1 a),
+d_t AS (SELECT {_DEFLATED} FROM c_t, e1 a, lam),
+{_power("p2", "d").strip()},
+{_signed("p2", "e2").strip()},
+lam2 AS (SELECT ({_QUAD2}) AS lam2 FROM c_t, e2 b),
+points AS (
+  SELECT CustomerID, {" + ".join(f"z{i} * a.e{i}" for i in range(4))} AS PC1,
+         {" + ".join(f"z{i} * b.e{i}" for i in range(4))} AS PC2
+  FROM z, e1 a, e2 b
+)
+"""
+
+
+def _with_pca(select_sql: str) -> str:
+    sql = with_tiers(_PCA + select_sql).replace("\n, logged AS", ",\nlogged AS")
+    return "WITH RECURSIVE " + sql[len("WITH "):]
+
+
+PCA_POINTS_SQL = _with_pca("SELECT CustomerID, PC1, PC2 FROM points")
+CLUSTERING_PREPARATION_SQL = PCA_POINTS_SQL
+
+PCA_LOADINGS_SQL = _with_pca(
+    "\nUNION ALL\n".join(f"SELECT '{c}' AS Feature, a.e{i} AS PC1, b.e{i} AS PC2 FROM e1 a, e2 b" for i, c in enumerate(_F))
+)
+
+PCA_VARIANCE_SQL = _with_pca(
+    "SELECT lam1 / trace AS PC1Ratio, lam2 / trace AS PC2Ratio, (lam1 + lam2) / trace AS VarianceRetained FROM lam, lam2"
+)
+
+_LABELLED = """
+, banded AS (
+  SELECT *, floor(4.0 * (row_number() OVER (ORDER BY MonetaryRevenue DESC, CustomerID) - 1)
+                / count(*) OVER ())::BIGINT AS Cluster
+  FROM features
+),
+lp AS (SELECT p.CustomerID, p.PC1, p.PC2, b.Cluster FROM points p JOIN banded b USING (CustomerID)),
+cm AS (SELECT Cluster, count(*) AS n, avg(PC1) AS mx, avg(PC2) AS my FROM lp GROUP BY Cluster),
+own AS (SELECT lp.*, cm.mx, cm.my, (PC1 - mx) ^ 2 + (PC2 - my) ^ 2 AS d2 FROM lp JOIN cm USING (Cluster)),
+pairs AS (
+  SELECT a.CustomerID, a.Cluster AS own, b.Cluster AS other,
+         sum(sqrt((a.PC1 - b.PC1) ^ 2 + (a.PC2 - b.PC2) ^ 2)) AS total
+  FROM lp a JOIN lp b ON a.CustomerID <> b.CustomerID GROUP BY 1, 2, 3
+),
+sil AS (
+  SELECT c.CustomerID,
+         CASE WHEN (SELECT n FROM cm WHERE cm.Cluster = c.Cluster) <= 1 THEN 0.0
+              ELSE coalesce((bb - aa) / nullif(greatest(aa, bb), 0), 0.0) END AS s
+  FROM (
+    SELECT lp.CustomerID, lp.Cluster,
+           (SELECT total FROM pairs p WHERE p.CustomerID = lp.CustomerID AND p.other = lp.Cluster)
+             / ((SELECT n FROM cm WHERE cm.Cluster = lp.Cluster) - 1) AS aa,
+           (SELECT min(total / cm.n) FROM pairs p JOIN cm ON cm.Cluster = p.other
+             WHERE p.CustomerID = lp.CustomerID AND p.other <> lp.Cluster) AS bb
+    FROM lp) c
+),
+spread AS (SELECT Cluster, avg(sqrt(d2)) AS s FROM own GROUP BY Cluster),
+db AS (
+  SELECT avg(worst) AS v FROM (
+    SELECT i.Cluster, max(CASE WHEN sqrt((i.mx - j.mx) ^ 2 + (i.my - j.my) ^ 2) = 0 THEN 0.0
+                           ELSE (si.s + sj.s) / sqrt((i.mx - j.mx) ^ 2 + (i.my - j.my) ^ 2) END) AS worst
+    FROM cm i JOIN cm j ON i.Cluster <> j.Cluster JOIN spread si ON si.Cluster = i.Cluster
+         JOIN spread sj ON sj.Cluster = j.Cluster
+    GROUP BY i.Cluster)
+)
+"""
+
+
+def _with_labelled(select_sql: str) -> str:
+    return _with_pca(_LABELLED + select_sql).replace("\n, banded AS", ",\nbanded AS")
+
+
+ASSIGN_CLUSTERS_SQL = _with_labelled("""
+SELECT b.CustomerID, b.MonetaryRevenue, b.FrequencyOrders::BIGINT AS FrequencyOrders,
+       b.RecencyDays::BIGINT AS RecencyDays, b.ProductDiversity::BIGINT AS ProductDiversity, lp.PC1, lp.PC2, b.Cluster
+FROM banded b JOIN lp USING (CustomerID)
+""")
+CLUSTER_INERTIA_SQL = _with_labelled("SELECT sum(d2) AS Inertia FROM own")
+SILHOUETTE_SCORE_SQL = _with_labelled("SELECT avg(s) AS SilhouetteScore FROM sil")
+SAMPLED_SILHOUETTE_SQL = _with_labelled("SELECT count(*)::BIGINT AS SampledPoints, avg(s) AS SilhouetteEstimate FROM sil")
+CALINSKI_HARABASZ_SQL = _with_labelled("""
+SELECT CASE WHEN w = 0 THEN 1.0 ELSE (b / (k - 1)) / (w / (n - k)) END AS CalinskiHarabaszScore
+FROM (SELECT (SELECT sum(d2) FROM own) AS w,
+             (SELECT sum(cm.n * ((cm.mx - g.gx) ^ 2 + (cm.my - g.gy) ^ 2))
+                FROM cm, (SELECT avg(PC1) AS gx, avg(PC2) AS gy FROM lp) g) AS b,
+             (SELECT count(*) FROM cm) AS k, (SELECT count(*) FROM lp) AS n)
+""")
+DAVIES_BOULDIN_SQL = _with_labelled("SELECT v AS DaviesBouldinIndex FROM db")
