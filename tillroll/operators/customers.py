@@ -81,6 +81,18 @@ def customer_features(customer_lines: DataFrame) -> DataFrame:
     return features_from_totals(totals, latest + datetime.timedelta(days=1))
 
 
+def features_as_of(customer_lines: DataFrame, cutoff: datetime.datetime) -> DataFrame:
+    """Customer features of a snapshot taken at ``cutoff``.
+
+    Only lines strictly before the cutoff count, and recency runs to the cutoff
+    itself, so the result is what :func:`customer_features` would have shown
+    at that moment. Customers without a purchase before it have no row.
+    """
+    at = F.lit(cutoff).cast("timestamp_ntz")
+    earlier = customer_lines.where(F.col("InvoiceDate") < at)
+    return features_from_totals(customer_totals(earlier), at)
+
+
 def revenue_rank(features: DataFrame) -> DataFrame:
     """Customers ranked 1..n by MonetaryRevenue descending, then CustomerID."""
     return with_global_rank(

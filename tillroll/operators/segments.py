@@ -194,3 +194,35 @@ def segment_country_mix(customer_lines: DataFrame, segments: DataFrame) -> DataF
     return tagged.groupBy("SegmentName", "Country").agg(
         F.count(F.lit(1)).alias("Customers"), F.sum("Revenue").alias("Revenue")
     )
+
+
+def segment_transitions(earlier: DataFrame, later: DataFrame, window_lines: DataFrame) -> DataFrame:
+    """Customers and revenue per (FromSegment, ToSegment) pair of two snapshots.
+
+    ``earlier`` and ``later`` hold (CustomerID, SegmentName) of the same model
+    applied to two snapshots; a customer missing from ``earlier`` (first
+    purchase after it) has a null FromSegment. ``window_lines`` are the customer
+    lines between the snapshots: they are reduced to one row per customer
+    before the joins, so both joins are one-to-one on CustomerID.
+    """
+    spend = window_lines.groupBy("CustomerID").agg(F.sum("Revenue").alias("WindowRevenue"))
+    pairs = (
+        later.select("CustomerID", F.col("SegmentName").alias("ToSegment"))
+        .join(earlier.select("CustomerID", F.col("SegmentName").alias("FromSegment")), "CustomerID", "left")
+        .join(spend, "CustomerID", "left")
+    )
+    per = pairs.groupBy("FromSegment", "ToSegment").agg(
+        F.count(F.lit(1)).alias("Customers"),
+        F.count(F.col("WindowRevenue")).alias("ActiveCustomers"),
+        F.coalesce(F.sum("WindowRevenue"), F.lit(0.0)).alias("WindowRevenue"),
+    )
+    # At most (segments + 1) x segments rows: the window per origin is small.
+    origin = Window.partitionBy("FromSegment")
+    return per.select(
+        "FromSegment",
+        "ToSegment",
+        "Customers",
+        (F.col("Customers") * 100.0 / F.sum("Customers").over(origin)).alias("ShareOfFromPct"),
+        "ActiveCustomers",
+        "WindowRevenue",
+    )

@@ -3,6 +3,7 @@ profiles, segment names and actions, and the saved model."""
 
 from __future__ import annotations
 
+import datetime
 import json
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.storage import reliable_checkpoint
 from tillroll.operators import kmeans, metrics, segments
-from tillroll.operators.customers import FEATURE_COLUMNS
+from tillroll.operators.customers import FEATURE_COLUMNS, features_as_of, recency_anchor
 from tillroll.operators.features import CLUSTER_FEATURES, preparation_stages
 from tillroll.operators.model import load_model, save_model, segmentation_model
 from tillroll.plans.common import job_dir, load_tiers, with_tiers
@@ -24,6 +25,8 @@ from tillroll.sources.transactions import read_table
 CHOSEN_K = 4
 SWEEP_KS = list(range(2, 9))
 ACTIONS_TABLE = "segment_actions"
+# Days between the two snapshots compared by segment_transitions: one quarter.
+TRANSITION_DAYS = 90
 
 # Descriptions of the final quality metrics.
 METRIC_DESCRIPTIONS = {
@@ -340,6 +343,33 @@ def segment_country_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.segment_country_mix(lines, seg.customers)
 
 
+TRANSITIONS_SCHEMA = ("FromSegment string, ToSegment string, Customers bigint, ShareOfFromPct double, "
+                      "ActiveCustomers bigint, WindowRevenue double")
+
+
+def segment_transitions(spark: SparkSession, tables_dir: str, lookback_days: int = TRANSITION_DAYS) -> DataFrame:
+    """How customers moved between segments over the last ``lookback_days``.
+
+    The fitted four-cluster model scores two snapshots: the customers as they
+    stood ``lookback_days`` before the recency anchor (lines before that moment
+    only, recency counted to it) and as they stand now. Nothing is refitted
+    for the earlier snapshot, so caps, scaling, components, centers and names
+    are the same and a change of segment is a change of behaviour. One row per
+    (FromSegment, ToSegment) pair: customers, their share of the origin
+    segment, how many bought in between and what they spent then. FromSegment
+    is null for customers whose first purchase falls after the earlier snapshot.
+    """
+    lines = load_tiers(spark, tables_dir).customers
+    anchor = recency_anchor(lines).first()["Anchor"]
+    if anchor is None:
+        return spark.createDataFrame([], TRANSITIONS_SCHEMA)
+    seg = segment(spark, tables_dir)
+    cutoff = anchor - datetime.timedelta(days=lookback_days)
+    earlier = seg.model.transform(features_as_of(lines, cutoff)).select("CustomerID", "SegmentName")
+    between = lines.where(F.col("InvoiceDate") >= F.lit(cutoff).cast("timestamp_ntz"))
+    return segments.segment_transitions(earlier, seg.customers, between)
+
+
 def model_save(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the segmentation, save it as a PipelineModel, list its stages."""
     base = job_dir(spark, "segmentation_model", out_dir, tables_dir)
