@@ -136,3 +136,30 @@ def customer_cohorts(customer_lines: DataFrame) -> DataFrame:
     return tagged.groupBy("CohortMonth", "ActiveMonth").agg(
         F.count(F.lit(1)).alias("Customers"), F.sum("Revenue").alias("Revenue")
     )
+
+
+def customer_retention(customer_lines: DataFrame) -> DataFrame:
+    """Month-over-month retention of identified customers.
+
+    For every month with active customers before the latest one: those customers,
+    how many of them buy again in the next calendar month, and that share in
+    percent. The latest month has no observed next month and gets no row.
+    Lines are reduced to one row per (customer, month) first, so the join that
+    pairs a month with the next one is one-to-one on (customer, month).
+    """
+    active = customer_lines.select(
+        "CustomerID", F.trunc(F.col("InvoiceDate").cast("date"), "month").alias("Month")
+    ).distinct()
+    again = active.select("CustomerID", F.add_months("Month", -1).alias("Month"), F.lit(True).alias("Again"))
+    per = active.join(again, ["CustomerID", "Month"], "left").groupBy("Month").agg(
+        F.count(F.lit(1)).alias("ActiveCustomers"), F.count("Again").alias("RetainedCustomers")
+    )
+    # One row per month: the whole-table window covers the months only.
+    latest = F.max("Month").over(Window.partitionBy())
+    return per.withColumn("_latest", latest).where(F.col("Month") < F.col("_latest")).select(
+        F.date_format("Month", "yyyy-MM").alias("Month"),
+        F.date_format(F.add_months("Month", 1), "yyyy-MM").alias("NextMonth"),
+        "ActiveCustomers",
+        "RetainedCustomers",
+        (F.col("RetainedCustomers") * 100.0 / F.col("ActiveCustomers")).alias("RetentionPct"),
+    )

@@ -44,6 +44,11 @@ def customer_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.customer_cohorts(load_tiers(spark, tables_dir).customers)
 
 
+def customer_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each month's customers who buy again the next month."""
+    return ops.customer_retention(load_tiers(spark, tables_dir).customers)
+
+
 def _orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reliable_checkpoint(sales.order_values(load_tiers(spark, tables_dir).sales))
 
@@ -133,6 +138,21 @@ FROM (SELECT *, min(ActiveMonth) OVER (PARTITION BY CustomerID) AS CohortMonth F
 GROUP BY 1, 2
 """).replace("\n, months AS", ",\nmonths AS")
 
+CUSTOMER_RETENTION_SQL = with_tiers("""
+, active AS (
+  SELECT DISTINCT CustomerID, CAST(date_trunc('month', InvoiceDate) AS DATE) AS m FROM cust
+),
+per AS (
+  SELECT a.m, count(*) AS Active, count(n.CustomerID) AS Retained
+  FROM active a LEFT JOIN active n ON n.CustomerID = a.CustomerID AND n.m = a.m + INTERVAL 1 MONTH
+  GROUP BY a.m
+)
+SELECT strftime(m, '%Y-%m') AS Month, strftime(m + INTERVAL 1 MONTH, '%Y-%m') AS NextMonth,
+       Active::BIGINT AS ActiveCustomers, Retained::BIGINT AS RetainedCustomers,
+       Retained * 100.0 / Active AS RetentionPct
+FROM per WHERE m < (SELECT max(m) FROM active)
+""").replace("\n, active AS", ",\nactive AS")
+
 _ORDERS = """
 orders AS (
   SELECT InvoiceNo, sum(Revenue) AS OrderValue FROM sales GROUP BY InvoiceNo
