@@ -144,15 +144,17 @@ def customer_retention(customer_lines: DataFrame) -> DataFrame:
     For every month with active customers before the latest one: those customers,
     how many of them buy again in the next calendar month, and that share in
     percent. The latest month has no observed next month and gets no row.
-    Lines are reduced to one row per (customer, month) first, so the join that
-    pairs a month with the next one is one-to-one on (customer, month).
+    Lines are reduced to one row per (customer, month) first and read once; the
+    next active month of each customer comes from a window per customer, which
+    holds at most one row per calendar month however many lines it has.
     """
     active = customer_lines.select(
         "CustomerID", F.trunc(F.col("InvoiceDate").cast("date"), "month").alias("Month")
     ).distinct()
-    again = active.select("CustomerID", F.add_months("Month", -1).alias("Month"), F.lit(True).alias("Again"))
-    per = active.join(again, ["CustomerID", "Month"], "left").groupBy("Month").agg(
-        F.count(F.lit(1)).alias("ActiveCustomers"), F.count("Again").alias("RetainedCustomers")
+    following = F.lead("Month").over(Window.partitionBy("CustomerID").orderBy("Month"))
+    flagged = active.withColumn("Again", following == F.add_months("Month", 1))
+    per = flagged.groupBy("Month").agg(
+        F.count(F.lit(1)).alias("ActiveCustomers"), F.count_if("Again").alias("RetainedCustomers")
     )
     # One row per month: the whole-table window covers the months only.
     latest = F.max("Month").over(Window.partitionBy())
