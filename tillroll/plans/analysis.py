@@ -61,7 +61,7 @@ def run_analysis(
         customers.customer_features(cust).select(*customers.FEATURE_COLUMNS), f"{base}/customer_features"
     )
     a = Analysis(base, raw, dedup, clean, sale, cust, feats)
-    prepared = _prepare_from(feats)
+    prepared = seg.prepare_from(feats)
     a.prepared = prepared
     if sweep:
         fits, labelled, rows = seg.sweep(prepared, restarts=restarts)
@@ -85,16 +85,6 @@ def run_analysis(
     return a
 
 
-def _prepare_from(features: DataFrame) -> seg.Prepared:
-    from pyspark.ml import Pipeline
-
-    from tillroll.operators.features import preparation_stages
-
-    preparation = Pipeline(stages=preparation_stages()).fit(features)
-    points = reliable_checkpoint(preparation.transform(features).select("CustomerID", "PC1", "PC2"))
-    return seg.Prepared(features, preparation, points)
-
-
 def result_tables(a: Analysis) -> dict[str, DataFrame]:
     """The sixteen result tables of an analysis, by file name."""
     spark = a.raw.sparkSession

@@ -7,19 +7,18 @@ import datetime
 import json
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.storage import reliable_checkpoint
 from tillroll.operators import kmeans, metrics, segments
-from tillroll.operators.customers import FEATURE_COLUMNS, features_as_of, recency_anchor
+from tillroll.operators.customers import FEATURE_COLUMNS, customer_features, features_as_of
 from tillroll.operators.features import CLUSTER_FEATURES, preparation_stages
 from tillroll.operators.model import load_model, save_model, segmentation_model
 from tillroll.plans.common import job_dir, load_tiers, with_tiers
 from tillroll.plans.customers import features_of
-from tillroll.sources.export import manifest, write_and_reload, write_csv
+from tillroll.sources.export import write_and_reload, write_csv
 from tillroll.sources.transactions import read_table
 
 CHOSEN_K = 4
@@ -46,7 +45,11 @@ class Prepared:
 
 def prepare(spark: SparkSession, tables_dir: str) -> Prepared:
     """Customer features, the fitted preparation chain and the PCA points."""
-    features = features_of(spark, tables_dir)
+    return prepare_from(features_of(spark, tables_dir))
+
+
+def prepare_from(features: DataFrame) -> Prepared:
+    """Fit the preparation chain on materialised features and project them."""
     preparation = Pipeline(stages=preparation_stages()).fit(features)
     points = reliable_checkpoint(preparation.transform(features).select("CustomerID", "PC1", "PC2"))
     return Prepared(features, preparation, points)
@@ -343,6 +346,7 @@ def segment_country_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return segments.segment_country_mix(lines, seg.customers)
 
 
+SNAPSHOT_COLUMNS = ["CustomerID", "InvoiceNo", "StockCode", "Quantity", "InvoiceDate", "Revenue"]
 TRANSITIONS_SCHEMA = ("FromSegment string, ToSegment string, Customers bigint, ShareOfFromPct double, "
                       "ActiveCustomers bigint, WindowRevenue double")
 
@@ -359,12 +363,14 @@ def segment_transitions(spark: SparkSession, tables_dir: str, lookback_days: int
     segment, how many bought in between and what they spent then. FromSegment
     is null for customers whose first purchase falls after the earlier snapshot.
     """
-    lines = load_tiers(spark, tables_dir).customers
-    anchor = recency_anchor(lines).first()["Anchor"]
-    if anchor is None:
+    # The customer lines are cleaned once and read by every step below.
+    lines = reliable_checkpoint(load_tiers(spark, tables_dir).customers.select(*SNAPSHOT_COLUMNS))
+    features = reliable_checkpoint(customer_features(lines).select(*FEATURE_COLUMNS))
+    latest = features.agg(F.max("LastPurchaseDate").alias("m")).first()["m"]
+    if latest is None:
         return spark.createDataFrame([], TRANSITIONS_SCHEMA)
-    seg = segment(spark, tables_dir)
-    cutoff = anchor - datetime.timedelta(days=lookback_days)
+    seg = segment(spark, tables_dir, prepared=prepare_from(features))
+    cutoff = latest + datetime.timedelta(days=1) - datetime.timedelta(days=lookback_days)
     earlier = seg.model.transform(features_as_of(lines, cutoff)).select("CustomerID", "SegmentName")
     between = lines.where(F.col("InvoiceDate") >= F.lit(cutoff).cast("timestamp_ntz"))
     return segments.segment_transitions(earlier, seg.customers, between)
