@@ -13,7 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.storage import run_dir
-from tillroll.llm import archive, embeddings, piece_bpe, quality, secrets, sharding, simhash
+from tillroll.llm import archive, embeddings, leaks, piece_bpe, quality, secrets, sharding, simhash, surrogates, url_rules
+
+# Host, path and verdict. A rule holds for subdomains too, and the longest that fits decides.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -110,3 +119,22 @@ def document_shards(spark: SparkSession, tables_dir: str, shards: int = 8) -> Da
 def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links between all embeddings with a cosine of 0.9 or more, and the groups that they form."""
     return embeddings.link(table(spark, tables_dir, "embeddings"), "vec_id", "embedding", 0.9)
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page may stay, by rules for hosts and paths; pages that none covers may."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge(table(spark, tables_dir, "pages"), "page_id", "url", rules)
+
+
+def leaked_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a near copy of a benchmark item, and where."""
+    documents, items = table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark")
+    return leaks.find(documents, "doc_id", "text", items, "item_id", "text")
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str = "public corpus") -> DataFrame:
+    """All documents with surrogates in place of personal data.
+
+    Pass a secret ``key`` if the texts leave the people who may see the originals."""
+    return surrogates.replace(table(spark, tables_dir, "documents"), "doc_id", "text", key)

@@ -52,20 +52,20 @@ def permuted(number: Column, rows: int, seed: int) -> Column:
 
 
 def shard_rows(df: DataFrame, key: str, shards: int, seed: int = 0) -> DataFrame:
-    """``df`` with the columns ``shard`` (int) and ``slot`` (long, from 0 in each shard).
+    """``df`` with the columns ``shard`` (int) and ``slot`` (long, from 0 in each shard), which take
+    the place of columns of these names.
 
     Only the columns of ``df`` pass through the shuffle that numbers the rows: select what is
     needed, and join texts by the key afterwards."""
     if shards < 1:
         raise ValueError("shards must be positive")
-    clash = {"shard", "slot", "_number", "_place"} & set(df.columns)
-    if clash:
-        raise ValueError(f"columns would clash: {sorted(clash)}")
-    numbered = with_global_rank(df, [F.col(key)], "_number")
+    kept = [c for c in df.columns if c not in ("shard", "slot")]
+    # In a struct, no column of the table can clash with a helper column.
+    numbered = with_global_rank(df.select(F.struct(*kept).alias("row")), [F.col("row")[key]], "number")
     rows = numbered.count()
-    placed = numbered.withColumn("_place", permuted(F.col("_number") - 1, rows, seed))
+    placed = numbered.withColumn("place", permuted(F.col("number") - 1, rows, seed))
     return placed.select(
-        *df.columns,
-        F.pmod("_place", F.lit(shards)).cast("int").alias("shard"),
-        F.floor(F.col("_place") / F.lit(shards)).cast("long").alias("slot"),
+        *[F.col("row")[c].alias(c) for c in kept],
+        F.pmod("place", F.lit(shards)).cast("int").alias("shard"),
+        F.floor(F.col("place") / F.lit(shards)).cast("long").alias("slot"),
     )

@@ -72,7 +72,7 @@ def _candidate_keys(bits: int) -> list[Column]:
         tail = F.shiftrightunsigned(turned, 64 - (equal + close) * WIDTH)
         for side in (0, 1):
             part = F.shiftrightunsigned(tail, half * side).bitwiseAND((1 << half) - 1)
-            keys.append(F.shiftleft(head, half).bitwiseOR(part) * (2 * SEGMENTS) + (2 * start + side))
+            keys.append(F.xxhash64(head, part, F.lit(2 * start + side)))
     return keys
 
 
