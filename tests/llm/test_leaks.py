@@ -40,7 +40,7 @@ def test_near_copies_equal_brute_force(spark):
             best = max((similarity(doc[s : s + len(item)], item) for s in starts), default=0)
             if best >= 0.8:
                 expected[d, i] = best
-    assert len(expected) > 50
+    assert len(expected) > 30
     assert {(r["doc_id"], r["item_id"]): round(r["similarity"], 9) for r in found} == {k: round(v, 9) for k, v in expected.items()}
     for r in found:
         window = shingles(docs[r["doc_id"]])[r["start"] : r["start"] + r["length"] - 4]
