@@ -38,7 +38,7 @@ TITLES = {
 _GENDER = {title: gender for gender, titles in TITLES.items() for title in titles.split()}
 _NAME_WORD = r"[^\W\d_a-zа-я][^\W\d_]*(?:['’-][^\W\d_]+)*"
 _NAME = re.compile(
-    rf"(?<!\w)({'|'.join(sorted(_GENDER, key=len, reverse=True))})\.?[ ]((?:{_NAME_WORD}\.?[ ]){{0,2}}{_NAME_WORD})(?!\w)"
+    rf"(?<!\w)({'|'.join(sorted(_GENDER, key=len, reverse=True))})\.?[ ]((?:(?:{_NAME_WORD}|[^\W\d_a-zа-я]\.)[ ]){{0,2}}{_NAME_WORD})(?!\w)"
 )
 _WORD = re.compile(_NAME_WORD)
 
@@ -109,10 +109,10 @@ def _names(text: str) -> list[tuple[int, int, str, str, str]]:
             script, gender = _script(word), _GENDER[m[1]]
             kept = (script, role) if (script, role) in _ENDINGS else (script, role, gender)
             if len(word) > 1:
-                known.setdefault(word, (role, " ".join(kept), word.lower()))
+                known.setdefault(word.lower(), (role, " ".join(kept), word.lower()))
     if not known:
         return []
-    return [(*m.span(), *known[m[0]]) for m in _WORD.finditer(text) if m[0] in known]
+    return [(*m.span(), *known[m[0].lower()]) for m in _WORD.finditer(text) if m[0].lower() in known]
 
 
 def surrogate(key: str, kind: str, form: str, value: str, draw: int) -> str:
