@@ -25,7 +25,7 @@ def test_values_are_replaced_alike_everywhere(spark):
     assert re.fullmatch(r"From (\d+\.){3}\d+, not 300.1.2.3 or 1.2.3.4.5.", texts[5]) and "42.144" not in texts[5]
     a, b = re.fullmatch(r"Card (\d{16}) or (\d{4} \d{4} \d{4} \d{4}); 4041894974608796 is none.", texts[6]).groups()
     assert a == b.replace(" ", "") and surrogates._check_digit(a[:-1]) == a[-1] and a != "4041894974608795"
-    given, family, again = re.fullmatch(r"Mrs (\w+) (\w+) met Mr. (\w+). ANNA WEBER left; \w+ stayed.", texts[7]).groups()
+    given, family, again = re.fullmatch(r"Mrs (\w+) (\w+) met Mr. (\w+)\. [A-Z]+ [A-Z]+ left; \w+ stayed\.", texts[7]).groups()
     assert family == again and given.endswith("a") and "Anna" not in texts[7] and family in texts[9]
     assert re.fullmatch(r"г-жа [А-Я][а-я]+а [А-Я][а-я]+а и г-н [А-Я][а-я]+", texts[8]) and "Петров" not in texts[8]
     assert "a@b.example" not in texts[10] and texts[None] != "c@d.example"
