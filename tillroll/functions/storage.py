@@ -7,13 +7,16 @@ and a lost executor never takes the only copy of an intermediate result.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; fails if the cluster names none."""
+    """The session's shared checkpoint folder; fails if a cluster names none."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -21,6 +24,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
         "spark.checkpoint.dir", None
     )
+    if not configured and re.match(r"local(\[|$)", sc.master):
+        configured = tempfile.mkdtemp(prefix="tillroll-")  # one process, so that every task can read it
     if not configured:
         raise ValueError(
             "spark.checkpoint.dir is not set: name a folder that every executor "
@@ -45,3 +50,16 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A table that a job keeps as Parquet files; empty if the job has not written it yet.
+
+    Any other reason for which it can't be read is an error: taking it for an empty table
+    would lose or repeat rows."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -34,6 +34,8 @@ DEFAULT_SEED = 42
 DEFAULT_RESTARTS = 50
 DEFAULT_MAX_ITER = 300
 DEFAULT_TOL = 1e-4
+# Centers whose squared movement is below this share of the variance moved by rounding only.
+UNMOVED = 1e-22
 
 _MASK64 = (1 << 64) - 1
 
@@ -144,22 +146,12 @@ def _lloyd_pass(groups: dict[int, tuple[list[int], np.ndarray]], with_sse: bool)
     return accumulate
 
 
-# Points per task of a k-means pass: every pass starts one task per partition,
-# so small point sets are read by few tasks.
-POINTS_PER_TASK = 200_000
-
-
 def _points(points: DataFrame, x: str, y: str, key: str) -> DataFrame:
     return points.select(
         F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y"), F.xxhash64(key).alias("_id")
     )
 
 
-def _fit_partitions(pts: DataFrame, n: int) -> DataFrame:
-    wanted = max(1, -(-n // POINTS_PER_TASK))
-    return pts.coalesce(wanted) if pts.rdd.getNumPartitions() > wanted else pts
-
-
 def fit_kmeans(
     points: DataFrame,
     ks: Sequence[int],
@@ -176,15 +168,15 @@ def fit_kmeans(
     ``points`` should be persisted or checkpointed: it is read once per pass.
     ``tol`` is relative to the mean per-axis variance of the points; a run stops
     when the squared movement of its centers falls to it, or at ``max_iter``.
+    The best run of each k then goes on until no point changes its cluster.
     """
     pts = _points(points, x, y, key)
     stats = pts.agg(F.count(F.lit(1)).alias("n"), F.var_pop("x").alias("vx"), F.var_pop("y").alias("vy")).first()
     n = int(stats["n"])
-    pts = _fit_partitions(pts, n)
     ks = sorted(set(int(k) for k in ks))
     if any(k < 1 or k > n for k in ks):
         raise ValueError(f"k must lie between 1 and the number of points ({n})")
-    tol_abs = tol * float(((stats["vx"] or 0.0) + (stats["vy"] or 0.0)) / 2.0)
+    scale = float(((stats["vx"] or 0.0) + (stats["vy"] or 0.0)) / 2.0)
     runs = [(k, r) for k in ks for r in range(restarts)]
 
     # k-means++ seeding, one pass per center index.
@@ -195,16 +187,8 @@ def fit_kmeans(
         salts = np.array([_salt(seed, k, r, round_) for k, r in sub_runs], dtype=np.uint64)
         fn = _seed_round(sub_runs, [chosen[m] for m in active], salts)
         proposals = pts.mapInPandas(fn, "m long, score double, x double, y double")
-        if _direct(pts):
-            picked: dict[int, tuple[float, float]] = {}
-            best: dict[int, float] = {}
-            for r in proposals.collect():
-                m = int(r["m"])
-                if m not in best or r["score"] < best[m]:
-                    best[m], picked[m] = r["score"], (r["x"], r["y"])
-        else:
-            got = proposals.groupBy("m").agg(F.min_by(F.struct("x", "y"), "score").alias("p")).collect()
-            picked = {int(r["m"]): (r["p"]["x"], r["p"]["y"]) for r in got}
+        got = proposals.groupBy("m").agg(F.min_by(F.struct("x", "y"), "score").alias("p")).collect()
+        picked = {int(r["m"]): (r["p"]["x"], r["p"]["y"]) for r in got}
         for local, m in enumerate(active):
             point = picked.get(local)
             if point is None:
@@ -214,32 +198,41 @@ def fit_kmeans(
 
     centers = {m: chosen[m] for m in range(len(runs))}
     iterations = {m: 0 for m in range(len(runs))}
-    active = set(range(len(runs)))
-    for _ in range(max_iter):
-        if not active:
-            break
+    _move(pts, runs, centers, iterations, max_iter, tol * scale)
+
+    final = _sums(pts, runs, centers, list(range(len(runs))), with_sse=True)
+    winners: dict[int, int] = {}
+    for m, (k, _) in enumerate(runs):
+        # A run that lost a cluster on its way only wins if all did.
+        rank = (int((final[m][:, 2] == 0).sum()), float(final[m][:, 3].sum()))
+        if k not in winners or rank < (int((final[winners[k]][:, 2] == 0).sum()), float(final[winners[k]][:, 3].sum())):
+            winners[k] = m
+    # The best runs go on until no point changes its cluster.
+    kept = {m: centers[m] for m in winners.values()}
+    _move(pts, runs, kept, iterations, max_iter, UNMOVED * scale)
+    final = _sums(pts, runs, kept, sorted(kept), with_sse=True)
+    best: dict[int, KMeansFit] = {}
+    for k, m in winners.items():
+        order = np.lexsort((kept[m][:, 1], kept[m][:, 0]))
+        best[k] = KMeansFit(k, kept[m][order], float(final[m][:, 3].sum()), runs[m][1], iterations[m])
+    return best
+
+
+def _move(pts: DataFrame, runs, centers: dict[int, np.ndarray], iterations: dict[int, int], max_iter: int, least: float) -> None:
+    """Lloyd iterations of the runs in ``centers``, each until its centers move by ``least`` (squared) or less."""
+    active = {m for m in centers if iterations[m] < max_iter}
+    while active:
         sums = _sums(pts, runs, centers, sorted(active), with_sse=False)
         for m in sorted(active):
-            new = centers[m].copy()
-            s = sums[m]
+            new, s = centers[m].copy(), sums[m]
             filled = s[:, 2] > 0
-            new[filled, 0] = s[filled, 0] / s[filled, 2]
-            new[filled, 1] = s[filled, 1] / s[filled, 2]
+            new[filled] = s[filled, :2] / s[filled, 2:3]
             shift = float(((new - centers[m]) ** 2).sum())
             centers[m] = new
             iterations[m] += 1
-            if shift <= tol_abs:
+            if shift <= least or iterations[m] == max_iter:
                 active.discard(m)
 
-    final = _sums(pts, runs, centers, list(range(len(runs))), with_sse=True)
-    best: dict[int, KMeansFit] = {}
-    for m, (k, r) in enumerate(runs):
-        inertia = float(final[m][:, 3].sum())
-        if k not in best or inertia < best[k].inertia:
-            order = np.lexsort((centers[m][:, 1], centers[m][:, 0]))
-            best[k] = KMeansFit(k, centers[m][order], inertia, r, iterations[m])
-    return best
-
 
 def _sums(pts: DataFrame, runs, centers, members: list[int], with_sse: bool) -> dict[int, np.ndarray]:
     groups: dict[int, tuple[list[int], np.ndarray]] = {}
@@ -250,25 +243,15 @@ def _sums(pts: DataFrame, runs, centers, members: list[int], with_sse: bool) ->
         groups[k][1].append(centers[m])
     packed = {k: (ms, np.stack(cs)) for k, (ms, cs) in groups.items()}
     partial = pts.mapInPandas(_lloyd_pass(packed, with_sse), "m long, c long, sx double, sy double, n double, sse double")
-    if not _direct(pts):
-        partial = partial.groupBy("m", "c").agg(
-            F.sum("sx").alias("sx"), F.sum("sy").alias("sy"), F.sum("n").alias("n"), F.sum("sse").alias("sse")
-        )
+    partial = partial.groupBy("m", "c").agg(
+        F.sum("sx").alias("sx"), F.sum("sy").alias("sy"), F.sum("n").alias("n"), F.sum("sse").alias("sse")
+    )
     out = {m: np.zeros((runs[m][0], 4)) for m in members}
     for r in partial.collect():
         out[int(r["m"])][int(r["c"])] += (r["sx"], r["sy"], r["n"], r["sse"])
     return out
 
 
-# Up to this many partitions, per-task partial results (runs x k rows each) are
-# combined on the driver; beyond it, a grouped aggregation combines them first.
-DIRECT_GATHER_PARTITIONS = 16
-
-
-def _direct(pts: DataFrame) -> bool:
-    return pts.rdd.getNumPartitions() <= DIRECT_GATHER_PARTITIONS
-
-
 def nearest_center(centers: np.ndarray | Sequence[Sequence[float]], x: str = "PC1", y: str = "PC2") -> Column:
     """Index of the nearest center, ties to the lowest index, as a column."""
     cs = np.asarray(centers, dtype=np.float64)

@@ -18,13 +18,15 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.ranking import with_global_rank
 
-# Points per silhouette tile; a distance block is TILE_SIZE^2 doubles.
-TILE_SIZE = 2048
+# Points per silhouette tile, and how many of them are compared with another tile at a time,
+# which bounds the memory of a task.
+TILE_SIZE = 8192
+ROWS_AT_ONCE = 256
 
 # Fewest points the sampled silhouette scores (all of them below this).
 SAMPLE_POINTS = 20000
@@ -143,14 +145,16 @@ def _block_sums(slots: list[tuple[str, int]]):
             return pd.DataFrame({"_pid": pd.Series([], dtype="object"), **empty})
         q = queries[["x", "y"]].to_numpy(np.float64)
         r = refs[["rx", "ry"]].to_numpy(np.float64)
-        d = np.sqrt(((q[:, None, :] - r[None, :, :]) ** 2).sum(axis=2))
         onehot = np.zeros((len(r), width))
         off = 0
         for name, k in slots:
             lab = refs[f"r_{name}"].to_numpy(np.int64)
             onehot[np.arange(len(r)), off + lab] = 1.0
             off += k
-        sums = d @ onehot
+        sums = np.empty((len(q), width))
+        for at in range(0, len(q), ROWS_AT_ONCE):
+            some = q[at : at + ROWS_AT_ONCE]
+            sums[at : at + ROWS_AT_ONCE] = np.hypot(some[:, :1] - r[:, 0], some[:, 1:] - r[:, 1]) @ onehot
         out = pd.DataFrame(sums, columns=[f"s{i}" for i in range(width)])
         out.insert(0, "_pid", queries["_pid"].to_numpy())
         return out
@@ -184,17 +188,24 @@ def silhouettes(
     n = pts.count()
     if n == 0:
         return [float("nan")] * len(slots)
-    tiles = max(1, math.ceil(n / tile_size))
-    tile = F.pmod(F.xxhash64("_pid", F.lit("tile")), F.lit(tiles))
-    every = F.explode(F.sequence(F.lit(0), F.lit(tiles - 1)))
     if queries is None:
         q_src = pts
     else:
         q_src = pts.join(queries.select(F.col(key).cast("string").alias("_pid")), "_pid", "left_semi")
-    q = q_src.select("_pid", "x", "y", tile.alias("_tq"), every.alias("_tr"))
+    # Each point is copied once per tile of the other side: a sample has few tiles.
+    scored_tiles = max(1, math.ceil((n if queries is None else q_src.count()) / tile_size))
+    tiles = max(1, math.ceil(n / tile_size))
+
+    def own(count: int) -> Column:
+        return F.pmod(F.xxhash64("_pid", F.lit("tile")), F.lit(count))
+
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    q = q_src.select("_pid", "x", "y", own(scored_tiles).alias("_tq"), every(tiles).alias("_tr"))
     r = pts.select(
         F.col("x").alias("rx"), F.col("y").alias("ry"), *[F.col(c).alias(f"r_{c}") for c in labels],
-        every.alias("_tq"), tile.alias("_tr"),
+        every(scored_tiles).alias("_tq"), own(tiles).alias("_tr"),
     )
     width = sum(ks)
     schema = "_pid string, " + ", ".join(f"s{i} double" for i in range(width))

@@ -75,11 +75,10 @@ def quality_summary(dedup: DataFrame) -> DataFrame:
     return counts.select(F.inline(pairs))
 
 
-def missing_summary(dedup: DataFrame) -> DataFrame:
-    """Missing count and percentage per transaction column, over raw rows."""
-    aggs = [F.coalesce(F.sum("Copies"), F.lit(0)).cast("long").alias("_rows")]
-    aggs += [_weighted(F.col(c).isNull()).alias(f"m{i}") for i, c in enumerate(TRANSACTION_NAMES)]
-    counts = dedup.agg(*aggs)
+def missing_summary(raw: DataFrame) -> DataFrame:
+    """Missing count and percentage per transaction column, in one pass over the raw rows."""
+    missing = [F.count_if(F.col(c).isNull()).alias(f"m{i}") for i, c in enumerate(TRANSACTION_NAMES)]
+    counts = raw.agg(F.count("*").alias("_rows"), *missing)
     rows = F.array(
         *[
             F.struct(F.lit(c).alias("Variable"), F.col(f"m{i}").alias("MissingValues"))

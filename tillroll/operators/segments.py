@@ -153,17 +153,12 @@ def attach_names(labelled: DataFrame, names: dict[int, str]) -> DataFrame:
     return labelled.join(F.broadcast(table), "Cluster", "left")
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only if it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def attach_actions(named: DataFrame, actions: DataFrame) -> DataFrame:
     """Add RecommendedMarketingAction: the action whose segment name matches exactly."""
     lookup = actions.select(
         F.col("segment_name").alias("SegmentName"), F.col("action").alias("RecommendedMarketingAction")
     ).dropDuplicates(["SegmentName"])
-    return named.join(bounded_broadcast(lookup), "SegmentName", "left")
+    return named.join(lookup, "SegmentName", "left")
 
 
 def segment_monthly_revenue(customer_lines: DataFrame, segments: DataFrame) -> DataFrame:

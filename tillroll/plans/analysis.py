@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import re
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from tillroll.operators import cleaning, customers, quality, sales
 from tillroll.operators.model import save_model
 from tillroll.plans import segmentation as seg
 from tillroll.plans.common import job_dir, load_raw
-from tillroll.sources.export import manifest, read_csv, write_and_reload, write_csv, write_parquet
+from tillroll.sources.export import manifest, write_and_reload, write_csv, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -41,6 +42,7 @@ class Analysis:
     sweep_rows: list = field(default_factory=list)
     segmentation: seg.Segmentation | None = None
     evaluation: DataFrame | None = None
+    tables: dict[str, DataFrame] = field(default_factory=dict)
 
 
 def run_analysis(
@@ -68,7 +70,7 @@ def run_analysis(
         a.sweep_rows = rows
         fit = fits[seg.CHOSEN_K]
     else:
-        fit = seg.fit_chosen(prepared, restarts=restarts)
+        fit = seg.chosen_fit(spark, tables_dir, prepared, restarts)
     a.segmentation = seg.segment(spark, tables_dir, fit=fit, prepared=prepared)
     chosen = next((r for r in a.sweep_rows if r[0] == seg.CHOSEN_K), None)
     if chosen is not None:
@@ -85,34 +87,46 @@ def run_analysis(
     return a
 
 
-def result_tables(a: Analysis) -> dict[str, DataFrame]:
-    """The sixteen result tables of an analysis, by file name."""
+def _table_makers(a: Analysis) -> dict[str, Callable[[], DataFrame]]:
+    """How each of the sixteen result tables is made, by file name."""
     spark = a.raw.sparkSession
     prep = a.prepared
     caps = seg._stage(prep, 0)
     seg_ = a.segmentation
     return {
-        "missing_value_summary": quality.missing_summary(a.dedup).orderBy(F.desc("MissingValues"), "Variable"),
-        "data_quality_summary": quality.quality_summary(a.dedup).orderBy("IssueOrder").select("Issue", "Count"),
-        "cancelled_transactions": quality.cancelled_rows(a.raw),
-        "quantity_statistics": quality.numeric_profile(a.raw, "Quantity"),
-        "unit_price_statistics": quality.numeric_profile(a.raw, "UnitPrice"),
-        "monthly_sales": sales.monthly_sales(a.sales).orderBy("InvoiceMonth"),
-        "product_performance": sales.top_products(a.sales).orderBy(*sales.display_order("top_products")),
-        "country_performance": sales.country_sales(a.sales).orderBy(*sales.display_order("country_sales")),
-        "order_values": sales.order_values(a.sales).orderBy(*sales.display_order("order_values")),
-        "customer_features": a.features,
-        "pca_loadings": seg._loadings(spark, prep),
-        "clustering_feature_caps": spark.createDataFrame(
+        "missing_value_summary": lambda: quality.missing_summary(a.raw).orderBy(F.desc("MissingValues"), "Variable"),
+        "data_quality_summary": lambda: quality.quality_summary(a.dedup).orderBy("IssueOrder").select("Issue", "Count"),
+        "cancelled_transactions": lambda: quality.cancelled_rows(a.raw),
+        "quantity_statistics": lambda: quality.numeric_profile(a.raw, "Quantity"),
+        "unit_price_statistics": lambda: quality.numeric_profile(a.raw, "UnitPrice"),
+        "monthly_sales": lambda: sales.monthly_sales(a.sales).orderBy("InvoiceMonth"),
+        "product_performance": lambda: sales.top_products(a.sales).orderBy(*sales.display_order("top_products")),
+        "country_performance": lambda: sales.country_sales(a.sales).orderBy(*sales.display_order("country_sales")),
+        "order_values": lambda: sales.order_values(a.sales).orderBy(*sales.display_order("order_values")),
+        "customer_features": lambda: a.features,
+        "pca_loadings": lambda: seg._loadings(spark, prep),
+        "clustering_feature_caps": lambda: spark.createDataFrame(
             list(zip(caps.getFeatureCols(), caps.getCaps())), "Feature string, Cap double"
         ),
-        "cluster_number_evaluation": spark.createDataFrame(a.sweep_rows, seg.SWEEP_SCHEMA),
-        "final_model_evaluation": a.evaluation,
-        "customer_segments": seg_.customers,
-        "cluster_profiles": seg_.profiles,
+        "cluster_number_evaluation": lambda: spark.createDataFrame(a.sweep_rows, seg.SWEEP_SCHEMA),
+        "final_model_evaluation": lambda: a.evaluation,
+        "customer_segments": lambda: seg_.customers,
+        "cluster_profiles": lambda: seg_.profiles,
     }
 
 
+def result_table(a: Analysis, name: str) -> DataFrame:
+    """A result table; it is computed when first asked for and then kept, in its order."""
+    if name not in a.tables:
+        a.tables[name] = reliable_checkpoint(_table_makers(a)[name]())
+    return a.tables[name]
+
+
+def result_tables(a: Analysis) -> dict[str, DataFrame]:
+    """The sixteen result tables of an analysis, by file name."""
+    return {name: result_table(a, name) for name in _table_makers(a)}
+
+
 def result_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the sixteen result tables as headed CSV folders; list rows written."""
     a = run_analysis(spark, tables_dir, out_dir)
@@ -123,9 +137,8 @@ def export_results(a: Analysis) -> DataFrame:
     spark = a.raw.sparkSession
     counts = []
     for name, table in result_tables(a).items():
-        path = f"{a.base}/results/{name}"
-        write_csv(table, path)
-        counts.append((name, read_csv(spark, path, table.schema).count()))
+        write_csv(table, f"{a.base}/results/{name}")
+        counts.append((name, table.count()))
     return manifest(spark, counts)
 
 
@@ -135,20 +148,19 @@ def _dataset_folder(name: str) -> str:
 
 def report_tables(a: Analysis) -> dict[str, DataFrame]:
     """The eleven report datasets, by display name."""
-    tables = result_tables(a)
-    top = sales.top_k(sales.top_products(a.sales), "TotalQuantity", "StockCode", REPORT_TOP_PRODUCTS).drop("Rank")
+    top = sales.top_k(result_table(a, "product_performance"), "TotalQuantity", "StockCode", REPORT_TOP_PRODUCTS).drop("Rank")
     return {
-        "Missing Values": tables["missing_value_summary"],
-        "Data Quality": tables["data_quality_summary"],
-        "Monthly Sales": tables["monthly_sales"],
+        "Missing Values": result_table(a, "missing_value_summary"),
+        "Data Quality": result_table(a, "data_quality_summary"),
+        "Monthly Sales": result_table(a, "monthly_sales"),
         "Top Products": top,
-        "Country Sales": tables["country_performance"],
-        "Order Values": tables["order_values"],
-        "Customer Features": tables["customer_features"],
-        "Customer Segments": tables["customer_segments"],
-        "Cluster Profiles": tables["cluster_profiles"],
-        "Cluster Evaluation": tables["cluster_number_evaluation"],
-        "Final Evaluation": tables["final_model_evaluation"],
+        "Country Sales": result_table(a, "country_performance"),
+        "Order Values": result_table(a, "order_values"),
+        "Customer Features": result_table(a, "customer_features"),
+        "Customer Segments": result_table(a, "customer_segments"),
+        "Cluster Profiles": result_table(a, "cluster_profiles"),
+        "Cluster Evaluation": result_table(a, "cluster_number_evaluation"),
+        "Final Evaluation": result_table(a, "final_model_evaluation"),
     }
 
 
@@ -162,9 +174,8 @@ def export_report(a: Analysis) -> DataFrame:
     spark = a.raw.sparkSession
     counts = []
     for name, table in report_tables(a).items():
-        path = f"{a.base}/report/{_dataset_folder(name)}"
-        write_parquet(table, path)
-        counts.append((name, spark.read.parquet(path).count()))
+        write_parquet(table, f"{a.base}/report/{_dataset_folder(name)}")
+        counts.append((name, table.count()))
     return manifest(spark, counts)
 
 

@@ -21,7 +21,7 @@ def _dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def missing_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing count and percentage for each transaction column."""
-    return quality.missing_summary(_dedup(spark, tables_dir))
+    return quality.missing_summary(load_raw(spark, tables_dir))
 
 
 def duplicate_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def quality_audit(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     raw = load_raw(spark, tables_dir)
     dedup = write_and_reload(deduplicate(raw), f"{base}/deduplicated")
     issues = quality.quality_summary(dedup)
-    write_csv(quality.missing_summary(dedup).orderBy(F.desc("MissingValues"), "Variable"), f"{base}/missing_value_summary")
+    write_csv(quality.missing_summary(load_raw(spark, tables_dir)).orderBy(F.desc("MissingValues"), "Variable"), f"{base}/missing_value_summary")
     write_csv(issues.orderBy("IssueOrder").select("Issue", "Count"), f"{base}/data_quality_summary")
     write_csv(quality.cancelled_rows(raw), f"{base}/cancelled_transactions")
     write_csv(quality.numeric_profile(raw, "Quantity"), f"{base}/quantity_statistics")

@@ -65,7 +65,8 @@ def order_value_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quantity_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trimmed sale-line quantities in 40 equal-width bins."""
-    lines = load_tiers(spark, tables_dir).sales.select("Quantity")
+    # Cut, range and bins are read from the one column, not from the lines cleaned anew.
+    lines = reliable_checkpoint(load_tiers(spark, tables_dir).sales.select("Quantity"))
     return distributions.histogram(lines, "Quantity", QUANTITY_BINS)
 
 

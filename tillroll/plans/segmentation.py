@@ -7,11 +7,12 @@ import datetime
 import json
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.storage import reliable_checkpoint
+from tillroll.functions.storage import read_stored, reliable_checkpoint
 from tillroll.operators import kmeans, metrics, segments
 from tillroll.operators.customers import FEATURE_COLUMNS, customer_features, features_as_of
 from tillroll.operators.features import CLUSTER_FEATURES, preparation_stages
@@ -217,8 +218,35 @@ def marketing_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- fitted clustering ----------------------------------------------------------
 
-def fit_chosen(prepared: Prepared, k: int = CHOSEN_K, restarts: int = kmeans.DEFAULT_RESTARTS) -> kmeans.KMeansFit:
-    return kmeans.fit_kmeans(prepared.points, [k], restarts=restarts)[k]
+FITS_SCHEMA = "k int, restarts int, restart int, iterations int, inertia double, centers string, points string"
+
+
+def _fits_dir(spark: SparkSession, tables_dir: str) -> str:
+    return f"{job_dir(spark, 'cluster_sweep', None, tables_dir)}/fits"
+
+
+def _identity(points: DataFrame) -> str:
+    """Tells whether a stored fit belongs to these points."""
+    place = F.xxhash64("CustomerID", F.round("PC1", 6), F.round("PC2", 6)).cast("decimal(38,0)")
+    return "/".join(str(v) for v in points.agg(F.count("*"), F.sum(place)).first())
+
+
+def store_fits(spark: SparkSession, tables_dir: str, prepared: Prepared, fits: dict[int, kmeans.KMeansFit], restarts: int) -> None:
+    """Keep fits for the jobs that use the chosen number of clusters."""
+    points = _identity(prepared.points)
+    rows = [(k, restarts, f.restart, f.iterations, f.inertia, json.dumps(f.centers.tolist()), points) for k, f in fits.items()]
+    spark.createDataFrame(rows, FITS_SCHEMA).coalesce(1).write.mode("append").parquet(_fits_dir(spark, tables_dir))
+
+
+def chosen_fit(spark: SparkSession, tables_dir: str, prepared: Prepared, restarts: int = kmeans.DEFAULT_RESTARTS) -> kmeans.KMeansFit:
+    """The four-cluster fit of the sweep over the same points; fitted now if no sweep has stored it."""
+    own = (F.col("k") == CHOSEN_K) & (F.col("restarts") == restarts) & (F.col("points") == _identity(prepared.points))
+    row = read_stored(spark, _fits_dir(spark, tables_dir), FITS_SCHEMA).where(own).first()
+    if row:
+        return kmeans.KMeansFit(row["k"], np.array(json.loads(row["centers"])), row["inertia"], row["restart"], row["iterations"])
+    fits = kmeans.fit_kmeans(prepared.points, [CHOSEN_K], restarts=restarts)
+    store_fits(spark, tables_dir, prepared, fits, restarts)
+    return fits[CHOSEN_K]
 
 
 def label_points(prepared: Prepared, fit: kmeans.KMeansFit) -> DataFrame:
@@ -228,7 +256,8 @@ def label_points(prepared: Prepared, fit: kmeans.KMeansFit) -> DataFrame:
 def kmeans_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four-cluster k-means labelling of the PCA points, best of 50 restarts."""
     prepared = prepare(spark, tables_dir)
-    return label_points(prepared, fit_chosen(prepared)).select("CustomerID", "PC1", "PC2", "Cluster")
+    fit = kmeans.fit_kmeans(prepared.points, [CHOSEN_K])[CHOSEN_K]
+    return label_points(prepared, fit).select("CustomerID", "PC1", "PC2", "Cluster")
 
 
 def sweep(prepared: Prepared, ks=SWEEP_KS, restarts: int = kmeans.DEFAULT_RESTARTS):
@@ -258,9 +287,7 @@ def cluster_sweep(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     prepared = prepare(spark, tables_dir)
     fits, _, rows = sweep(prepared)
     table = spark.createDataFrame(rows, SWEEP_SCHEMA)
-    centers = [(k, f.restart, f.inertia, json.dumps(f.centers.tolist())) for k, f in sorted(fits.items())]
-    write_and_reload(spark.createDataFrame(centers, "k bigint, restart bigint, inertia double, centers string"),
-                     f"{base}/models")
+    store_fits(spark, tables_dir, prepared, fits, kmeans.DEFAULT_RESTARTS)
     write_csv(table, f"{base}/cluster_number_evaluation")
     return table
 
@@ -279,7 +306,7 @@ def _final_metrics(spark: SparkSession, labelled: DataFrame, prepared: Prepared)
 def final_evaluation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quality of the four-cluster segmentation, written as a table."""
     prepared = prepare(spark, tables_dir)
-    labelled = reliable_checkpoint(label_points(prepared, fit_chosen(prepared)))
+    labelled = reliable_checkpoint(label_points(prepared, chosen_fit(spark, tables_dir, prepared)))
     table = _final_metrics(spark, labelled, prepared)
     write_csv(table, f"{job_dir(spark, 'final_evaluation', out_dir, tables_dir)}/final_model_evaluation")
     return table
@@ -300,7 +327,7 @@ def segment(spark: SparkSession, tables_dir: str, fit: kmeans.KMeansFit | None =
             prepared: Prepared | None = None) -> Segmentation:
     """The four-cluster segmentation: labels, profiles, names, actions, model."""
     prepared = prepared or prepare(spark, tables_dir)
-    fit = fit or fit_chosen(prepared)
+    fit = fit or chosen_fit(spark, tables_dir, prepared)
     clusters = label_points(prepared, fit).select("CustomerID", "Cluster")
     labelled = reliable_checkpoint(prepared.features.join(clusters, "CustomerID"))
     profiles, names = segments.cluster_profiles(labelled)
@@ -389,15 +416,10 @@ def model_save(spark: SparkSession, tables_dir: str, out_dir: str | None = None)
 def model_apply(spark: SparkSession, tables_dir: str, model_dir: str | None = None) -> DataFrame:
     """Score every customer with the saved model, fitting nothing.
 
-    Without ``model_dir`` the model saved by :func:`model_save` is used; it is
-    saved first if that folder holds none.
+    Without ``model_dir`` the model is the one that :func:`model_save` saved for
+    these tables. It is an error if there is none.
     """
-    base = model_dir or f"{job_dir(spark, 'segmentation_model', None, tables_dir)}/model"
-    try:
-        model = load_model(base)
-    except Exception:
-        model_save(spark, tables_dir, base.rsplit("/", 1)[0])
-        model = load_model(base)
+    model = load_model(model_dir or f"{job_dir(spark, 'segmentation_model', None, tables_dir)}/model")
     scored = model.transform(features_of(spark, tables_dir))
     return scored.select("CustomerID", "PC1", "PC2", "Cluster", "SegmentName", "RecommendedMarketingAction")
 

@@ -42,8 +42,7 @@ def workbook_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None =
     base = job_dir(spark, "workbook_ingest", out_dir, tables_dir)
     result = workbook.ingest(*_tables(spark, tables_dir))
     rejected = write_and_reload(result.rejected, f"{base}/rejected_files")
-    for row in rejected.collect():
-        log.warning("rejected workbook %s: missing %s", row["file_name"], row["MissingHeaders"])
+    log.warning("%d workbooks rejected; see %s/rejected_files", rejected.count(), base)
     return write_and_reload(result.lines, f"{base}/lines")
 
 

@@ -4,7 +4,7 @@ State lives in one folder:
 
 * ``lines/batch=<n>``   typed lines of the files first ingested by batch n;
 * ``rejected/batch=<n>`` files of batch n that lack required headers;
-* ``log/batch=<n>``     the deliveries batch n covered, written last.
+* ``log/batch=<n>``     the deliveries batch n covered, written last, as one file.
 
 A batch is committed when its log entry exists. A restart reads the log, takes
 the deliveries after the last committed one (by delivery time, then id) and
@@ -18,27 +18,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.storage import read_stored
 from tillroll.sources import workbook
 from tillroll.sources.workbook import LINE_COLUMNS
 
 LOG_SCHEMA = "delivery_id bigint, file_name string, delivered_at timestamp_ntz, ingested boolean"
+LINES_SCHEMA = ("InvoiceNo string, StockCode string, Description string, Quantity double, "
+                "InvoiceDate timestamp_ntz, UnitPrice double, CustomerID double, Country string, "
+                "file_name string, row_num bigint")
 
 
-def _read(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read
-        if schema:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
-    except Exception:
-        return None
-
-
-def _committed(spark: SparkSession, base: str) -> DataFrame | None:
-    log = _read(spark, f"{base}/log")
-    if log is None or not log.columns:
-        return None
-    return log
+def _log(spark: SparkSession, base: str) -> DataFrame:
+    return read_stored(spark, f"{base}/log", f"{LOG_SCHEMA}, batch int")
 
 
 def ingest_deliveries(
@@ -48,68 +39,38 @@ def ingest_deliveries(
     """Process pending deliveries in order; returns the number of batches run."""
     done = 0
     while max_batches is None or done < max_batches:
-        log = _committed(spark, base)
-        pending = files
-        next_batch = 0
-        seen_files = None
-        if log is not None:
-            last = log.agg(F.max("batch").alias("b")).first()["b"]
-            next_batch = (last or 0) + 1 if last is not None else 0
-            pending = files.join(log.select("delivery_id"), "delivery_id", "left_anti")
-            seen_files = log.where(F.col("ingested")).select("file_name").distinct()
-        batch_rows = (
-            pending.select("delivery_id", "file_name", "delivered_at")
+        log = _log(spark, base)
+        last = log.agg(F.max("batch")).first()[0]
+        number = 0 if last is None else last + 1
+        batch = (
+            files.join(log.select("delivery_id"), "delivery_id", "left_anti")
+            .select("delivery_id", "file_name", "delivered_at")
             .orderBy("delivered_at", "delivery_id")
             .limit(batch_size)
             .collect()
         )
-        if not batch_rows:
+        if not batch:
             break
-        batch = spark.createDataFrame(
-            [(r["delivery_id"], r["file_name"], r["delivered_at"]) for r in batch_rows],
-            "delivery_id bigint, file_name string, delivered_at timestamp_ntz",
-        )
-        new_files = batch.select("file_name").distinct()
-        if seen_files is not None:
-            new_files = new_files.join(seen_files, "file_name", "left_anti")
-        batch_files = files.join(new_files, "file_name", "left_semi")
-        batch_cells = cells.join(new_files, "file_name", "left_semi")
-        batch_strings = strings.join(new_files, "file_name", "left_semi")
-        result = workbook.ingest(batch_cells, batch_strings, batch_files)
-        result.lines.select(*LINE_COLUMNS).write.mode("overwrite").parquet(f"{base}/lines/batch={next_batch}")
-        result.rejected.write.mode("overwrite").parquet(f"{base}/rejected/batch={next_batch}")
-        accepted = set(r["file_name"] for r in new_files.collect())
-        entries = [
-            (r["delivery_id"], r["file_name"], r["delivered_at"], r["file_name"] in accepted)
-            for r in batch_rows
-        ]
-        # First delivery of a file in this batch marks it ingested; repeats do not.
-        first_seen: set = set()
-        marked = []
-        for delivery, name, at, new in entries:
-            marked.append((delivery, name, at, new and name not in first_seen))
-            if new:
-                first_seen.add(name)
-        spark.createDataFrame(marked, LOG_SCHEMA).write.mode("overwrite").parquet(f"{base}/log/batch={next_batch}")
+        names = sorted({r["file_name"] for r in batch})
+        seen = log.where(F.col("ingested") & F.col("file_name").isin(names)).select("file_name").distinct()
+        new = set(names) - {r["file_name"] for r in seen.collect()}
+        # Names as literals reach the scans, which then skip what holds none of them.
+        own = F.col("file_name").isin(sorted(new))
+        result = workbook.ingest(cells.where(own), strings.where(own), files.where(own))
+        result.lines.select(*LINE_COLUMNS).write.mode("overwrite").parquet(f"{base}/lines/batch={number}")
+        result.rejected.write.mode("overwrite").parquet(f"{base}/rejected/batch={number}")
+        # The first delivery of a file in this batch marks it ingested; repeats do not.
+        entries = []
+        for r in batch:
+            entries.append((*r, r["file_name"] in new))
+            new.discard(r["file_name"])
+        # One file: the log of a batch is there as a whole or not at all.
+        spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{base}/log/batch={number}")
         done += 1
     return done
 
 
 def ingested_lines(spark: SparkSession, base: str) -> DataFrame:
     """All lines ingested so far, from committed batches only."""
-    log = _committed(spark, base)
-    lines = _read(spark, f"{base}/lines")
-    if log is None or lines is None:
-        return spark.createDataFrame([], workbook_schema())
-    batches = log.select("batch").distinct()
-    return lines.join(batches, "batch", "left_semi").select(*LINE_COLUMNS)
-
-
-def rejected_files(spark: SparkSession, base: str) -> DataFrame | None:
-    return _read(spark, f"{base}/rejected")
-
-
-def workbook_schema() -> str:
-    return ("InvoiceNo string, StockCode string, Description string, Quantity double, "
-            "InvoiceDate timestamp_ntz, UnitPrice double, CustomerID double, Country string, "
-            "file_name string, row_num bigint")
+    lines = read_stored(spark, f"{base}/lines", f"{LINES_SCHEMA}, batch int")
+    return lines.join(_log(spark, base).select("batch").distinct(), "batch", "left_semi").select(*LINE_COLUMNS)
