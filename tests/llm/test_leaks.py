@@ -28,6 +28,8 @@ def test_near_copies_equal_brute_force(spark):
                 at = rng.randrange(len(copy))
                 copy[at : at + rng.randint(0, 1)] = prose(rng.randint(0, 2))
             docs.append(", ".join([*prose(rng.randint(0, 50)), *map(str.upper, copy), *prose(rng.randint(0, 50))]))
+    for item in items[:25]:  # parts in another order
+        docs.append(" ".join([*prose(30), *item[len(item) // 2 :], *item[: len(item) // 2], *prose(30)]))
     items = [" ".join(i) for i in items] + [None]
     found = leaks.find(
         spark.createDataFrame([(i, d, 1) for i, d in enumerate(docs)], "doc_id int, text string, size int"), "doc_id", "text",

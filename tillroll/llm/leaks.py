@@ -1,9 +1,10 @@
 """Benchmark decontamination: passages of documents that are near copies of benchmark items.
 
 Texts are read as lower-case words of letters and digits. A document's windows have the size of
-the item that they may copy. A window needs a common run of five words with an item to be like
-it, so only windows that such a run lines up with an item are looked at. Each gets a SimHash
-fingerprint, and so does each item. Fingerprints are cut into one block more than the bits that
+the item that they may copy. A window can slide right to its first shingle (run of five words) that
+an item has too, or to the document's end, without losing similarity, so only windows that start
+there are looked at, and of these only such with enough shared shingles to be similar. The order of
+the parts of a copy doesn't matter. Each window gets a SimHash fingerprint, and so does each item. Fingerprints are cut into one block more than the bits that
 may differ: any two within that radius then agree in a block, through which they find each other.
 Pairs within the radius are verified: the similarity is that of their five-word shingles,
 weighted by how often each occurs (common weight by total weight).
@@ -97,14 +98,19 @@ def find(
 
 
 def _find(documents: DataFrame, id_col: str, text_col: str, items: DataFrame, least: float) -> DataFrame:
-    index = items.select(F.size("shingles").alias("size"), F.posexplode("shingles").alias("offset", "shingle")).distinct()
+    index = items.select(F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")).distinct()
     read = documents.select(F.col(id_col).alias("id"), _shingles(F.col(text_col)).alias("shingles"))
-    lined_up = (
+    shared = (
         read.select("id", F.size("shingles").alias("all"), F.posexplode_outer("shingles").alias("at", "shingle"))
         .join(F.broadcast(index), "shingle")
-        .select("id", F.greatest(F.lit(0), F.least(F.col("at") - F.col("offset"), F.col("all") - F.col("size"))).alias("start"), "size")
+        .groupBy("id", "all", "size").agg(F.array_sort(F.collect_set("at")).alias("places"))
     )
-    windows = reliable_checkpoint(lined_up.groupBy("id").agg(F.collect_set(F.struct("start", "size")).alias("windows")))
+    # The common weight that the similarity takes; a window has at least as many places of shared shingles.
+    needed = F.ceil((F.col("size") + F.least("size", "all")) * (least / (1 + least)) - 1e-6).cast("int")
+    starts = F.filter("places", lambda at, n: F.get("places", n + F.col("needed") - 1) < at + F.col("size"))
+    starts = F.transform(starts, lambda at: F.greatest(F.lit(0), F.least(at, F.col("all") - F.col("size"))))
+    windows = shared.withColumn("needed", needed).select("id", "size", F.explode(starts).alias("start"))
+    windows = reliable_checkpoint(windows.groupBy("id").agg(F.collect_set(F.struct("start", "size")).alias("windows")))
 
     texts = documents.select(F.col(id_col).alias("own_id"), F.col(text_col).alias("text"))
     texts = texts.join(windows, F.col("own_id").eqNullSafe(F.col("id")))
