@@ -2,6 +2,20 @@ import numpy as np
 
 from graphs import components
 from tillroll.llm import embeddings
+from tillroll.llm.near import in_groups
+
+
+def expected(rows):
+    def unit(v):
+        if not v or None in v or not np.isfinite(v).all() or not np.any(v):
+            return None
+        x = np.array(v) / np.abs(v).max()
+        return x / np.linalg.norm(x)
+
+    units = [unit(v) for v in rows]
+    near = [[j for j, b in enumerate(units) if i != j and a is not None and b is not None and len(a) == len(b) and a @ b >= 0.9] for i, a in enumerate(units)]
+    groups = components(range(len(rows)), lambda a, b: b in near[a])
+    return {i: (len(near[i]), groups[i], groups[i] == i) for i in range(len(rows))}
 
 
 def test_links_equal_brute_force(spark):
@@ -13,18 +27,25 @@ def test_links_equal_brute_force(spark):
     rows += [(rng.normal(size=24) * 0.05 + 1).tolist() for _ in range(150)]  # one large group
     rows += [None, [], [0.0] * 24, [float("nan")] + [1.0] * 23, [float("inf")] + [1.0] * 23, [None] + [1.0] * 23, [1.0, 2.0], [2.0, 4.0], [1e300] * 24]
     df = spark.createDataFrame([(i, v, "x") for i, v in enumerate(rows)], "vec_id long, v array<double>, vector string")
+    found = {r["vec_id"]: tuple(r)[1:] for r in embeddings.link(df, "vec_id", "v", 0.9).collect()}
+    assert found == expected(rows)
 
-    def unit(v):
-        if not v or None in v or not np.isfinite(v).all() or not np.any(v):
-            return None
-        x = np.array(v) / np.abs(v).max()
-        return x / np.linalg.norm(x)
 
-    units = [unit(v) for v in rows]
-    near = [[j for j, b in enumerate(units) if i != j and a is not None and b is not None and len(a) == len(b) and a @ b >= 0.9] for i, a in enumerate(units)]
-    groups = components(range(len(rows)), lambda a, b: b in near[a])
+def test_large_buckets_are_searched_in_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    rows = [(rng.normal(size=24) * s + 1).tolist() for s in (0.1, 0.36, 0.42) for _ in range(100)]
+    sizes = []
+
+    def measured(candidates, key, search, schema):
+        sizes.append(candidates.groupBy(key).count().agg({"count": "max"}).first()[0])
+        return in_groups(candidates, key, search, schema)
+
+    monkeypatch.setattr(embeddings, "_BLOCK", 20)
+    monkeypatch.setattr(embeddings, "in_groups", measured)
+    df = spark.createDataFrame(list(enumerate(rows)), "vec_id long, v array<double>")
     found = {r["vec_id"]: tuple(r)[1:] for r in embeddings.link(df, "vec_id", "v", 0.9).collect()}
-    assert found == {i: (len(near[i]), groups[i], groups[i] == i) for i in range(len(rows))}
+    assert found == expected(rows) and len({group for _, group, _ in found.values()}) > 2
+    assert len(sizes) == 3 and max(sizes) < 80  # two blocks, and what chance adds
 
 
 def test_empty_table(spark):

@@ -6,6 +6,8 @@ such hashes make a bucket. Every vector also probes the buckets that it missed m
 several tables are searched: at a cosine of 0.9 more than 999 of 1000 pairs meet in a bucket.
 
 In the buckets a spanning set of links is verified in double precision; it gives the components.
+A large bucket is first searched in blocks. Vectors that these links already join need no further
+comparison; the others are compared with the rest of their bucket, again block by block.
 All links lie within components, so they are then counted there, block by block, each once.
 
 Equal vectors are one row throughout. Vectors that are null, empty, zero, or hold a component
@@ -26,7 +28,7 @@ from tillroll.llm.components import components
 from tillroll.llm.near import in_groups, spanning
 
 TABLES = 6
-_BLOCK = 2048  # vectors of a component that are compared with each other at once
+_BLOCK = 2048  # vectors of a component or bucket that are compared with each other at once
 
 
 def _packed(vector: Column) -> Column:
@@ -109,16 +111,7 @@ def link(vectors: DataFrame, id_col: str, vector_col: str, least: float = 0.9) -
     rows = distinct.count()
     keyed = distinct.select("first", "vector", F.explode(_buckets(F.col("vector"), rows)).alias("key"))
 
-    def search(group: pa.Table) -> dict[str, np.ndarray]:
-        x, first = _units(group.column("vector").combine_chunks()), group.column("first").to_numpy()
-        if len(x) <= _BLOCK:
-            close = x @ x.T >= least
-            a, b = spanning(len(x), lambda i, rest: close[i, rest]) if close.sum() > len(x) else ([], [])
-        else:
-            a, b = spanning(len(x), lambda i, rest: x[rest] @ x[i] >= least)
-        return {"a": first[a], "b": first[b]}
-
-    found = components(in_groups(keyed, "key", search, "a long, b long"), "a", "b")
+    found = components(_spanning_links(distinct, keyed, least), "a", "b")
     members = found.union(found.select("component", "component").distinct())
     members = reliable_checkpoint(members.join(distinct, F.col("node") == F.col("first")).select("component", "first", "copies", "vector"))
     counted = _count_links(members, least)
@@ -134,6 +127,45 @@ def link(vectors: DataFrame, id_col: str, vector_col: str, least: float = 0.9) -
     )
 
 
+def _spanning_links(distinct: DataFrame, keyed: DataFrame, least: float) -> DataFrame:
+    """Links (``a``, ``b``) that join all vectors that links within the buckets join.
+
+    No group holds much more than two blocks of vectors, however large its bucket is."""
+
+    def search(group: pa.Table) -> dict[str, np.ndarray]:
+        x, first = _units(group.column("vector").combine_chunks()), group.column("first").to_numpy()
+        close = np.concatenate([x[i : i + 512] @ x.T >= least for i in range(0, len(x), 512)])
+        a, b = spanning(len(x), lambda i, rest: close[i, rest]) if close.sum() > len(x) else ([], [])
+        return {"a": first[a], "b": first[b]}
+
+    def block(size: Column) -> Column:
+        return F.pmod(F.xxhash64("first", "key"), F.ceil(size / _BLOCK)).cast("int")
+
+    large = reliable_checkpoint(keyed.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > _BLOCK))
+    dealt = keyed.join(F.broadcast(large), "key", "left")
+    dealt = dealt.select(F.when(F.col("size").isNull(), F.col("key")).otherwise(F.xxhash64("key", block(F.col("size")))).alias("group"), "first", "vector")
+    links = reliable_checkpoint(in_groups(dealt, "group", search, "a long, b long"))
+    if large.isEmpty():
+        return links
+
+    # What the blocks have joined: in each large bucket the largest part (main) and the others.
+    joined = components(links, "a", "b").withColumnRenamed("node", "first")
+    rows = keyed.join(F.broadcast(large.select("key")), "key").join(joined, "first", "left")
+    rows = reliable_checkpoint(rows.select("key", "first", F.coalesce("component", "first").alias("part")))
+    parts = rows.groupBy("key", "part").agg(F.count("*").alias("n"))
+    parts = parts.groupBy("key").agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("size"))
+    parts = parts.where(F.col("main.n") < F.col("size")).select("key", F.col("main.part").alias("main"), "main.n", (F.col("size") - F.col("main.n")).alias("others"))
+    rows = rows.join(F.broadcast(reliable_checkpoint(parts)), "key")
+    # Others have the blocks from 0 on, main those from -1 down. Pairs of two main blocks are left out.
+    is_main = F.col("part") == F.col("main")
+    rows = rows.withColumn("own", F.when(is_main, -1 - block(F.col("n"))).otherwise(block(F.col("others"))))
+    first_block = F.when(is_main, F.lit(0)).otherwise(-F.ceil(F.col("n") / _BLOCK).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(first_block, F.ceil(F.col("others") / _BLOCK).cast("int") - 1)))
+    pair = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("group")
+    compared = rows.select(pair, "first").join(distinct.select("first", "vector"), "first")
+    return links.union(in_groups(compared, "group", search, "a long, b long"))
+
+
 def _count_links(members: DataFrame, least: float) -> DataFrame:
     """``first``, ``component`` and ``links``: the copies of other vectors within the threshold.
 
