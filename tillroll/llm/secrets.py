@@ -5,7 +5,8 @@ an access key id (``access``) and a long hexadecimal number (``hex``). A fourth
 needs none: a byte-pair vocabulary has learned the strings that people write, so it spells
 natural text with few tokens and random strings with many. Long unbroken strings with few
 characters per token are reported, unless they are known digests or identifiers: hexadecimal
-numbers, UUIDs, plain numbers and dates, or digests behind the name of their method.
+numbers, UUIDs, plain numbers and dates, or digests behind the name of their method. Of a string
+that a known form covers in part, the other parts are looked at.
 
 Spans count characters from 0, the end exclusive. Null and empty texts have none.
 """
@@ -32,7 +33,8 @@ _NAMED = re.compile(r"(?i:passw|secret|token|api)", re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")  # the same as runs of any length, of which those of 18 or more stay
 _HEX = re.compile(r"[0-9a-f]{16,}")
 
-_STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+SHORTEST = 20  # characters of a random string
+_STRING = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
 _DIGEST = re.compile(r"(?i:(?:md5|sha-?\d+|blake\w*|etag|integrity|checksum|digest)[\"']?\s*[:=-]?\s*[\"']?)$", re.ASCII)
 _KNOWN = re.compile(
     r"(?:0x)?[0-9A-Fa-f]+|[\d_/=+-]+|(?i:urn-)?[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
@@ -72,9 +74,13 @@ class Scanner:
         if "AKIA" in text:
             found += [(m.start(), 1, m.end(), m.start()) for m in _ACCESS.finditer(text)]
         found += [(m.start(), 2, m.end(), m.start()) for m in _HEX.finditer(text)]
+        known = sorted((start, end) for start, _, end, _ in found)
         for m in _STRING.finditer(text):
-            if not any(s < m.end() and m.start() < e for s, _, e, _ in found if _ != 3) and self.random(text, *m.span()):
-                found.append((m.start(), 3, m.end(), m.start()))
+            at = m.start()
+            for start, end in [*(k for k in known if k[0] < m.end() and m.start() < k[1]), (m.end(), m.end())]:
+                if start - at >= SHORTEST and self.random(text, at, start):
+                    found.append((at, 3, start, at))
+                at = max(at, end + (text[end : end + 1] in tuple("/_=-+")))  # without the mark that joins the parts
         return [(KINDS[kind], start, end, own) for start, kind, end, own in sorted(found)]
 
 
