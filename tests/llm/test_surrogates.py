@@ -34,6 +34,33 @@ def test_values_are_replaced_alike_everywhere(spark):
     assert again == texts and other[3] != texts[3]
 
 
+def test_national_numbers_and_long_addresses_are_found():
+    phones = {
+        "(555) 123-4567": "15551234567", "555-123-4567": "15551234567", "1-555-123-4567": "15551234567", "+1 555 123 4567": "15551234567",
+        "030 1234567": "0301234567", "(030) 123 45 67": "0301234567", "0171/2345678": "01712345678", "020 7946 0958": "02079460958",
+        "01 23 45 67 89": "0123456789", "06-12345678": "0612345678", "0049 30 1234567": "49301234567", "0033 1 23 45 67 89": "33123456789",
+    }
+    for text, value in phones.items():
+        for around in ("{}", "Call {}, or write.", "Call {}. Or write", "({})"):
+            found = surrogates.mentions(around.format(text))
+            assert [f[2:] for f in found] == [("phone", value[:1] if value[0] in "01" else value[:2], value)], (around, text)
+            assert around.format(text)[found[0][0] : found[0][1]].strip("()") == text.strip("()")
+    assert [f[4] for f in surrogates.mentions("Tel. 0301234567, fax: 555-1234, phone 00493012345678")] == ["0301234567", "5551234", "493012345678"]
+    for text in ("2001:db8::8a2e:370:7334", "2001:0DB8:0:0:0:8a2e:0370:7334", "[2001:db8::8a2e:370:7334]:443", "2001:db8::8a2e:370:7334: up"):
+        assert [f[2:] for f in surrogates.mentions(text)] == [("ip", "6", "2001:db8::8a2e:370:7334")], text
+    assert surrogates.written("0049 30 1234567", "phone", "49987654321") == "0049 98 7654321"
+    assert surrogates.written("(555) 123-4567", "phone", "12345678901") == "(234) 567-8901"
+
+
+def test_plain_numbers_and_dates_stay():
+    for text in (
+        "2024-05-06", "05.06.2024", "05.06.2024 12:30", "05/06/2024 10", "01-02-2024 555", "2024-05-06 07:08:09", "12:30:45", "1234567890", "0301234567",
+        "0.1234567", "3.14159 26535", "1,234,567.89", "1 234 567 890", "978-3-16-148410-0", "00 12 34 56 78 9a", "007 12", "10.5555 123", "a[1::2]", "std::face", "00:1a:2b:3c:4d:5e",
+        "0012345678901", "05/2024 12345", "100 200 300 4000",
+    ):
+        assert surrogates.mentions(text) == [], text
+
+
 def test_different_values_get_different_surrogates(spark):
     # So few names of three syllables are free that many are drawn again.
     values = spark.range(30000).selectExpr("'family' as kind", "'latin family' as form", "concat('name', id) as value")

@@ -1,8 +1,12 @@
 """Personal data: replace what identifies people by surrogates of the same kind.
 
-Found are e-mail addresses, telephone numbers with a country code, IP addresses, payment card
-numbers (by their check digit) and names behind a title such as ``Mrs``. The words of a name that
-a title has shown are then also found elsewhere in the same text.
+Found are e-mail addresses, telephone numbers, IP addresses, payment card numbers (by their check
+digit) and names behind a title such as ``Mrs``. The words of a name that a title has shown are then
+also found elsewhere in the same text.
+
+Telephone numbers have a country code behind ``+`` or ``00``, or a national form that their grouping
+shows: three, three and four digits, or an area code that starts with 0. Numbers without any grouping
+look like other numbers and are found only behind a word such as ``Tel.``.
 
 A surrogate is drawn by a keyed hash of the value. It keeps the form: a telephone number its
 country and punctuation, a card number a right check digit, a name its script, its gender by the
@@ -16,8 +20,10 @@ Null texts stay null. Texts without personal data stay as they are and take no p
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 from collections.abc import Iterator
+from contextlib import suppress
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +33,21 @@ from tillroll.functions.storage import reliable_checkpoint
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
 _PHONE = re.compile(r"(?<![\w+])\+\d{1,3}(?:[ ./-]?\(?\d{1,5}\)?){2,6}(?!\w)")
+_DATE = r"(?!(?:\d{1,2}[./ -]){1,2}(?:19|20)\d\d(?!\d))"
+_DIGITS = re.compile(r"[0-9(][0-9 ()./-]{6,}")  # part of every telephone number; quick to rule out
+_NATIONAL = re.compile(
+    rf"(?<![\w+])(?<!\d[ .,/:-]){_DATE}(?:"
+    r"00 ?[1-9]\d{0,2}(?:[ ./-]?\(?\d{1,8}\)?){1,6}"
+    r"|(?:1[ .-]?)?(?:\([2-9]\d\d\)[ .-]?\d{3}[ .-]?|[2-9]\d\d[ .-]\d{3}[ .-])\d{4}"
+    r"|0[1-9]([ .-])\d\d(?:\1\d\d){3}"
+    r"|(?:\(0\d{1,5}\) ?[/-]? ?|0[1-9]\d{1,4} ?[ ./-] ?|0[1-9] ?[ ./-] ?(?=\d{3}))\d{2,8}(?:[ .-]\d{2,5}){0,3}"
+    r")(?!\w|[ .,/:-]?\d)", re.ASCII,
+)
+_NAMED_PHONE = re.compile(
+    r"(?i:(?<!\w)(?:tel|telefon|telephone|phone|fax|mobile?|handy|cell|тел|телефон)(?: (?:no|number))?[.:]{0,2} ?)"
+    r"([0-9]{7,15}|[0-9]{3}[ .-][0-9]{4})(?!\w|[ .-]?[0-9])"
+)
+_IP6 = re.compile(r"(?<![\w:.])[0-9A-Fa-f]{4}(?:::?[0-9A-Fa-f]{1,4}){0,7}(?:::)?(?!\w|:\w)", re.ASCII)
 _IP = re.compile(r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\w|\.\d)", re.ASCII)
 _CARD = re.compile(r"(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-])", re.ASCII)
 # Titles by the gender that they tell; ``x`` is open.
@@ -67,6 +88,22 @@ def _check_digit(digits: str) -> str:
     return str(-total % 10)
 
 
+def _national(number: str) -> str | None:
+    """The digits of a telephone number without ``+``, its country code first if it is known; null for other numbers."""
+    digits = re.sub(r"\D", "", number)
+    if digits.startswith("00"):
+        grouped = digits == number or max(map(len, re.findall(r"\d+", number))) > 2  # else pairs of any meaning
+        return digits[2:] if grouped and 8 <= len(digits) - 2 <= 15 else None
+    if digits.startswith("0"):
+        return digits if 9 <= len(digits) <= 12 else None
+    return "1" + digits if len(digits) == 10 else digits
+
+
+def _country(digits: str) -> str:
+    """What a surrogate keeps of a telephone number: its country code, or the 0 before an area code."""
+    return "" if len(digits) < 8 else digits[: 1 if digits[0] in "017" else 2]
+
+
 def _script(word: str) -> str:
     first = ord(word[0])
     return "latin" if first < 0x250 else "cyrillic" if 0x400 <= first < 0x530 else "other"
@@ -85,8 +122,17 @@ def mentions(text: str | None) -> list[tuple[int, int, str, str, str]]:
         for m in _PHONE.finditer(text):
             digits = re.sub(r"\D", "", m[0])
             if 8 <= len(digits) <= 15:
-                found.append((*m.span(), "phone", digits[: 1 if digits[0] in "17" else 2], digits))
+                found.append((*m.span(), "phone", _country(digits), digits))
+    if _DIGITS.search(text):
+        national = [m.span() for m in _NATIONAL.finditer(text) if not m[0].isdigit()]
+        for start, end in [*national, *(m.span(1) for m in _NAMED_PHONE.finditer(text))]:
+            if digits := _national(text[start:end]):
+                found.append((start, end, "phone", _country(digits), digits))
     found += [(*m.span(), "ip", "", m[0]) for m in _IP.finditer(text)]
+    if "::" in text or text.count(":") > 6:
+        for m in _IP6.finditer(text):
+            with suppress(ValueError):
+                found.append((*m.span(), "ip", "6", str(ipaddress.IPv6Address(m[0]))))
     for m in _CARD.finditer(text):
         digits = re.sub(r"\D", "", m[0])
         if _check_digit(digits[:-1]) == digits[-1] and len(set(digits)) > 1:
@@ -141,6 +187,8 @@ def surrogate(key: str, kind: str, form: str, value: str, draw: int) -> str:
         return f"{like(name)}@{like(host)}.{top}"
     if kind == "phone":
         return form + pick("23456789") + "".join(pick("0123456789") for _ in value[len(form) + 1 :])
+    if kind == "ip" and form:
+        return ":".join(f"{pick(range(low, high)):x}" for low, high in [(0x2000, 0x4000), *[(0x1000, 0x10000)] * 7])
     if kind == "ip":
         return ".".join([str(pick(range(1, 224))), *(str(pick(range(256))) for _ in range(3))])
     if kind == "card":
@@ -155,7 +203,9 @@ def surrogate(key: str, kind: str, form: str, value: str, draw: int) -> str:
 def written(mention: str, kind: str, value: str) -> str:
     """A surrogate in the way in which the text writes the value."""
     if kind in ("phone", "card"):
-        digits = iter(value)
+        # A number may be written without its country code, or with 00 before it.
+        n = sum(c.isdigit() for c in mention)
+        digits = iter(value.rjust(n, "0")[-n:])
         return re.sub(r"\d", lambda _: next(digits), mention)
     if kind in ("given", "family"):
         return value.upper() if mention.isupper() else value.capitalize()
