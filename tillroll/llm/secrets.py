@@ -6,7 +6,9 @@ needs none: a byte-pair vocabulary has learned the strings that people write, so
 natural text with few tokens and random strings with many. Long unbroken strings with few
 characters per token are reported, unless they are known digests or identifiers: hexadecimal
 numbers, UUIDs, plain numbers and dates, or digests behind the name of their method. Of a string
-that a known form covers in part, the other parts are looked at.
+that a known form covers in part, the other parts are looked at. Left out are strings of under 20
+characters, and strings without a digit in which no capital follows a small letter: random keys of
+small letters only, or of capitals only, are not found.
 
 Spans count characters from 0, the end exclusive. Null and empty texts have none.
 """
@@ -35,6 +37,7 @@ _HEX = re.compile(r"[0-9a-f]{16,}")
 
 SHORTEST = 20  # characters of a random string
 _STRING = re.compile(rf"[A-Za-z0-9+/_=-]{{{SHORTEST},}}")
+_MIXED = re.compile(r"[a-z][A-Z]")
 _DIGEST = re.compile(r"(?i:(?:md5|sha-?\d+|blake\w*|etag|integrity|checksum|digest)[\"']?\s*[:=-]?\s*[\"']?)$", re.ASCII)
 _KNOWN = re.compile(
     r"(?:0x)?[0-9A-Fa-f]+|[\d_/=+-]+|(?i:urn-)?[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
@@ -58,7 +61,7 @@ class Scanner:
     def random(self, text: str, start: int, end: int) -> bool:
         """Whether the string looks random and is no known digest or identifier."""
         string = text[start:end]
-        if not (any(c.isdigit() for c in string) and any(c.isalpha() for c in string)):
+        if not (any(c.isdigit() for c in string) and any(c.isalpha() for c in string) or _MIXED.search(string)):
             return False
         if _KNOWN.fullmatch(string) or _DIGEST.search(text, max(0, start - 24), start):
             return False
