@@ -63,7 +63,7 @@ def held_out(doc_id: str) -> Column:
 
 def fitted_quality(spark: SparkSession, documents: DataFrame, tables_dir: str) -> np.ndarray:
     labels = table(spark, tables_dir, "labels").where(~held_out("doc_id")).select("doc_id", "quality")
-    return quality.train(documents.join(labels, "doc_id"), "text", "quality")
+    return quality.train(documents.join(labels, "doc_id"), "text", "quality", id_col="doc_id")
 
 
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

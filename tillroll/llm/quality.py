@@ -92,16 +92,21 @@ def fit_leader(
     return weights(slice(None))
 
 
-def train(labelled: DataFrame, text: str, label: str, most_rows: int = 8_192, shards: int = 8) -> np.ndarray:
+def train(
+    labelled: DataFrame, text: str, label: str, most_rows: int = 8_192, shards: int = 8, id_col: str | None = None
+) -> np.ndarray:
     """Fit on rows with a label of 0 or 1; other rows are left out.
 
-    Of more than ``most_rows`` rows about that many are used, chosen by a hash of the text.
+    Of more than ``most_rows`` rows about that many are used, chosen by a hash of ``id_col`` and the
+    text, so that copies of a text are chosen and spread like other rows. Rows without ids of their own
+    are told apart by their text only: copies are then chosen together, which can exceed ``most_rows``.
     Only one weight vector per shard reaches the driver."""
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    own = F.lit(None) if id_col is None else F.col(id_col)
+    rows = labelled.select(own.alias("id"), F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
     share = min(1.0, most_rows / max(1, rows.count()))
     if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 20)) < int(share * (1 << 20)))
-    rows = rows.withColumn("shard", F.pmod(F.xxhash64("text", F.lit(2)), F.lit(shards)))
+        rows = rows.where(F.pmod(F.xxhash64("id", "text", F.lit(1)), F.lit(1 << 20)) < int(share * (1 << 20)))
+    rows = rows.withColumn("shard", F.pmod(F.xxhash64("id", "text", F.lit(2)), F.lit(shards)))
 
     def fit(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["text", "label"]).sample(frac=1, random_state=0)  # any order, but always the same
