@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.storage import run_dir
-from tillroll.llm import archive, embeddings, leaks, piece_bpe, quality, secrets, sharding, simhash, surrogates, url_rules
+from tillroll.llm import archive, embeddings, leaks, middles, piece_bpe, quality, secrets, sharding, simhash, surrogates, url_rules
 
 # Host, path and verdict. A rule holds for subdomains too, and the longest that fits decides.
 URL_RULES = [
@@ -138,3 +138,12 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str, key: str = "pu
 
     Pass a secret ``key`` if the texts leave the people who may see the originals."""
     return surrogates.replace(table(spark, tables_dir, "documents"), "doc_id", "text", key)
+
+
+def gap_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document as an example for filling gaps, and the text rebuilt from it, as digests."""
+    made = middles.transform(table(spark, tables_dir, "documents"), "doc_id", "text")
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(middles.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
