@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.storage import run_dir
-from tillroll.llm import archive, embeddings, leaks, middles, piece_bpe, quality, secrets, sharding, simhash, surrogates, url_rules
+from tillroll.llm import archive, embeddings, leaks, middles, neighbours, piece_bpe, quality, secrets, sharding, simhash, surrogates, url_rules
 
 # Host, path and verdict. A rule holds for subdomains too, and the longest that fits decides.
 URL_RULES = [
@@ -147,3 +147,8 @@ def gap_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
         F.sha2(middles.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other embeddings, by inner product, of each whose id is divisible by 20."""
+    return neighbours.nearest(table(spark, tables_dir, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 20 == 0, 20)
