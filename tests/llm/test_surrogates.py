@@ -1,4 +1,5 @@
 import re
+import time
 
 from tillroll.llm import surrogates
 
@@ -70,3 +71,36 @@ def test_different_values_get_different_surrogates(spark):
 
 def test_empty_table(spark):
     assert surrogates.replace(spark.createDataFrame([], "id long, text string"), "id", "text", "k").collect() == []
+
+
+def test_a_person_has_one_surrogate_under_any_title(spark):
+    texts = ["Dr Anna Weber", "Mrs Anna Weber", "Prof Anna Weber", "Mr Andrea Weber", "Mrs Andrea Weber", "Name: Anna Weber"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    found = [r["text"].split()[1:] for r in surrogates.replace(df, "id", "text", "k").orderBy("id").collect()]
+    assert found[0] == found[1] == found[2] == found[5] and found[3] == found[4] and found[0][1] == found[3][1]
+    assert found[0][0].endswith("a") and found[0][0] not in ("Anna", found[3][0])
+
+
+def test_names_without_titles_accounts_and_streets_are_found():
+    found = lambda text: [(text[m[0] : m[1]], m[2]) for m in surrogates.mentions(text)]
+    assert found("Name: John Smith, 42. Smith agreed.") == [("John", "given"), ("Smith", "family"), ("Smith", "family")]
+    assert found("See you.\nKind regards,\nJohn Smith\n") == [("John", "given"), ("Smith", "family")]
+    assert found("John Smith (john.smith@mail.example)") == [("John", "given"), ("Smith", "family"), ("john.smith@mail.example", "email")]
+    assert found("Pay DE89 3704 0044 0532 0130 00 or GB82WEST12345698765432, not DE88370400440532013000.") == [
+        ("DE89 3704 0044 0532 0130 00", "iban"), ("GB82WEST12345698765432", "iban")]
+    assert found("lives at 12 High Street, then Hauptstraße 5b") == [("12 High Street", "street"), ("Hauptstraße 5b", "street")]
+    for text in ("In 2011 Wall Street fell", "file name: Read Me", "the name John Smith", "Best regards from Paris", "PS12 3456 7890 1234", "Blue.Mug sold 3 Road Maps"):
+        assert found(text) == [], text
+    iban = surrogates.surrogate("k", "iban", "", "GB82WEST12345698765432", 0)
+    assert iban == surrogates._iban("GB", iban[4:]) and iban[4:8].isalpha() and iban[8:].isdigit() and len(iban) == 22
+    assert re.fullmatch(r"[1-9]{2} [A-Z][a-z]+ Street", surrogates.surrogate("k", "street", "", "12 high street", 0))
+    assert re.fullmatch(r"[A-Z][a-z]+straße [1-9]b", surrogates.surrogate("k", "street", "", "hauptstraße 5b", 0))
+
+
+def test_long_unbroken_strings_take_time_in_proportion():
+    took = []
+    for size in (200_000, 800_000):
+        begun = time.process_time()
+        assert [m[2] for m in surrogates.mentions("a1" * size + " a@b.example")] == ["email"]
+        took.append(time.process_time() - begun)
+    assert took[1] < 12 * took[0]

@@ -38,3 +38,10 @@ def test_no_rules_and_no_urls(spark):
     urls = spark.createDataFrame([(1, "http://a.b/c")], "id int, url string")
     assert [tuple(r) for r in url_rules.judge(urls, "id", "url", rules, "block").collect()] == [(1, "a.b", "/c", None, "block")]
     assert url_rules.judge(urls.where("id > 1"), "id", "url", rules).collect() == []
+
+
+def test_very_long_urls(spark):
+    rules = spark.createDataFrame([("com", "/", "allow"), ("b.com", "/aa", "block")], "host string, path string, verdict string")
+    urls = [f"http://{host}.com/{'a' * 200_000}{i}" for i, host in enumerate(["a", "b", "c.b", "a." * 50_000 + "b"])]
+    found = url_rules.judge(spark.createDataFrame(list(enumerate(urls)), "id int, url string"), "id", "url", rules)
+    assert [r["verdict"] for r in found.orderBy("id").collect()] == ["allow", "block", "block", "block"]

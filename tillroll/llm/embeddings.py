@@ -1,13 +1,17 @@
 """Near-duplicate vectors: all pairs with a cosine of at least a threshold.
 
 Cross-polytope hashing finds the candidates. Random signs and fast Hadamard transforms, three of
-each, rotate a vector; the coordinate that is then largest, with its sign, is its hash. A few
-such hashes make a bucket. Every vector also probes the buckets that it missed most narrowly, and
-several tables are searched: at a cosine of 0.9 more than 999 of 1000 pairs meet in a bucket.
-
-In the buckets a spanning set of links is verified in double precision; it gives the components.
-A large bucket is first searched in blocks. Vectors that these links already join need no further
-comparison; the others are compared with the rest of their bucket, again block by block.
+each, rotate a vector; the coordinate that is then largest, with its sign, is its hash. Up to three
+such hashes make a bucket: more of them for more rows, so that the buckets stay small. Every vector
+also probes the buckets that it missed most narrowly, and several tables are searched. Their
+number grows with the hashes, so that at a cosine of 0.9 more than 99 of 100 pairs meet in a
+bucket, however many rows there are.
+
+Buckets hold vectors with 8 bits a number and the size of their rounding error, which decides
+nearly all pairs. Vectors with a pair that it leaves open are compared again in double precision.
+This gives a spanning set of links, and with it the components. A large bucket is first searched
+in blocks. Vectors that these links already join need no further comparison; the others are
+compared with the rest of their bucket, again block by block.
 All links lie within components, so they are then counted there, block by block, each once.
 
 Equal vectors are one row throughout. Vectors that are null, empty, zero, or hold a component
@@ -27,8 +31,10 @@ from tillroll.functions.storage import reliable_checkpoint
 from tillroll.llm.components import components
 from tillroll.llm.near import in_groups, spanning
 
-TABLES = 6
-_BLOCK = 2048  # vectors of a component or bucket that are compared with each other at once
+# Tables, and buckets that a vector probes in each, for a number of hashes.
+SEARCHED = {1: (3, 4), 2: (4, 8), 3: (10, 8)}
+_BLOCK = 2048  # vectors of a bucket that are compared with each other at once
+_COUNTED = 1 << 20  # numbers of a component's vectors that are compared with as many others at once
 
 
 def _packed(vector: Column) -> Column:
@@ -67,9 +73,9 @@ def rotated(x: np.ndarray, seed: int) -> np.ndarray:
 
 
 def buckets(x: np.ndarray, hashes: int, table: int) -> np.ndarray:
-    """The 2^hashes most likely buckets of each unit vector in a table, the nearest first."""
+    """The most likely buckets of each unit vector in a table, the nearest first."""
     x = np.pad(x, ((0, 0), (0, (1 << (x.shape[1] - 1).bit_length()) - x.shape[1])))
-    near = min(4, 2 * x.shape[1])
+    near = min(6, 2 * x.shape[1])
     keys, lost = np.full((len(x), 1), table, np.int64), np.zeros((len(x), 1))
     for h in range(hashes):
         turned = rotated(x, 1000 * table + h)
@@ -79,11 +85,19 @@ def buckets(x: np.ndarray, hashes: int, table: int) -> np.ndarray:
         gap = (value.max(axis=1, keepdims=True) - value) ** 2
         keys = (keys[:, :, None] * corners.shape[1] + best[:, None, :]).reshape(len(x), -1)
         lost = (lost[:, :, None] + gap[:, None, :]).reshape(len(x), -1)
-        kept = np.argsort(lost, axis=1, kind="stable")[:, : 1 << hashes]
+        kept = np.argsort(lost, axis=1, kind="stable")[:, : SEARCHED[hashes][1]]
         keys, lost = np.take_along_axis(keys, kept, axis=1), np.take_along_axis(lost, kept, axis=1)
     return keys
 
 
+def hashes_for(rows: int, length: int) -> int:
+    """So many hashes that a bucket of unlike vectors stays below a block."""
+    hashes = 1
+    while hashes < max(SEARCHED) and rows * SEARCHED[hashes][1] > _BLOCK * (2 * length) ** hashes:
+        hashes += 1
+    return hashes
+
+
 def _buckets(packed: Column, rows: int) -> Column:
     @F.arrow_udf("array<long>")
     def keys(vectors: pa.Array) -> pa.Array:
@@ -91,10 +105,9 @@ def _buckets(packed: Column, rows: int) -> Column:
         lengths = np.array([len(v.as_buffer()) // 8 for v in vectors])
         for length in np.unique(lengths):
             at = np.flatnonzero(lengths == length)
-            # More hashes for more rows, so that buckets of unlike vectors stay small.
-            hashes = max(1, math.ceil(math.log(max(rows, 17) / 16) / math.log(2 * length + 2)))
+            hashes = hashes_for(rows, int(length))
             x = _units(vectors.take(pa.array(at)))
-            tables = np.concatenate([buckets(x, hashes, t) for t in range(TABLES)], axis=1)
+            tables = np.concatenate([buckets(x, hashes, t) for t in range(SEARCHED[hashes][0])], axis=1)
             for i, own in zip(at, tables, strict=True):
                 found[i] = own * 65536 + length % 65536
         return pa.array(found, pa.list_(pa.int64()))
@@ -102,6 +115,36 @@ def _buckets(packed: Column, rows: int) -> Column:
     return keys(packed)
 
 
+def rounded(x: np.ndarray) -> list[bytes]:
+    """Unit vectors with 8 bits a number: scale and length of the rounding error, then the numbers."""
+    scale = (np.abs(x).max(axis=1, keepdims=True) / 127).astype(np.float32)
+    codes = np.round(x / scale).clip(-127, 127).astype(np.int8)
+    error = np.linalg.norm(x - codes * scale.astype(np.float64), axis=1, keepdims=True) * 1.000001
+    return [head.tobytes() + code.tobytes() for head, code in zip(np.c_[scale, error].astype(np.float32), codes, strict=True)]
+
+
+def read_rounded(codes: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Rounded vectors, and by how much a product with a unit vector may be wrong through each."""
+    rows = np.frombuffer(b"".join(codes.to_pylist()), np.int8).reshape(len(codes), -1)
+    head = np.ascontiguousarray(rows[:, :8]).view(np.float32).astype(np.float64)
+    # The other vector is rounded too, so its length is up to one error more than one.
+    return rows[:, 8:] * head[:, :1], head[:, 1] * (1 + head[:, 1].max()) + 1e-7
+
+
+def _rounded(packed: Column) -> Column:
+    @F.arrow_udf("binary")
+    def codes(vectors: pa.Array) -> pa.Array:
+        found = [None] * len(vectors)
+        lengths = np.array([len(v.as_buffer()) for v in vectors])
+        for length in np.unique(lengths):
+            at = np.flatnonzero(lengths == length)
+            for i, code in zip(at, rounded(_units(vectors.take(pa.array(at)))), strict=True):
+                found[i] = code
+        return pa.array(found, pa.binary())
+
+    return codes(packed)
+
+
 def link(vectors: DataFrame, id_col: str, vector_col: str, least: float = 0.9) -> DataFrame:
     """One row per vector: ``id_col``, ``n_links`` (others within the threshold), ``component_id``
     (smallest id reachable over links) and ``kept`` (whether that is its own)."""
@@ -109,7 +152,8 @@ def link(vectors: DataFrame, id_col: str, vector_col: str, least: float = 0.9) -
     usable = packed.where("vector is not null")
     distinct = reliable_checkpoint(usable.groupBy("vector").agg(F.min("id").alias("first"), F.count("*").alias("copies")))
     rows = distinct.count()
-    keyed = distinct.select("first", "vector", F.explode(_buckets(F.col("vector"), rows)).alias("key"))
+    coded = distinct.select("first", _rounded(F.col("vector")).alias("code"), _buckets(F.col("vector"), rows).alias("keys"))
+    keyed = reliable_checkpoint(coded).select("first", "code", F.explode("keys").alias("key"))
 
     found = components(_spanning_links(distinct, keyed, least), "a", "b")
     members = found.union(found.select("component", "component").distinct())
@@ -127,31 +171,53 @@ def link(vectors: DataFrame, id_col: str, vector_col: str, least: float = 0.9) -
     )
 
 
-def _spanning_links(distinct: DataFrame, keyed: DataFrame, least: float) -> DataFrame:
-    """Links (``a``, ``b``) that join all vectors that links within the buckets join.
-
-    No group holds much more than two blocks of vectors, however large its bucket is."""
-
-    def search(group: pa.Table) -> dict[str, np.ndarray]:
+def _compared(dealt: DataFrame, distinct: DataFrame, least: float) -> DataFrame:
+    """Links (``a``, ``b``) that join all vectors that links within the groups of ``dealt`` join."""
+
+    def roughly(group: pa.Table) -> dict[str, np.ndarray]:
+        (x, error), first = read_rounded(group.column("code").combine_chunks()), group.column("first").to_numpy()
+        sure, possible = np.zeros((2, len(x), len(x)), bool)
+        for i in range(0, len(x), 512):
+            product, wrong = x[i : i + 512] @ x.T, error[i : i + 512, None] + error
+            sure[i : i + 512], possible[i : i + 512] = product - wrong >= least, product + wrong >= least
+        a, b = spanning(len(x), lambda i, rest: sure[i, rest]) if sure.sum() > len(x) else ([], [])
+        part = np.arange(len(x))
+        part[a] = b
+        # A vector that is only possibly near another part is told by a link to itself.
+        left = np.flatnonzero([(part[own] != part[i]).any() for i, own in enumerate(possible)])
+        a, b = (np.r_[ends, left].astype(int) for ends in (a, b))
+        return {"a": first[a], "b": first[b], "group": np.full(len(a), group.column("group")[0].as_py())}
+
+    def exactly(group: pa.Table) -> dict[str, np.ndarray]:
         x, first = _units(group.column("vector").combine_chunks()), group.column("first").to_numpy()
         close = np.concatenate([x[i : i + 512] @ x.T >= least for i in range(0, len(x), 512)])
         a, b = spanning(len(x), lambda i, rest: close[i, rest]) if close.sum() > len(x) else ([], [])
         return {"a": first[a], "b": first[b]}
 
+    found = reliable_checkpoint(in_groups(dealt, "group", roughly, "a long, b long, group long"))
+    left = found.where("a = b").select(F.col("a").alias("first"), "group").join(distinct.select("first", "vector"), "first")
+    return found.where("a != b").select("a", "b").union(in_groups(left, "group", exactly, "a long, b long"))
+
+
+def _spanning_links(distinct: DataFrame, keyed: DataFrame, least: float) -> DataFrame:
+    """Links (``a``, ``b``) that join all vectors that links within the buckets join.
+
+    No group holds much more than two blocks of vectors, however large its bucket is."""
+
     def block(size: Column) -> Column:
         return F.pmod(F.xxhash64("first", "key"), F.ceil(size / _BLOCK)).cast("int")
 
     large = reliable_checkpoint(keyed.groupBy("key").agg(F.count("*").alias("size")).where(F.col("size") > _BLOCK))
     dealt = keyed.join(F.broadcast(large), "key", "left")
-    dealt = dealt.select(F.when(F.col("size").isNull(), F.col("key")).otherwise(F.xxhash64("key", block(F.col("size")))).alias("group"), "first", "vector")
-    links = reliable_checkpoint(in_groups(dealt, "group", search, "a long, b long"))
+    dealt = dealt.select(F.when(F.col("size").isNull(), F.col("key")).otherwise(F.xxhash64("key", block(F.col("size")))).alias("group"), "first", "code")
+    links = reliable_checkpoint(_compared(dealt, distinct, least))
     if large.isEmpty():
         return links
 
     # What the blocks have joined: in each large bucket the largest part (main) and the others.
     joined = components(links, "a", "b").withColumnRenamed("node", "first")
     rows = keyed.join(F.broadcast(large.select("key")), "key").join(joined, "first", "left")
-    rows = reliable_checkpoint(rows.select("key", "first", F.coalesce("component", "first").alias("part")))
+    rows = reliable_checkpoint(rows.select("key", "first", "code", F.coalesce("component", "first").alias("part")))
     parts = rows.groupBy("key", "part").agg(F.count("*").alias("n"))
     parts = parts.groupBy("key").agg(F.max(F.struct("n", "part")).alias("main"), F.sum("n").alias("size"))
     parts = parts.where(F.col("main.n") < F.col("size")).select("key", F.col("main.part").alias("main"), "main.n", (F.col("size") - F.col("main.n")).alias("others"))
@@ -162,15 +228,15 @@ def _spanning_links(distinct: DataFrame, keyed: DataFrame, least: float) -> Data
     first_block = F.when(is_main, F.lit(0)).otherwise(-F.ceil(F.col("n") / _BLOCK).cast("int"))
     rows = rows.withColumn("other", F.explode(F.sequence(first_block, F.ceil(F.col("others") / _BLOCK).cast("int") - 1)))
     pair = F.xxhash64("key", F.least("own", "other"), F.greatest("own", "other")).alias("group")
-    compared = rows.select(pair, "first").join(distinct.select("first", "vector"), "first")
-    return links.union(in_groups(compared, "group", search, "a long, b long"))
+    return links.union(_compared(rows.select(pair, "first", "code"), distinct, least))
 
 
 def _count_links(members: DataFrame, least: float) -> DataFrame:
     """``first``, ``component`` and ``links``: the copies of other vectors within the threshold.
 
     A component of more than a block is cut into blocks, and each pair of blocks is one group."""
-    blocks = members.groupBy("component").agg(F.ceil(F.count("*") / _BLOCK).cast("int").alias("blocks"))
+    numbers = F.sum(F.length("vector") / 8)
+    blocks = members.groupBy("component").agg(F.ceil(numbers / _COUNTED).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("first"), F.col("blocks")).cast("int")
     dealt = members.join(reliable_checkpoint(blocks), "component").withColumn("own", own)
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -184,7 +250,8 @@ def _count_links(members: DataFrame, least: float) -> DataFrame:
         for block in np.unique(own):
             mine = np.flatnonzero(own == block)
             theirs = np.flatnonzero(own == other[mine[0]])
-            links[mine] = (x[mine] @ x[theirs].T >= least) @ copies[theirs]
+            for i in range(0, len(mine), 512):
+                links[mine[i : i + 512]] = (x[mine[i : i + 512]] @ x[theirs].T >= least) @ copies[theirs]
         links -= np.where(own == other, copies, 0)
         return {"first": group.column("first").to_numpy(), "component": group.column("component").to_numpy(), "links": links}
 

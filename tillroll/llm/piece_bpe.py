@@ -101,7 +101,7 @@ class PieceCodec:
 
         They end before a space, at a new line that no piece has, and between a letter or
         digit and a punctuation mark that follows none in any piece."""
-        after = {b for p in self.scores for a, b in zip(p, p[1:], strict=False) if a.isalpha() or a.isdecimal()}
+        after = {b for p in self.scores for a, b in zip(p, p[1:], strict=False) if a.isalnum()}
         marks = "".join(re.escape(c) for c in string.punctuation if c not in after)
         line = "" if "\n" in self.letters else "\n"
         other = f"[^{SPACE}{line}{marks}]"

@@ -77,10 +77,21 @@ class Scanner:
         if "AKIA" in text:
             found += [(m.start(), 1, m.end(), m.start()) for m in _ACCESS.finditer(text)]
         found += [(m.start(), 2, m.end(), m.start()) for m in _HEX.finditer(text)]
-        known = sorted((start, end) for start, _, end, _ in found)
+        known: list[tuple[int, int]] = []  # without overlaps
+        for start, end in sorted((start, end) for start, _, end, _ in found):
+            if known and start <= known[-1][1]:
+                known[-1] = (known[-1][0], max(end, known[-1][1]))
+            else:
+                known.append((start, end))
+        first = 0
         for m in _STRING.finditer(text):
+            while first < len(known) and known[first][1] <= m.start():
+                first += 1
+            last = first
+            while last < len(known) and known[last][0] < m.end():
+                last += 1
             at = m.start()
-            for start, end in [*(k for k in known if k[0] < m.end() and m.start() < k[1]), (m.end(), m.end())]:
+            for start, end in [*known[first:last], (m.end(), m.end())]:
                 if start - at >= SHORTEST and self.random(text, at, start):
                     found.append((at, 3, start, at))
                 at = max(at, end + (text[end : end + 1] in tuple("/_=-+")))  # without the mark that joins the parts

@@ -1,16 +1,17 @@
 """Personal data: replace what identifies people by surrogates of the same kind.
 
-Found are e-mail addresses, telephone numbers, IP addresses, payment card numbers (by their check
-digit) and names behind a title such as ``Mrs``. The words of a name that a title has shown are then
-also found elsewhere in the same text.
+Found are e-mail addresses, telephone numbers, IP addresses, payment card numbers and IBANs (by their
+check digits), street addresses with a house number, and names. A name is shown by a title such as
+``Mrs``, a label (``Name: Ann Lee``), the end of a letter, or an e-mail address made of the same words.
+Its words are then also found elsewhere in the same text.
 
 Telephone numbers have a country code behind ``+`` or ``00``, or a national form that their grouping
 shows: three, three and four digits, or an area code that starts with 0. Numbers without any grouping
 look like other numbers and are found only behind a word such as ``Tel.``.
 
 A surrogate is drawn by a keyed hash of the value. It keeps the form: a telephone number its
-country and punctuation, a card number a right check digit, a name its script, its gender by the
-title, and its capitals. The same value gets the same surrogate in all texts, however it is
+country and punctuation, a card number or IBAN right check digits, a name its script, its gender by the
+titles of all texts (open if they disagree), and its capitals. The same value gets the same surrogate in all texts, however it is
 written. Different values get different ones: surrogates of all texts are compared with each other
 and with the values themselves, and of those that are equal all but one are drawn again.
 
@@ -31,7 +32,13 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.storage import reliable_checkpoint
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
+_LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
+_DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
+_IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", re.ASCII)
+_STREET = re.compile(
+    r"(?<![\w.,-])(?!(?:19|20)\d\d )\d{1,5}[A-Za-z]? (?:[A-Z][a-z]+ ){1,3}(?:Street|St|Road|Rd|Avenue|Ave|Lane|Ln|Boulevard|Blvd|Terrace|Crescent)(?!\w)"
+    r"|(?<!\w)[A-ZÄÖÜ][a-zäöü]+(?:stra(?:ß|ss)e|gasse|allee|str\.) \d{1,4}[a-z]?(?!\w)"
+)
 _PHONE = re.compile(r"(?<![\w+])\+\d{1,3}(?:[ ./-]?\(?\d{1,5}\)?){2,6}(?!\w)")
 _DATE = r"(?!(?:\d{1,2}[./ -]){1,2}(?:19|20)\d\d(?!\d))"
 _DIGITS = re.compile(r"[0-9(][0-9 ()./-]{6,}")  # part of every telephone number; quick to rule out
@@ -62,6 +69,10 @@ _NAME = re.compile(
     rf"(?<!\w)({'|'.join(sorted(_GENDER, key=len, reverse=True))})\.?[ ]((?:(?:{_NAME_WORD}|[^\W\d_a-zа-я]\.)[ ]){{0,2}}{_NAME_WORD})(?!\w)"
 )
 _WORD = re.compile(_NAME_WORD)
+_LABELLED = re.compile(
+    rf"(?m)(?:^|[.;,(])[ ]?(?i:name|full name|signed(?: by)?|attn|nom|nombre|имя):?(?<=:)[ ]((?:{_NAME_WORD}[ ]){{1,2}}{_NAME_WORD})(?!\w)"
+    rf"|(?i:regards|sincerely|gr(?:ü|ue)(?:ß|ss)en?|cordialement|saludos|уважением),?[ ]*\n\s*((?:{_NAME_WORD}[ ]){{1,2}}{_NAME_WORD})[ ]*$"
+)
 
 # Syllables and endings of invented names. Other scripts get letters of their own.
 _SYLLABLES = {
@@ -109,6 +120,24 @@ def _script(word: str) -> str:
     return "latin" if first < 0x250 else "cyrillic" if 0x400 <= first < 0x530 else "other"
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    """Places of e-mail addresses, looked for from each ``@`` outwards, so that no stretch is read again and again."""
+    end = at = 0
+    while (sign := text.find("@", at)) >= 0:
+        start = end + len(text[end:sign].rstrip(_LOCAL))
+        domain = _DOMAIN.match(text, sign + 1)
+        end = at = sign + 1
+        if domain and start < sign:
+            end = at = domain.end()
+            yield start, end
+
+
+def _iban(country: str, account: str) -> str:
+    """An IBAN with right check digits."""
+    number = int("".join(str(int(c, 36)) for c in f"{account}{country}00"))
+    return f"{country}{98 - number % 97:02}{account}"
+
+
 def mentions(text: str | None) -> list[tuple[int, int, str, str, str]]:
     """(start, end, kind, form, value) of all personal data in a text, in order, without overlaps.
 
@@ -117,7 +146,8 @@ def mentions(text: str | None) -> list[tuple[int, int, str, str, str]]:
         return []
     found = []
     if "@" in text:
-        found += [(*m.span(), "email", "", m[0].lower()) for m in _EMAIL.finditer(text)]
+        found += [(start, end, "email", "", text[start:end].lower()) for start, end in _emails(text)]
+    emails = [f[4] for f in found]
     if "+" in text:
         for m in _PHONE.finditer(text):
             digits = re.sub(r"\D", "", m[0])
@@ -137,7 +167,12 @@ def mentions(text: str | None) -> list[tuple[int, int, str, str, str]]:
         digits = re.sub(r"\D", "", m[0])
         if _check_digit(digits[:-1]) == digits[-1] and len(set(digits)) > 1:
             found.append((*m.span(), "card", "", digits))
-    found += _names(text)
+    for m in _IBAN.finditer(text):
+        value = m[0].replace(" ", "")
+        if _iban(value[:2], value[4:]) == value:
+            found.append((*m.span(), "iban", "", value))
+    found += [(*m.span(), "street", "", m[0].lower()) for m in _STREET.finditer(text)]
+    found += _names(text, emails)
     kept, end = [], 0
     for mention in sorted(found, key=lambda f: (f[0], -f[1])):
         if mention[0] >= end:
@@ -146,13 +181,20 @@ def mentions(text: str | None) -> list[tuple[int, int, str, str, str]]:
     return kept
 
 
-def _names(text: str) -> list[tuple[int, int, str, str, str]]:
+def _names(text: str, emails: list[str]) -> list[tuple[int, int, str, str, str]]:
+    shown = [(_GENDER[m[1]], m[2]) for m in _NAME.finditer(text)]
+    shown += [("x", m[1] or m[2]) for m in _LABELLED.finditer(text)]
+    for email in dict.fromkeys(emails):
+        words = re.split(r"[._-]", email.partition("@")[0])
+        if 1 < len(words) < 4 and all(len(w) > 1 and w.isalpha() for w in words):
+            name = " ".join(w.capitalize() for w in words)
+            shown += [("x", name)] if name in text else []
     known = {}
-    for m in _NAME.finditer(text):
-        words = _WORD.findall(m[2])
+    for gender, name in shown:
+        words = _WORD.findall(name)
         for i, word in enumerate(words):
             role = "family" if i == len(words) - 1 else "given"
-            script, gender = _script(word), _GENDER[m[1]]
+            script = _script(word)
             kept = (script, role) if (script, role) in _ENDINGS else (script, role, gender)
             if len(word) > 1:
                 known.setdefault(word.lower(), (role, " ".join(kept), word.lower()))
@@ -194,6 +236,12 @@ def surrogate(key: str, kind: str, form: str, value: str, draw: int) -> str:
     if kind == "card":
         digits = value[0] + "".join(pick("0123456789") for _ in value[1:-1])
         return digits + _check_digit(digits)
+    if kind == "iban":
+        return _iban(value[:2], "".join(pick("0123456789") if c.isdigit() else pick("ABCDEFGHJKLMNPRSTUVWXYZ") for c in value[4:]))
+    if kind == "street":
+        name = ("".join(pick(_SYLLABLES["latin"]) for _ in range(3 + draw // 4)) + pick("nrt")).capitalize()
+        number = "".join(pick("123456789") if c.isdigit() else c for c in re.search(r"\d+[a-z]?", value)[0])
+        return f"{number} {name} {value.split()[-1].capitalize()}" if value[0].isdigit() else f"{name}{re.search(r'stra(ß|ss)e|gasse|allee|str[.]', value)[0]} {number}"
     script = form.split(" ")[0]
     if script not in _SYLLABLES:
         return like(value)
@@ -207,6 +255,9 @@ def written(mention: str, kind: str, value: str) -> str:
         n = sum(c.isdigit() for c in mention)
         digits = iter(value.rjust(n, "0")[-n:])
         return re.sub(r"\d", lambda _: next(digits), mention)
+    if kind == "iban":
+        letters = iter(value)
+        return re.sub(r"\w", lambda _: next(letters), mention)
     if kind in ("given", "family"):
         return value.upper() if mention.isupper() else value.capitalize()
     return value
@@ -233,8 +284,12 @@ def _drawn(key: str, draw: int) -> Column:
 
 
 def assign(values: DataFrame, key: str) -> DataFrame:
-    """``kind``, ``form`` and ``value`` of all different values, each with a ``surrogate`` of its own."""
-    values = reliable_checkpoint(values.select("kind", "form", "value").distinct())
+    """``kind``, ``form`` and ``value`` of all different values, each with a ``surrogate`` of its own.
+
+    A name whose texts tell different genders, or only some of them one, is one value."""
+    told = F.array_distinct(F.filter(F.collect_set("form"), lambda f: ~f.endswith(" x")))
+    form = F.when(F.size(told) == 1, told[0]).otherwise(F.regexp_replace(F.min("form"), " [mf]$", " x"))
+    values = reliable_checkpoint(values.select("kind", "form", "value").distinct().groupBy("kind", "value").agg(form.alias("form")).select("kind", "form", "value"))
     taken = values.select("kind", F.col("value").alias("surrogate"), F.lit(0).alias("turn"), "form", "value")
     settled, left, draw = None, values, 0
     while settled is None or not left.isEmpty():
@@ -255,7 +310,7 @@ def replace(documents: DataFrame, id_col: str, text_col: str, key: str) -> DataF
     ``key`` is a secret: who knows it can test whether a surrogate stands for a given value."""
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     found = reliable_checkpoint(texts.select("id", F.explode(_values(F.col("text"))).alias("v")).select("id", "v.*").distinct())
-    known = found.join(assign(found, key), ["kind", "form", "value"])
+    known = found.select("id", "kind", "value").distinct().join(assign(found, key).drop("form"), ["kind", "value"])
     entry = F.struct(F.concat_ws(" ", "kind", "value").alias("value"), F.col("surrogate"))
     known = reliable_checkpoint(known.groupBy("id").agg(F.collect_list(entry).alias("known")))
 

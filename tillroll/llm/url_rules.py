@@ -83,7 +83,8 @@ def judge(urls: DataFrame, id_col: str, url_col: str, rules: DataFrame, otherwis
 
 def _open_rules(dealt: DataFrame, rules: DataFrame) -> dict[int, list[tuple[str, str, str, str]]]:
     """For each partition the rules whose intervals hold its first key, the shortest first."""
-    first = dealt.groupBy("part").agg(F.min("key").alias("first"))
+    longest = rules.agg(F.max(F.length("key"))).first()[0] or 0
+    first = dealt.groupBy("part").agg(F.substring(F.min("key"), 1, longest).alias("first")).where("first != ''")
     beginnings = first.select(
         "part", F.explode(F.transform(F.sequence(F.lit(1), F.length("first")), lambda n: F.substring("first", F.lit(1), n))).alias("key")
     )
