@@ -81,6 +81,7 @@ def test_decoded_tables(decoded):
     assert runs[8] == ["United ", "Kingdom"]
     refless = tables.cells.where("cell_ref IS NULL").collect()
     assert len(refless) == 1 and refless[0]["value"] == "9"
+    assert tables.unreadable.count() == 0
 
 
 def test_ingest_from_files(decoded):
@@ -93,3 +94,36 @@ def test_ingest_from_files(decoded):
     assert lines[("week/two.xlsx", 2)]["Quantity"] == 1000.0
     rejected = {r["file_name"]: r["MissingHeaders"] for r in result.rejected.collect()}
     assert rejected == {"week/three.xlsx": "Country, CustomerID, Description, InvoiceDate, Quantity, StockCode, UnitPrice"}
+
+
+def test_packages_that_broke_off_are_reported_and_read_when_they_arrive_again(spark, tmp_path):
+    sheet = '<c r="A1" t="inlineStr"><is><r><t>a &amp; </t></r><r><t> b</t></r></is></c><c t="inlineStr"><is/></c><c r="C1" t="inlineStr"/><c r="D1"><v></v></c><c r="E1" t="s"><v>0</v></c>'
+    _book(tmp_path / "whole.xlsx", {"sheet1.xml": _sheet([(7, [sheet])]).replace("</row>", "</row><row><c><v>1</v></c></row>"), "other.xml": "<x/>"}, [""])
+    _book(tmp_path / "none.xlsx", {"other.xml": "<x/>"})
+    _book(tmp_path / "open.xlsx", {"sheet1.xml": "<worksheet><sheetData>"})
+    whole, none, unclosed = ((tmp_path / f"{n}.xlsx").read_bytes() for n in ("whole", "none", "open"))
+    at = whole.index(b"inlineStr") if b"inlineStr" in whole else len(whole) // 3
+    damaged = whole[:at] + b"X" + whole[at + 1 :]
+    day = lambda n: dt.datetime(2011, 1, n)
+    rows = [(1, "a", day(1), whole[: len(whole) // 2]), (2, "a", day(3), whole), (3, "a", day(2), whole), (4, "b", day(1), none), (5, "c", day(1), unclosed),
+            (6, "d", day(1), None), (7, "e", day(1), b""), (8, "f", day(1), damaged), (9, "g", day(5), whole)]
+    found = xlsx.read_packages(spark.createDataFrame(rows, "delivery_id long, file_name string, delivered_at timestamp_ntz, content binary"))
+    assert {r["delivery_id"] for r in found.unreadable.collect()} == {1, 4, 5, 6, 7, 8}
+    assert {(r["delivery_id"], r["byte_size"], *r["sheet_parts"]) for r in found.files.collect()} == {(n, len(whole), "xl/worksheets/sheet1.xml") for n in (2, 3, 9)}
+    cells = [tuple(r)[1:] for r in found.cells.where("file_name = 'a'").collect()]
+    part = "xl/worksheets/sheet1.xml"
+    assert cells == [(part, 7, "A1", "inlineStr", "a &  b"), (part, 7, None, "inlineStr", ""), (part, 7, "C1", "inlineStr", None),
+                     (part, 7, "D1", None, None), (part, 7, "E1", "s", "0"), (part, 8, None, None, "1")]
+    assert {r["file_name"] for r in found.cells.collect()} == {"a", "g"} and found.strings.count() == 2
+
+
+def test_ingestion_runs_from_unpacked_deliveries(spark, small_tables, scratch):
+    from tillroll.plans import workbooks
+
+    cells = workbooks.raw_workbook_scan(spark, small_tables, f"{scratch}/tables")
+    assert cells.columns == ["file_name", "sheet_part", "row_num", "cell_ref", "cell_type", "value"]
+    lines = workbooks.workbook_ingest(spark, f"{scratch}/tables", f"{scratch}/ingested")
+    again = workbooks.incremental_workbook_ingest(spark, f"{scratch}/tables", f"{scratch}/state", batch_bytes=10_000)
+    assert lines.count() > 0 and sorted(map(str, lines.collect())) == sorted(map(str, again.collect()))
+    known = spark.read.parquet(f"{small_tables}/workbook_packages.parquet").count()
+    assert known == spark.read.parquet(f"{scratch}/tables/workbook_files.parquet").count() + spark.read.parquet(f"{scratch}/tables/unreadable_deliveries").count()

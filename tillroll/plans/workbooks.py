@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import DECIMAL_PATTERN
 from tillroll.plans.common import WHITESPACE_SQL, job_dir
-from tillroll.sources import workbook
-from tillroll.sources.export import write_and_reload
+from tillroll.sources import workbook, xlsx
+from tillroll.sources.export import write_and_reload, write_parquet
 from tillroll.sources.transactions import read_table
 
 log = logging.getLogger(__name__)
 
 CELLS, STRINGS, FILES = "workbook_cells", "shared_strings", "workbook_files"
+PACKAGES = "workbook_packages"
 
 
 def _tables(spark: SparkSession, tables_dir: str):
@@ -23,6 +24,21 @@ def _tables(spark: SparkSession, tables_dir: str):
             read_table(spark, tables_dir, FILES))
 
 
+def raw_workbook_scan(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Unpack delivered workbook files; returns their cells.
+
+    Writes the cell, shared-string and delivery tables under the names that the ingestion jobs read,
+    so these can run on the output folder, and ``unreadable_deliveries`` with what is wrong with each.
+    """
+    base = job_dir(spark, "raw_workbook_scan", out_dir, tables_dir)
+    found = xlsx.read_packages(read_table(spark, tables_dir, PACKAGES))
+    write_parquet(found.strings, f"{base}/{STRINGS}.parquet")
+    write_parquet(found.files, f"{base}/{FILES}.parquet")
+    unreadable = write_and_reload(found.unreadable, f"{base}/unreadable_deliveries")
+    log.warning("%d deliveries are unreadable; see %s/unreadable_deliveries", unreadable.count(), base)
+    return write_and_reload(found.cells, f"{base}/{CELLS}.parquet")
+
+
 def coerce_numeric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct numeric cell texts with the number the loader reads."""
     return workbook.numeric_cells(read_table(spark, tables_dir, CELLS))
@@ -47,8 +63,8 @@ def workbook_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None =
 
 
 def incremental_workbook_ingest(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, batch_size: int = 5,
-    max_batches: int | None = None,
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, batch_size: int = 1000,
+    max_batches: int | None = None, batch_bytes: int = 256 << 20,
 ) -> DataFrame:
     """Ingest deliveries in arrival order, batch by batch, resumable.
 
@@ -58,7 +74,7 @@ def incremental_workbook_ingest(
 
     base = job_dir(spark, "incremental_workbook_ingest", state_dir, tables_dir)
     cells, strings, files = _tables(spark, tables_dir)
-    ingest_deliveries(spark, cells, strings, files, base, batch_size=batch_size, max_batches=max_batches)
+    ingest_deliveries(spark, cells, strings, files, base, batch_size=batch_size, max_batches=max_batches, batch_bytes=batch_bytes)
     return ingested_lines(spark, base)
 
 

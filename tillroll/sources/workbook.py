@@ -58,12 +58,12 @@ def cell_text(cells: DataFrame, strings: DataFrame) -> DataFrame:
         strings.dropDuplicates(["file_name", "string_index"])
         .select("file_name", F.col("string_index").alias("_si"), F.array_join("runs", "").alias("_shared"))
     )
-    typed = cells.where(F.col("cell_ref").isNotNull()).withColumn(
-        "_si", F.when(F.col("cell_type") == "s", F.col("value").try_cast("long"))
-    )
-    joined = typed.join(shared, ["file_name", "_si"], "left")
-    text = F.when(F.col("cell_type") == "s", F.col("_shared")).otherwise(F.col("value"))
-    return joined.select("file_name", "row_num", column_index(F.col("cell_ref")).alias("_col"), text.alias("text"))
+    read = cells.where(F.col("cell_ref").isNotNull()).withColumn("_col", column_index(F.col("cell_ref")))
+    is_shared = F.coalesce(F.col("cell_type") == "s", F.lit(False))
+    looked_up = read.where(is_shared).withColumn("_si", F.col("value").try_cast("long")).join(shared, ["file_name", "_si"], "left")
+    # Other cells hold their text and take no part in the join.
+    return looked_up.select("file_name", "row_num", "_col", F.col("_shared").alias("text")).union(
+        read.where(~is_shared).select("file_name", "row_num", "_col", "value"))
 
 
 def ingest(cells: DataFrame, strings: DataFrame, files: DataFrame) -> Ingested:

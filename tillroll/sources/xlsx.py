@@ -1,11 +1,14 @@
 """Delivered ``.xlsx`` files to the cell, shared-string and delivery tables.
 
-The files are read with Spark's ``binaryFile`` source and decoded on the
-executors, one file per task step, with the standard library's ``zipfile``
-and an incremental XML parser: worksheet rows are streamed, never held whole.
-A workbook cannot be split, so each file (and its shared strings) must fit one
-task; parallelism comes from the number of files. Decode once, then ingest
-from the resulting tables (:mod:`tillroll.sources.workbook`).
+Deliveries come as rows that hold the files' bytes, or as files of a folder. They are decoded on the
+executors with the standard library's ``zipfile`` and an incremental XML parser: worksheet rows are
+streamed, never held whole. A workbook cannot be split, so each file (and its shared strings) must fit
+one task; parallelism comes from the number of files. Decode once, then ingest from the resulting
+tables (:mod:`tillroll.sources.workbook`).
+
+Every delivery is checked before any is decoded. One that broke off, is damaged or holds no worksheet
+is reported and yields nothing else, and a file that arrives again is read from its first readable
+delivery.
 """
 
 from __future__ import annotations
@@ -13,9 +16,11 @@ from __future__ import annotations
 import io
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -24,13 +29,17 @@ from pyspark.sql import functions as F
 from tillroll.functions.ranking import with_global_rank
 from tillroll.functions.storage import reliable_checkpoint
 
-_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-_SHEET = re.compile(r"^xl/worksheets/[^/]+\.xml$")
+_SHEET = re.compile(r"^xl/worksheets/sheet[^/]*\.xml$")
+_STRINGS = "xl/sharedStrings.xml"
+_XML = (".xml", ".rels", ".vml")
+_DAMAGE = (zipfile.BadZipFile, zlib.error, expat.ExpatError, EOFError, NotImplementedError, RuntimeError, OSError, ValueError)
 
+CHECKED_SCHEMA = "delivery_id bigint, sheet_parts array<string>, problem string"
 DECODED_SCHEMA = (
-    "file_name string, kind string, sheet_part string, row_num bigint, cell_ref string, cell_type string, "
-    "value string, string_index bigint, runs array<string>, sheet_parts array<string>"
+    "file_name string, sheet_part string, row_num bigint, cell_ref string, cell_type string, "
+    "value string, string_index bigint, runs array<string>"
 )
+_ROWS_AT_ONCE = 50_000
 
 
 @dataclass
@@ -38,71 +47,112 @@ class WorkbookTables:
     cells: DataFrame
     strings: DataFrame
     files: DataFrame
+    unreadable: DataFrame
+
+
+def sheet_parts(content: bytes | None) -> list[str]:
+    """The worksheet parts of a workbook that is whole; raises for others."""
+    if content is None:
+        raise ValueError("no content")
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        for name in book.namelist():
+            with book.open(name) as part:
+                if name.endswith(_XML):
+                    expat.ParserCreate().ParseFile(part)
+                while part.read(1 << 20):  # to the end, where the checksum is compared
+                    pass
+        parts = sorted(n for n in book.namelist() if _SHEET.match(n))
+    if not parts:
+        raise ValueError("no worksheet")
+    return parts
+
+
+def _check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for delivery, content in zip(batch["delivery_id"], batch["content"]):
+            try:
+                rows.append((delivery, sheet_parts(content), None))
+            except _DAMAGE as e:
+                rows.append((delivery, None, f"{type(e).__name__}: {e}"))
+        yield pd.DataFrame(rows, columns=["delivery_id", "sheet_parts", "problem"])
 
 
 def _text_runs(element) -> list[str]:
-    """Text runs of a shared string or inline string element."""
-    runs = [r.findtext(f"{_MAIN}t") or "" for r in element.findall(f"{_MAIN}r")]
-    if runs:
-        return runs
-    plain = element.find(f"{_MAIN}t")
-    return [plain.text or ""] if plain is not None else [""]
+    """Text runs of a shared string."""
+    runs = [r.findtext("{*}t") or "" for r in element.findall("{*}r")]
+    return runs or [element.findtext("{*}t") or ""]
+
 
+def _value(cell) -> str | None:
+    """Text of an inline string, or of the value element of other cells."""
+    if cell.get("t") != "inlineStr":
+        return cell.findtext("{*}v") or None
+    inline = cell.find("{*}is")
+    return None if inline is None else "".join(t.text or "" for t in inline.findall(".//{*}t"))
 
-def _decode(name: str, content: bytes) -> Iterator[dict]:
+
+def _decode(name: str, content: bytes) -> Iterator[tuple]:
+    """Shared strings and cells of a workbook, as rows of DECODED_SCHEMA."""
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         names = book.namelist()
-        parts = sorted(n for n in names if _SHEET.match(n))
-        yield {"file_name": name, "kind": "file", "sheet_parts": parts}
-        if "xl/sharedStrings.xml" in names:
-            with book.open("xl/sharedStrings.xml") as fh:
+        if _STRINGS in names:
+            with book.open(_STRINGS) as part:
                 index = 0
-                for _, el in ElementTree.iterparse(fh):
-                    if el.tag == f"{_MAIN}si":
-                        yield {"file_name": name, "kind": "string", "string_index": index, "runs": _text_runs(el)}
+                for _, item in ElementTree.iterparse(part):
+                    if item.tag.endswith("}si"):
+                        yield name, None, None, None, None, None, index, _text_runs(item)
                         index += 1
-                        el.clear()
-        for part in parts:
-            with book.open(part) as fh:
-                for _, el in ElementTree.iterparse(fh):
-                    if el.tag != f"{_MAIN}row":
+                        item.clear()
+        for sheet in sorted(n for n in names if _SHEET.match(n)):
+            with book.open(sheet) as part:
+                number = 0
+                for _, row in ElementTree.iterparse(part):
+                    if not row.tag.endswith("}row"):
                         continue
-                    row_num = int(el.get("r")) if el.get("r") else None
-                    for cell in el.findall(f"{_MAIN}c"):
-                        kind = cell.get("t")
-                        if kind == "inlineStr":
-                            inline = cell.find(f"{_MAIN}is")
-                            value = "".join(_text_runs(inline)) if inline is not None else None
-                        else:
-                            value = cell.findtext(f"{_MAIN}v")
-                        yield {"file_name": name, "kind": "cell", "sheet_part": part, "row_num": row_num,
-                               "cell_ref": cell.get("r"), "cell_type": kind, "value": value}
-                    el.clear()
-
-
-def _decoder(base: str):
-    prefix = base.rstrip("/") + "/"
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        columns = [c.split()[0] for c in DECODED_SCHEMA.split(", ")]
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                name = path[len(prefix):] if path.startswith(prefix) else path.rsplit("/", 1)[-1]
-                rows, buffered = [], 0
-                for row in _decode(name, bytes(content)):
-                    rows.append(tuple(row.get(c) for c in columns))
-                    buffered += 1
-                    if buffered >= 50_000:
-                        yield pd.DataFrame(rows, columns=columns, dtype=object)
-                        rows, buffered = [], 0
-                if rows:
+                    # A row without a number follows the one before.
+                    number = int(row.get("r")) if (row.get("r") or "").isdecimal() else number + 1
+                    for cell in row.findall("{*}c"):
+                        yield name, sheet, number, cell.get("r"), cell.get("t"), _value(cell), None, None
+                    row.clear()
+
+
+def _decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    columns = [c.split()[0] for c in DECODED_SCHEMA.split(", ")]
+    rows = []
+    for batch in batches:
+        for name, content in zip(batch["file_name"], batch["content"]):
+            for row in _decode(name, content):
+                rows.append(row)
+                if len(rows) == _ROWS_AT_ONCE:
                     yield pd.DataFrame(rows, columns=columns, dtype=object)
-
-    return decode
+                    rows = []
+    if rows:
+        yield pd.DataFrame(rows, columns=columns, dtype=object)
+
+
+def read_packages(packages: DataFrame) -> WorkbookTables:
+    """Decode deliveries: rows with delivery_id, file_name, delivered_at and content (the file's bytes).
+
+    ``files`` lists all readable deliveries, ``unreadable`` the others with what is wrong with them.
+    ``cells`` and ``strings`` have each file once, from its earliest readable delivery."""
+    known = packages.select("delivery_id", "file_name", "delivered_at", F.length("content").cast("bigint").alias("byte_size"))
+    checked = reliable_checkpoint(packages.select("delivery_id", "content").mapInPandas(_check, CHECKED_SCHEMA))
+    deliveries = reliable_checkpoint(known.join(checked, "delivery_id"))
+    files = deliveries.where("problem IS NULL").drop("problem")
+    first = files.groupBy("file_name").agg(F.min_by("delivery_id", F.struct("delivered_at", "delivery_id")).alias("delivery_id"))
+    chosen = packages.join(first.select("delivery_id"), "delivery_id", "left_semi")
+    decoded = reliable_checkpoint(chosen.select("file_name", "content").mapInPandas(_decoded, DECODED_SCHEMA))
+    return WorkbookTables(
+        decoded.where("sheet_part IS NOT NULL").select("file_name", "sheet_part", "row_num", "cell_ref", "cell_type", "value"),
+        decoded.where("string_index IS NOT NULL").select("file_name", "string_index", "runs"),
+        files,
+        deliveries.where("problem IS NOT NULL").select("delivery_id", "file_name", "delivered_at", "byte_size", "problem"),
+    )
 
 
 def read_workbooks(spark: SparkSession, folder: str) -> WorkbookTables:
-    """Decode every ``.xlsx`` below ``folder`` into cells, strings and deliveries.
+    """Decode every ``.xlsx`` below ``folder``.
 
     File names are relative to ``folder``; the delivery time is the file's
     modification time and the delivery id follows (time, name) order.
@@ -114,15 +164,7 @@ def read_workbooks(spark: SparkSession, folder: str) -> WorkbookTables:
     qualified = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     fs = qualified.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     prefix = str(fs.makeQualified(qualified))
-    decoded = reliable_checkpoint(raw.select("path", "content").mapInPandas(_decoder(prefix), DECODED_SCHEMA))
-    cells = decoded.where(F.col("kind") == "cell").select(
-        "file_name", "sheet_part", "row_num", "cell_ref", "cell_type", "value")
-    strings = decoded.where(F.col("kind") == "string").select("file_name", "string_index", "runs")
-    meta = raw.select(
-        F.expr(f"substring(path, {len(prefix) + 2})").alias("file_name"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"),
-        F.col("length").alias("byte_size"),
-    )
-    parts = decoded.where(F.col("kind") == "file").select("file_name", "sheet_parts")
-    files = with_global_rank(meta.join(parts, "file_name"), [F.col("delivered_at"), F.col("file_name")], "delivery_id")
-    return WorkbookTables(cells, strings, files.select("delivery_id", "file_name", "delivered_at", "byte_size", "sheet_parts"))
+    found = raw.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("delivered_at"))
+    numbered = with_global_rank(found, [F.col("delivered_at"), F.col("path")], "delivery_id")
+    name = F.expr(f"substring(path, {len(prefix.rstrip('/')) + 2})").alias("file_name")
+    return read_packages(raw.select("path", "content").join(numbered, "path").select("delivery_id", name, "delivered_at", "content"))

@@ -9,12 +9,14 @@ State lives in one folder:
 A batch is committed when its log entry exists. A restart reads the log, takes
 the deliveries after the last committed one (by delivery time, then id) and
 rewrites any half-written batch folder from scratch, so no file is lost or
-ingested twice. Only the next ``batch_size`` delivery records are read to the
-driver at a time.
+ingested twice. A batch ends at ``batch_size`` deliveries or ``batch_bytes`` bytes
+of files, whichever comes first; only its delivery records are read to the driver.
 """
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def _log(spark: SparkSession, base: str) -> DataFrame:
 
 def ingest_deliveries(
     spark: SparkSession, cells: DataFrame, strings: DataFrame, files: DataFrame, base: str,
-    batch_size: int = 5, max_batches: int | None = None,
+    batch_size: int = 1000, max_batches: int | None = None, batch_bytes: int = 256 << 20,
 ) -> int:
     """Process pending deliveries in order; returns the number of batches run."""
     done = 0
@@ -44,11 +46,13 @@ def ingest_deliveries(
         number = 0 if last is None else last + 1
         batch = (
             files.join(log.select("delivery_id"), "delivery_id", "left_anti")
-            .select("delivery_id", "file_name", "delivered_at")
+            .select("delivery_id", "file_name", "delivered_at", "byte_size")
             .orderBy("delivered_at", "delivery_id")
             .limit(batch_size)
             .collect()
         )
+        before = accumulate((r["byte_size"] for r in batch), initial=0)
+        batch = [r for r, size in zip(batch, before) if size < batch_bytes]
         if not batch:
             break
         names = sorted({r["file_name"] for r in batch})
@@ -62,7 +66,7 @@ def ingest_deliveries(
         # The first delivery of a file in this batch marks it ingested; repeats do not.
         entries = []
         for r in batch:
-            entries.append((*r, r["file_name"] in new))
+            entries.append((*r[:3], r["file_name"] in new))
             new.discard(r["file_name"])
         # One file: the log of a batch is there as a whole or not at all.
         spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{base}/log/batch={number}")
