@@ -142,22 +142,26 @@ def quarantined_lines(clean: DataFrame) -> DataFrame:
 def cleaning_funnel(clean: DataFrame) -> DataFrame:
     """One row: rows per tier, completed orders, customers and sale revenue.
 
-    Raw rows are the sum of ``Copies``, so one aggregation over the clean tier
-    answers everything.
+    Lines are first summed up by invoice and customer; what is then counted
+    apart is far smaller than the lines.
     """
     sale = is_sale()
     identified = sale & F.col("CustomerID").isNotNull()
-    tiers = clean.agg(
-        F.sum("Copies").cast("long").alias("RawRows"),
+    orders = clean.groupBy(
+        F.when(sale, F.col("InvoiceNo")).alias("order"), F.when(identified, customer_id_text()).alias("customer")
+    ).agg(
+        F.sum("Copies").alias("RawRows"),
         F.count(F.lit(1)).alias("CleanRows"),
         F.count_if(sale).alias("SaleLines"),
         F.count_if(identified).alias("CustomerLines"),
-        F.count_distinct(F.when(sale, F.col("InvoiceNo"))).alias("CompletedOrders"),
-        F.count_distinct(F.when(identified, customer_id_text())).alias("Customers"),
         F.sum(F.when(sale, F.col("Quantity") * F.col("UnitPrice"))).alias("Revenue"),
     )
+    counts = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("RawRows", "CleanRows", "SaleLines", "CustomerLines")]
+    tiers = orders.agg(
+        *counts, F.count_distinct("order").alias("CompletedOrders"), F.count_distinct("customer").alias("Customers"), F.sum("Revenue").alias("Revenue")
+    )
     return tiers.select(
-        F.coalesce("RawRows", F.lit(0)).alias("RawRows"),
+        "RawRows",
         "CleanRows",
         "SaleLines",
         "CustomerLines",

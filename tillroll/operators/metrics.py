@@ -3,12 +3,12 @@
 Inertia, Calinski-Harabasz and Davies-Bouldin need only per-cluster statistics
 and one more pass with the k cluster means broadcast (k is small and fixed by
 the caller). The silhouette needs the mean distance from every point to every
-cluster, which is quadratic work. It is done in tiles: the points are dealt
-into T hash tiles of bounded size, every (query tile, reference tile) pair is
-one group of a co-grouped Pandas job that forms the distance block with NumPy
-and multiplies it by the one-hot labels of every labelling at once, and the
-per-point partial sums are added up over the reference tiles. No pair of
-points is ever materialised as a row and no group holds more than two tiles.
+cluster, which is quadratic work. The points are dealt into hash tiles of bounded
+size, each packed into one row. One task takes a tile of points to score, and the
+tiles of all points pass by it one after the other: it forms the distance block with
+NumPy, multiplies it by the one-hot labels of every labelling at once and adds the
+sums up. So the rows that are shuffled grow with the tiles, each scored point comes
+out once, and no task holds more than it needs for two tiles.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.ranking import with_global_rank
+from tillroll.functions.storage import reliable_checkpoint
 
 # Points per silhouette tile, and how many of them are compared with another tile at a time,
 # which bounds the memory of a task.
@@ -135,29 +136,35 @@ def centroid_scores(points: DataFrame, labels: Sequence[str], x: str = "PC1", y:
     return out
 
 
-def _block_sums(slots: list[tuple[str, int]]):
-    """Task code: distance block of a tile pair times one-hot labels."""
-    width = sum(k for _, k in slots)
-
-    def run(key, queries: pd.DataFrame, refs: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty or refs.empty:
-            empty = {f"s{i}": pd.Series([], dtype="float64") for i in range(width)}
-            return pd.DataFrame({"_pid": pd.Series([], dtype="object"), **empty})
-        q = queries[["x", "y"]].to_numpy(np.float64)
-        r = refs[["rx", "ry"]].to_numpy(np.float64)
-        onehot = np.zeros((len(r), width))
-        off = 0
-        for name, k in slots:
-            lab = refs[f"r_{name}"].to_numpy(np.int64)
-            onehot[np.arange(len(r)), off + lab] = 1.0
-            off += k
-        sums = np.empty((len(q), width))
-        for at in range(0, len(q), ROWS_AT_ONCE):
-            some = q[at : at + ROWS_AT_ONCE]
-            sums[at : at + ROWS_AT_ONCE] = np.hypot(some[:, :1] - r[:, 0], some[:, 1:] - r[:, 1]) @ onehot
-        out = pd.DataFrame(sums, columns=[f"s{i}" for i in range(width)])
-        out.insert(0, "_pid", queries["_pid"].to_numpy())
-        return out
+def _distance_sums(ks: Sequence[int]):
+    """Task code: for each scored point the summed distances to the clusters of every labelling."""
+    starts, width = np.cumsum([0, *ks[:-1]]), sum(ks)
+
+    def numbers(rows: pa.StructArray, name: str) -> np.ndarray:
+        return rows.field(name).to_numpy(zero_copy_only=False)
+
+    def finished(scored: pa.StructArray, sums: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([scored.field("_pid"), *(pa.array(c) for c in sums.T)], ["_pid", *(f"s{i}" for i in range(width))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scored, q, sums = None, None, None
+        for batch in batches:
+            for own, others in zip(batch.column("scored"), batch.column("others"), strict=True):
+                if own.values is not None:
+                    if scored is not None:
+                        yield finished(scored, sums)
+                    scored = own.values
+                    q, sums = np.stack([numbers(scored, "x"), numbers(scored, "y")], axis=1), np.zeros((len(scored), width))
+                    continue
+                r = np.stack([numbers(others.values, "x"), numbers(others.values, "y")], axis=1)
+                onehot = np.zeros((len(r), width))
+                for start, label in zip(starts, np.stack(others.values.field("labels").to_numpy(zero_copy_only=False)).T, strict=True):
+                    onehot[np.arange(len(r)), start + label] = 1.0
+                for at in range(0, len(q), ROWS_AT_ONCE):
+                    some = q[at : at + ROWS_AT_ONCE]
+                    sums[at : at + ROWS_AT_ONCE] += np.hypot(some[:, :1] - r[:, 0], some[:, 1:] - r[:, 1]) @ onehot
+        if scored is not None:
+            yield finished(scored, sums)
 
     return run
 
@@ -192,29 +199,20 @@ def silhouettes(
         q_src = pts
     else:
         q_src = pts.join(queries.select(F.col(key).cast("string").alias("_pid")), "_pid", "left_semi")
-    # Each point is copied once per tile of the other side: a sample has few tiles.
     scored_tiles = max(1, math.ceil((n if queries is None else q_src.count()) / tile_size))
-    tiles = max(1, math.ceil(n / tile_size))
 
-    def own(count: int) -> Column:
-        return F.pmod(F.xxhash64("_pid", F.lit("tile")), F.lit(count))
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    q = q_src.select("_pid", "x", "y", own(scored_tiles).alias("_tq"), every(tiles).alias("_tr"))
-    r = pts.select(
-        F.col("x").alias("rx"), F.col("y").alias("ry"), *[F.col(c).alias(f"r_{c}") for c in labels],
-        every(scored_tiles).alias("_tq"), own(tiles).alias("_tr"),
-    )
-    width = sum(ks)
-    schema = "_pid string, " + ", ".join(f"s{i} double" for i in range(width))
-    partial = (
-        q.groupBy("_tq", "_tr")
-        .cogroup(r.groupBy("_tq", "_tr"))
-        .applyInPandas(_block_sums(slots), schema)
-    )
-    sums = partial.groupBy("_pid").agg(*[F.sum(f"s{i}").alias(f"s{i}") for i in range(width)])
+    def packed(df: DataFrame, tiles: int, *columns: Column | str) -> DataFrame:
+        return df.groupBy(F.pmod(F.xxhash64("_pid", F.lit("tile")), F.lit(tiles)).alias("tile")).agg(F.collect_list(F.struct(*columns)).alias("rows"))
+
+    own = reliable_checkpoint(packed(q_src, scored_tiles, "_pid", "x", "y"))
+    others = packed(pts, max(1, math.ceil(n / tile_size)), "x", "y", F.array(*labels).alias("labels"))
+    passing = others.select(F.explode(F.sequence(F.lit(0), F.lit(scored_tiles - 1))).alias("tile"), F.lit(None).cast(own.schema["rows"].dataType).alias("scored"), F.col("rows").alias("others"))
+    # A hash tile may have no points to score; then there is none for others to pass by.
+    passing = passing.join(own.select("tile"), "tile", "left_semi")
+    together = own.select("tile", F.col("rows").alias("scored"), F.lit(None).cast(passing.schema["others"].dataType).alias("others")).union(passing)
+    dealt = together.repartition("tile").sortWithinPartitions("tile", F.col("scored").isNull())
+    schema = "_pid string, " + ", ".join(f"s{i} double" for i in range(sum(ks)))
+    sums = dealt.drop("tile").mapInArrow(_distance_sums(ks), schema)
     scored = sums.join(pts, "_pid")
     results = []
     off = 0

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.storage import read_stored, reliable_checkpoint
-from tillroll.operators import kmeans, metrics, segments
+from tillroll.operators import kmeans, metrics, mixture, segments
 from tillroll.operators.customers import FEATURE_COLUMNS, customer_features, features_as_of
 from tillroll.operators.features import CLUSTER_FEATURES, preparation_stages
 from tillroll.operators.model import load_model, save_model, segmentation_model
@@ -312,6 +312,23 @@ def final_evaluation(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return table
 
 
+def mixture_segments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Customers by a four-part Gaussian mixture; its scores and those of the k-means segments are written side by side."""
+    base = job_dir(spark, "mixture_segments", out_dir, tables_dir)
+    prepared = prepare(spark, tables_dir)
+    clustered = reliable_checkpoint(label_points(prepared, chosen_fit(spark, tables_dir, prepared)))
+    soft = write_and_reload(mixture.soft_segments(clustered, mixture.fit_mixture(clustered, CHOSEN_K)), f"{base}/mixture_segments")
+    both = reliable_checkpoint(clustered.join(soft.select("CustomerID", "Component"), "CustomerID"))
+    labels = ["Cluster", "Component"]
+    scores = metrics.centroid_scores(both, labels)
+    rows = [("Silhouette Score", *metrics.silhouettes(both, labels, [CHOSEN_K] * 2))]
+    # Null for fewer than two segments, or no more customers than segments.
+    rows += [(name, *(scores[label][key] for label in labels)) for name, key in
+             (("Calinski-Harabasz Score", "calinski_harabasz"), ("Davies-Bouldin Index", "davies_bouldin"))]
+    write_csv(spark.createDataFrame(rows, "Metric string, KMeans double, Mixture double"), f"{base}/segmentation_comparison")
+    return soft
+
+
 @dataclass
 class Segmentation:
     prepared: Prepared
