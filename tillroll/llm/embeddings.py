@@ -159,11 +159,12 @@ def link(vectors: DataFrame, id_col: str, vector_col: str, least: float = 0.9) -
     members = found.union(found.select("component", "component").distinct())
     members = reliable_checkpoint(members.join(distinct, F.col("node") == F.col("first")).select("component", "first", "copies", "vector"))
     counted = _count_links(members, least)
+    same = F.sha2("vector", 256).alias("same")  # far shorter than the vector
     merged = (
         distinct.join(counted, "first", "left")
-        .select("vector", F.coalesce("component", "first").alias("component_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+        .select(same, F.coalesce("component", "first").alias("component_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     )
-    placed = packed.join(reliable_checkpoint(merged), "vector", "left")
+    placed = packed.select("id", same).join(reliable_checkpoint(merged), "same", "left")
     component = F.coalesce("component_id", "id")
     return placed.select(
         F.col("id").alias(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
