@@ -59,7 +59,9 @@ def _sums(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
 
 def fit_mixture(clustered: DataFrame, k: int) -> Mixture:
     """Fit to points (PC1, PC2), starting from their ``Cluster`` (0 to k - 1)."""
-    points = clustered.select("PC1", "PC2", F.col("Cluster").cast("int").alias("Cluster"))
+    # Many short passes: one task per core each, however many partitions the points came in.
+    cores = clustered.sparkSession.sparkContext.defaultParallelism
+    points = clustered.select("PC1", "PC2", F.col("Cluster").cast("int").alias("Cluster")).coalesce(cores)
     columns = [f"s{i}" for i in range(6 * k + 1)]
 
     def total(now: Mixture | None, before: Mixture | None) -> np.ndarray:
