@@ -34,7 +34,7 @@ from tillroll.functions.storage import reliable_checkpoint
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}")
-_IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", re.ASCII)
+_IBAN = re.compile(r"[A-Z]{2}\d\d(?<!\w[A-Z]{2}\d\d)(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)", re.ASCII)
 _STREET = re.compile(
     r"(?<![\w.,-])(?!(?:19|20)\d\d )\d{1,5}[A-Za-z]? (?:[A-Z][a-z]+ ){1,3}(?:Street|St|Road|Rd|Avenue|Ave|Lane|Ln|Boulevard|Blvd|Terrace|Crescent)(?!\w)"
     r"|(?<!\w)[A-ZÄÖÜ][a-zäöü]+(?:stra(?:ß|ss)e|gasse|allee|str\.) \d{1,4}[a-z]?(?!\w)"
@@ -120,6 +120,13 @@ def _script(word: str) -> str:
     return "latin" if first < 0x250 else "cyrillic" if 0x400 <= first < 0x530 else "other"
 
 
+# What a text must hold for the patterns above to find anything; far quicker to look for.
+_STREETS = ("Street", "Road", "Avenue", "Lane", "Boulevard", "Terrace", "Crescent", " St", " Rd", " Ave", " Ln", " Blvd", "straße", "strasse", "gasse", "allee", "str.")
+_PHONE_WORDS = ("tel", "phone", "fax", "mobil", "handy", "cell", "тел")
+_LABELS = ("name:", "signed:", "signed by:", "attn:", "nom:", "nombre:", "имя:")
+_ENDS = ("regards", "sincerely", "grüß", "gruess", "grüss", "grueß", "cordialement", "saludos", "уважением")
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Places of e-mail addresses, looked for from each ``@`` outwards, so that no stretch is read again and again."""
     end = at = 0
@@ -144,7 +151,7 @@ def mentions(text: str | None) -> list[tuple[int, int, str, str, str]]:
     ``value`` is the same for all ways to write it, ``form`` says what a surrogate must keep."""
     if not text:
         return []
-    found = []
+    found, small = [], text.lower()
     if "@" in text:
         found += [(start, end, "email", "", text[start:end].lower()) for start, end in _emails(text)]
     emails = [f[4] for f in found]
@@ -155,7 +162,8 @@ def mentions(text: str | None) -> list[tuple[int, int, str, str, str]]:
                 found.append((*m.span(), "phone", _country(digits), digits))
     if _DIGITS.search(text):
         national = [m.span() for m in _NATIONAL.finditer(text) if not m[0].isdigit()]
-        for start, end in [*national, *(m.span(1) for m in _NAMED_PHONE.finditer(text))]:
+        named = _NAMED_PHONE.finditer(text) if any(word in small for word in _PHONE_WORDS) else ()
+        for start, end in [*national, *(m.span(1) for m in named)]:
             if digits := _national(text[start:end]):
                 found.append((start, end, "phone", _country(digits), digits))
     found += [(*m.span(), "ip", "", m[0]) for m in _IP.finditer(text)]
@@ -171,8 +179,9 @@ def mentions(text: str | None) -> list[tuple[int, int, str, str, str]]:
         value = m[0].replace(" ", "")
         if _iban(value[:2], value[4:]) == value:
             found.append((*m.span(), "iban", "", value))
-    found += [(*m.span(), "street", "", m[0].lower()) for m in _STREET.finditer(text)]
-    found += _names(text, emails)
+    if any(word in text for word in _STREETS):
+        found += [(*m.span(), "street", "", m[0].lower()) for m in _STREET.finditer(text)]
+    found += _names(text, small, emails)
     kept, end = [], 0
     for mention in sorted(found, key=lambda f: (f[0], -f[1])):
         if mention[0] >= end:
@@ -181,9 +190,10 @@ def mentions(text: str | None) -> list[tuple[int, int, str, str, str]]:
     return kept
 
 
-def _names(text: str, emails: list[str]) -> list[tuple[int, int, str, str, str]]:
+def _names(text: str, small: str, emails: list[str]) -> list[tuple[int, int, str, str, str]]:
     shown = [(_GENDER[m[1]], m[2]) for m in _NAME.finditer(text)]
-    shown += [("x", m[1] or m[2]) for m in _LABELLED.finditer(text)]
+    if ":" in text and any(label in small for label in _LABELS) or "\n" in text and any(end in small for end in _ENDS):
+        shown += [("x", m[1] or m[2]) for m in _LABELLED.finditer(text)]
     for email in dict.fromkeys(emails):
         words = re.split(r"[._-]", email.partition("@")[0])
         if 1 < len(words) < 4 and all(len(w) > 1 and w.isalpha() for w in words):
