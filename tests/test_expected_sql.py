@@ -7,9 +7,9 @@ import os
 import duckdb
 import pytest
 
-from tillroll.plans import audit, baskets, cleaning, customers, sales, segmentation, workbooks
+from tillroll.plans import audit, baskets, cleaning, customers, history, sales, segmentation, workbooks
 
-MODULES = [baskets, cleaning, audit, sales, customers, segmentation, workbooks]
+MODULES = [baskets, cleaning, audit, sales, customers, history, segmentation, workbooks]
 SKIP = {"WHITESPACE_SQL", "TIERS_SQL"}
 
 

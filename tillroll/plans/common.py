@@ -67,7 +67,7 @@ def job_dir(spark: SparkSession, job: str, out_dir: str | None, source: str | No
 WHITESPACE_SQL = " || ".join(f"chr({ord(c)})" for c in WHITESPACE)
 
 
-def _strip_sql(col: str) -> str:
+def strip_sql(col: str) -> str:
     return f"coalesce(trim({col}, {WHITESPACE_SQL}), 'None')"
 
 
@@ -90,9 +90,9 @@ dedup AS (
   GROUP BY ALL
 ),
 clean AS (
-  SELECT {_strip_sql('InvoiceNo')} AS InvoiceNo, {_strip_sql('StockCode')} AS StockCode,
+  SELECT {strip_sql('InvoiceNo')} AS InvoiceNo, {strip_sql('StockCode')} AS StockCode,
          Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country,
-         upper({_strip_sql('InvoiceNo')}) LIKE 'C%' AS IsCancelled, Copies, FirstLine
+         upper({strip_sql('InvoiceNo')}) LIKE 'C%' AS IsCancelled, Copies, FirstLine
   FROM dedup
 ),
 sales AS (
