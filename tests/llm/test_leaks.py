@@ -53,3 +53,17 @@ def test_empty_tables(spark):
     some, none = spark.createDataFrame([(1, "a b c d e f")], "id int, text string"), spark.createDataFrame([], "id int, text string")
     for docs, items in ((none, some), (some, none), (none, none)):
         assert leaks.find(docs, "id", "text", items.toDF("item", "text"), "item", "text").collect() == []
+
+
+def test_many_parts_and_repeated_ids_lose_and_repeat_nothing(spark, monkeypatch):
+    rng = random.Random(5)
+    texts = [" ".join(f"w{rng.randrange(500)}" for _ in range(20 + i % 3)) for i in range(30)]
+    # Two texts of one length for each id, some without an id, and all of them twice.
+    items = [(None if i % 15 == 0 else i % 15, t) for i, t in enumerate(texts)] * 2
+    docs = [(i, f"before {t} after") for i, t in enumerate(texts)] + [(99, " ".join(texts))]
+    frames = spark.createDataFrame(docs, "id int, text string"), spark.createDataFrame(items, "item int, text string")
+    search = lambda: sorted(map(str, leaks.find(frames[0], "id", "text", frames[1], "item", "text").collect()))
+    whole = search()
+    assert len(whole) == 30 + 15
+    monkeypatch.setattr(leaks, "BROADCAST_ROWS", 500)
+    assert search() == whole

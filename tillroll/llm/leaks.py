@@ -9,10 +9,12 @@ may differ: any two within that radius then agree in a block, through which they
 Pairs within the radius are verified: the similarity is that of their five-word shingles,
 weighted by how often each occurs (common weight by total weight).
 
-All of it runs as SQL functions. Items are looked up in blocks of a fixed number, so that what is
-broadcast stays small; documents are read once for each block.
+All of it runs as SQL functions. Only the items' single shingles and their fingerprints are broadcast,
+for as many items at once as keep within a fixed number of rows, however long the items are; documents
+are read once for each such part. An item's text is looked up only for pairs within the radius.
 
-Documents and items that are null or have fewer than five words match nothing.
+Documents and items that are null or have fewer than five words match nothing. Of items with
+the same id and length, the one that a document copies best is reported.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from tillroll.functions.storage import reliable_checkpoint
 SHINGLE = 5  # words
 # Texts of a similarity of 0.8 differ in 10 of 64 bits on average, and in over 23 once in 100,000 cases.
 RADIUS = 23
-ITEMS_AT_ONCE = 20_000
+BROADCAST_ROWS = 2_000_000  # about 100 MB
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -88,9 +90,11 @@ def find(
     if least < 0.8:
         raise ValueError("the radius is set for similarities of 0.8 and more")
     known = items.select(F.col(item_id_col).alias("item"), _shingles(F.col(item_text_col)).alias("shingles"))
-    known = reliable_checkpoint(known.withColumn("item_print", _fingerprint(F.col("shingles")))).where(F.size("shingles") > 0)
-    blocks = max(1, -(-known.count() // ITEMS_AT_ONCE))
-    own = F.pmod(F.xxhash64("shingles"), F.lit(blocks))
+    known = known.where(F.size("shingles") > 0).distinct()
+    known = reliable_checkpoint(known.withColumn("item_print", _fingerprint(F.col("shingles"))))
+    rows = known.agg(F.sum(F.size("shingles") + RADIUS + 1)).first()[0] or 0
+    blocks = max(1, -(-rows // BROADCAST_ROWS))
+    own = F.pmod(F.xxhash64("item", F.size("shingles")), F.lit(blocks))
     found = [_find(documents, id_col, text_col, known.where(own == n), least) for n in range(blocks)]
     return reduce(DataFrame.union, found).select(
         F.col("id").alias(id_col), F.col("item").alias(item_id_col), "start", "length", "similarity"
@@ -121,14 +125,16 @@ def _find(documents: DataFrame, id_col: str, text_col: str, items: DataFrame, le
     near = (
         cut.withColumn("block", F.explode(_blocks("print")))
         .join(
-            F.broadcast(items.select("item", "item_print", F.col("shingles").alias("copied"), F.size("shingles").alias("size"),
-                                     F.explode(_blocks("item_print")).alias("block"))),
+            F.broadcast(items.select("item", "item_print", F.size("shingles").alias("size"), F.explode(_blocks("item_print")).alias("block"))),
             ["size", "block"],
         )
         # Pairs that agree in several blocks are taken in the first of them only.
         .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= RADIUS)
         .where(F.col("block") % 64 == F.array_position(F.zip_with(_blocks("print"), _blocks("item_print"), lambda a, b: a == b), True) - 1)
     )
+    texts = items.select(F.col("item").alias("own_item"), F.col("item_print").alias("own_print"), F.col("shingles").alias("copied"))
+    same = F.col("item").eqNullSafe(F.col("own_item")) & (F.col("item_print") == F.col("own_print")) & (F.size("copied") == F.col("size"))
+    near = near.select("id", "item", "size", "start", "window", "item_print").join(texts, same)
     verified = near.withColumn("similarity", _similarity("copied", "window")).where(F.col("similarity") >= least)
     best = F.max_by(F.struct("start", "similarity"), F.struct("similarity", -F.col("start"))).alias("best")
     return verified.groupBy("id", "item", "size").agg(best).select(
