@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.storage import reliable_checkpoint
 from tillroll.functions.text import is_cancelled
-from tillroll.operators import changes, demand, prices, sketches
+from tillroll.operators import changes, demand, prices, reorders, sketches
 from tillroll.operators.cleaning import customer_lines, sale_lines
 from tillroll.plans.common import job_dir, lines_table, load_raw, load_tiers, strip_sql, with_tiers
 from tillroll.sources.export import write_and_reload, write_parquet
@@ -57,6 +57,13 @@ def demand_forecast(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return demand.tested_weeks(history, last_day).union(demand.coming_weeks(known))
 
 
+def reorder_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each customer will need a product again that it buys regularly, and how much of it."""
+    lines = load_tiers(spark, tables_dir).customers
+    latest = lines.agg(F.max("InvoiceDate")).first()[0]
+    return reorders.reorder_dates(lines, latest and latest.date())
+
+
 # --- expected results as DuckDB SQL, used by the tests -------------------------
 
 PRICE_PERIODS_SQL = with_tiers("""
@@ -112,3 +119,16 @@ SELECT strftime(m, '%Y-%m') AS InvoiceMonth, strftime(month_end, '%Y-%m') AS AsO
        count(DISTINCT InvoiceNo) AS Orders, 100 * sum(r) / any_value(final) AS RevenuePct
 FROM spans JOIN stated USING (m) WHERE known <= month_end GROUP BY m, month_end
 """).replace("STRIP", strip_sql("InvoiceNo"))
+
+REORDER_DATES_SQL = with_tiers("""
+, days AS (
+  SELECT CustomerID, StockCode, InvoiceDate::DATE AS d, sum(Quantity) AS q FROM cust WHERE StockCode NOT IN ('', 'None') GROUP BY ALL
+), gaps AS (
+  SELECT *, d - lag(d) OVER (PARTITION BY CustomerID, StockCode ORDER BY d) AS gap FROM days
+), usual AS (
+  SELECT CustomerID, StockCode, count(*) AS PurchaseDays, max(d) AS LastPurchaseDay, median(gap)::DOUBLE AS UsualGapDays, median(q) AS UsualQuantity,
+         (max(d) + floor(median(gap) + 0.5)::INT)::DATE AS DueDay
+  FROM gaps GROUP BY ALL HAVING count(*) >= 3
+)
+SELECT *, (SELECT max(InvoiceDate)::DATE FROM cust) - DueDay AS OverdueDays FROM usual
+""")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.storage import read_stored, reliable_checkpoint
-from tillroll.operators import kmeans, metrics, mixture, segments
+from tillroll.operators import campaigns, density, hierarchy, kmeans, metrics, mixture, segments
 from tillroll.operators.customers import FEATURE_COLUMNS, customer_features, features_as_of
 from tillroll.operators.features import CLUSTER_FEATURES, preparation_stages
 from tillroll.operators.model import load_model, save_model, segmentation_model
@@ -238,15 +238,22 @@ def store_fits(spark: SparkSession, tables_dir: str, prepared: Prepared, fits: d
     spark.createDataFrame(rows, FITS_SCHEMA).coalesce(1).write.mode("append").parquet(_fits_dir(spark, tables_dir))
 
 
+def stored_fits(spark: SparkSession, tables_dir: str, prepared: Prepared, ks: list[int], restarts: int = kmeans.DEFAULT_RESTARTS) -> dict[int, kmeans.KMeansFit]:
+    """The sweep's fits over the same points; those that no sweep has stored are fitted now."""
+    own = F.col("k").isin(*ks) & (F.col("restarts") == restarts) & (F.col("points") == _identity(prepared.points))
+    rows = read_stored(spark, _fits_dir(spark, tables_dir), FITS_SCHEMA).where(own).dropDuplicates(["k"]).collect()
+    fits = {r["k"]: kmeans.KMeansFit(r["k"], np.array(json.loads(r["centers"])), r["inertia"], r["restart"], r["iterations"]) for r in rows}
+    missing = [k for k in ks if k not in fits]
+    if missing:
+        fitted = kmeans.fit_kmeans(prepared.points, missing, restarts=restarts)
+        store_fits(spark, tables_dir, prepared, fitted, restarts)
+        fits |= fitted
+    return fits
+
+
 def chosen_fit(spark: SparkSession, tables_dir: str, prepared: Prepared, restarts: int = kmeans.DEFAULT_RESTARTS) -> kmeans.KMeansFit:
-    """The four-cluster fit of the sweep over the same points; fitted now if no sweep has stored it."""
-    own = (F.col("k") == CHOSEN_K) & (F.col("restarts") == restarts) & (F.col("points") == _identity(prepared.points))
-    row = read_stored(spark, _fits_dir(spark, tables_dir), FITS_SCHEMA).where(own).first()
-    if row:
-        return kmeans.KMeansFit(row["k"], np.array(json.loads(row["centers"])), row["inertia"], row["restart"], row["iterations"])
-    fits = kmeans.fit_kmeans(prepared.points, [CHOSEN_K], restarts=restarts)
-    store_fits(spark, tables_dir, prepared, fits, restarts)
-    return fits[CHOSEN_K]
+    """The four-cluster fit."""
+    return stored_fits(spark, tables_dir, prepared, [CHOSEN_K], restarts)[CHOSEN_K]
 
 
 def label_points(prepared: Prepared, fit: kmeans.KMeansFit) -> DataFrame:
@@ -329,6 +336,49 @@ def mixture_segments(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return soft
 
 
+def _scores(labelled: DataFrame, labels: list[str], ks: list[int]) -> list[list[float | None]]:
+    """Silhouette, Calinski-Harabasz and Davies-Bouldin score of each labelling; null for fewer than two clusters."""
+    others = metrics.centroid_scores(labelled, labels)
+    rows = []
+    for label, silhouette in zip(labels, metrics.silhouettes(labelled, labels, ks), strict=True):
+        several = others[label]["davies_bouldin"] is not None
+        rows.append([silhouette if several else None, others[label]["calinski_harabasz"], others[label]["davies_bouldin"]])
+    return rows
+
+
+SCORE_NAMES = ["Silhouette Score", "Calinski-Harabasz Score", "Davies-Bouldin Index"]
+
+
+def segment_hierarchy(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Customers in two to eight nested clusters; the scores of every level and of k-means are written side by side."""
+    base = job_dir(spark, "segment_hierarchy", out_dir, tables_dir)
+    prepared = prepare(spark, tables_dir)
+    cuts = hierarchy.nested_cuts(prepared.points, SWEEP_KS[-1])
+    fits = stored_fits(spark, tables_dir, prepared, SWEEP_KS)
+    levels, means = [f"Cluster{k}" for k in SWEEP_KS], [f"KMeans{k}" for k in SWEEP_KS]
+    labels = {f"Cluster{k}": hierarchy.cluster_after(cuts[: k - 1]) for k in SWEEP_KS}
+    labels |= {f"KMeans{k}": kmeans.nearest_center(fits[k].centers) for k in SWEEP_KS}
+    labelled = reliable_checkpoint(prepared.points.withColumns(labels))
+    found = _scores(labelled, means + levels, SWEEP_KS * 2)
+    rows = [(k, name, found[i][j], found[i + len(SWEEP_KS)][j]) for i, k in enumerate(SWEEP_KS) for j, name in enumerate(SCORE_NAMES)]
+    write_csv(spark.createDataFrame(rows, "NumberOfClusters int, Metric string, KMeans double, Hierarchy double"), f"{base}/level_comparison")
+    return labelled.select("CustomerID", *levels)
+
+
+def density_segments(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Dense groups of similar customers and the outliers; scores of the groups and of k-means are written side by side."""
+    base = job_dir(spark, "density_segments", out_dir, tables_dir)
+    prepared = prepare(spark, tables_dir)
+    found = write_and_reload(density.density_segments(prepared.points), f"{base}/density_segments")
+    clustered = reliable_checkpoint(label_points(prepared, chosen_fit(spark, tables_dir, prepared)))
+    grouped = found.where(F.col("DensityGroup").isNotNull())
+    groups = (grouped.agg(F.max("DensityGroup")).first()[0] or 0) + 1
+    own = _scores(grouped, ["DensityGroup"], [groups])[0] if groups > 1 else [None] * 3
+    rows = list(zip(SCORE_NAMES, _scores(clustered, ["Cluster"], [CHOSEN_K])[0], own, strict=True))
+    write_csv(spark.createDataFrame(rows, "Metric string, KMeans double, DensityGroups double"), f"{base}/segmentation_comparison")
+    return found
+
+
 @dataclass
 class Segmentation:
     prepared: Prepared
@@ -369,6 +419,18 @@ def final_segmentation(spark: SparkSession, tables_dir: str, out_dir: str | None
     return customers
 
 
+def campaign_groups(spark: SparkSession, tables_dir: str, out_dir: str | None = None, campaign: str = "") -> DataFrame:
+    """Customers with their segment's action, a tenth of each segment held back as a control group that spends alike.
+
+    Also writes how both groups compare, as ``group_balance``. Another name of the ``campaign`` draws other customers."""
+    base = job_dir(spark, "campaign_groups", out_dir, tables_dir)
+    grouped = campaigns.campaign_groups(segment(spark, tables_dir).customers, campaign)
+    columns = ["CustomerID", "SegmentName", "RecommendedMarketingAction", "MonetaryRevenue", "CampaignGroup"]
+    stored = write_and_reload(grouped.select(*columns, "FrequencyOrders"), f"{base}/campaign_groups")
+    write_csv(campaigns.group_balance(stored), f"{base}/group_balance")
+    return stored.select(*columns)
+
+
 def segment_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PCA coordinates, cluster and segment name of every customer."""
     seg = segment(spark, tables_dir)
