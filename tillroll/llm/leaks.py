@@ -118,7 +118,9 @@ def _find(documents: DataFrame, id_col: str, text_col: str, items: DataFrame, le
 
     texts = documents.select(F.col(id_col).alias("own_id"), F.col(text_col).alias("text"))
     texts = texts.join(windows, F.col("own_id").eqNullSafe(F.col("id")))
-    cut = texts.select("id", _shingles(F.col("text")).alias("shingles"), F.explode("windows").alias("w"))
+    # In a select of its own, or the whole text would be read again for each window.
+    texts = texts.select("id", "windows", _shingles(F.col("text")).alias("shingles"))
+    cut = texts.select("id", "shingles", F.explode("windows").alias("w"))
     cut = cut.select("id", "w.start", "w.size", F.slice("shingles", F.col("w.start") + 1, F.col("w.size")).alias("window"))
     cut = cut.withColumn("print", _fingerprint(F.col("window")))
 
