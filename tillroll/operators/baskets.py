@@ -62,30 +62,35 @@ def product_affinity(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _with_lift_rank(pairs: DataFrame) -> DataFrame:
-    """Adds ``LiftRank``: 1 for the greatest lift, equal for lifts that are equal as fractions.
+def _in_order(pairs: DataFrame) -> DataFrame:
+    """Adds ``Place``: pairs numbered from 1 by falling lift, then by the other product and by the product.
 
-    All frequent pairs fit one task; see above."""
+    Lifts are compared as fractions. All frequent pairs fit one task; see above."""
 
-    def ranked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = pd.concat(batches)
         # The number of baskets is the same for all pairs and left out.
         lifts = [Fraction(orders, own * other) for orders, own, other in zip(*(rows[c].tolist() for c in ("Orders", "Own", "Other")))]
-        places = {value: place for place, value in enumerate(sorted(set(lifts), reverse=True), 1)}
-        yield rows.assign(LiftRank=[places[value] for value in lifts])
+        ranks = {value: rank for rank, value in enumerate(sorted(set(lifts), reverse=True))}
+        rows = rows.assign(rank=[ranks[value] for value in lifts]).sort_values(["rank", "OtherStockCode", "StockCode"])
+        yield rows.drop(columns="rank").assign(Place=range(1, len(rows) + 1))
 
-    schema = "StockCode string, OtherStockCode string, Orders bigint, Baskets bigint, Own bigint, Other bigint, LiftRank bigint"
-    return pairs.coalesce(1).mapInPandas(ranked, schema)
+    schema = "StockCode string, OtherStockCode string, Orders bigint, Baskets bigint, Own bigint, Other bigint, Place bigint"
+    return pairs.coalesce(1).mapInPandas(placed, schema)
 
 
 def cross_sell_offers(customer_lines: DataFrame, pairs: DataFrame, most: int = OFFERS) -> DataFrame:
-    """Up to ``most`` products for each customer that it never bought, by their lift with what it bought."""
-    ranked = reliable_checkpoint(_with_lift_rank(pairs).withColumn("Lift", lift()))
-    bought = reliable_checkpoint(customer_lines.select("CustomerID", "StockCode").distinct().join(ranked.select("StockCode").distinct(), "StockCode", "left_semi"))
-    best = F.min(F.struct("LiftRank", F.col("StockCode").alias("BoughtStockCode"), "Lift")).alias("best")
-    candidates = bought.join(ranked, "StockCode").groupBy("CustomerID", F.col("OtherStockCode").alias("OfferStockCode")).agg(best)
-    new = candidates.join(bought.withColumnRenamed("StockCode", "OfferStockCode"), ["CustomerID", "OfferStockCode"], "left_anti")
-    place = F.row_number().over(Window.partitionBy("CustomerID").orderBy("best.LiftRank", "OfferStockCode"))
-    return new.withColumn("OfferRank", place.cast("bigint")).where(F.col("OfferRank") <= most).select(
-        "CustomerID", "OfferRank", "OfferStockCode", "best.BoughtStockCode", "best.Lift"
+    """Up to ``most`` products for each customer that it never bought, by their lift with what it bought.
+
+    Only what customers bought is shuffled. The list of pairs goes to every task, which finds the offers of its customers."""
+    ordered = reliable_checkpoint(_in_order(pairs).withColumn("Lift", lift()))
+    # A bought product leads to itself before any pair does, which tells it from an offer.
+    itself = ordered.select("StockCode", F.col("StockCode").alias("OtherStockCode"), F.lit(0).cast("bigint").alias("Place")).distinct()
+    leads = ordered.select("StockCode", "OtherStockCode", "Place").union(itself)
+    bought = customer_lines.select("CustomerID", "StockCode").join(F.broadcast(itself), "StockCode", "left_semi").distinct()
+    candidates = bought.repartition("CustomerID").join(F.broadcast(leads), "StockCode").groupBy("CustomerID", "OtherStockCode").agg(F.min("Place").alias("Place"))
+    place = F.row_number().over(Window.partitionBy("CustomerID").orderBy("Place"))
+    offers = candidates.where(F.col("Place") > 0).select("CustomerID", "Place", place.cast("bigint").alias("OfferRank")).where(F.col("OfferRank") <= most)
+    return offers.join(F.broadcast(ordered), "Place").select(
+        "CustomerID", "OfferRank", F.col("OtherStockCode").alias("OfferStockCode"), F.col("StockCode").alias("BoughtStockCode"), "Lift"
     )
