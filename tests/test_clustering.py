@@ -96,3 +96,13 @@ def test_more_restarts_never_raise_inertia_and_runs_are_reproducible(planted):
     alone = kmeans.fit_kmeans(df, [5], restarts=3)[5]
     swept = kmeans.fit_kmeans(df, [2, 5, 6], restarts=3)[5]
     assert json.dumps(alone.centers.tolist()) == json.dumps(swept.centers.tolist())
+
+
+def test_silhouette_on_a_grid_equals_comparing_all_pairs(spark):
+    rng = np.random.default_rng(5)
+    spots = np.concatenate([rng.normal(size=(1500, 2)), rng.normal(size=(500, 2)) * [0.2, 3.0] + [4.0, 1.0], np.ones((300, 2))])
+    rows = [(str(i), float(x), float(y), int(x > 2), i % 3) for i, (x, y) in enumerate(spots)]
+    points = spark.createDataFrame(rows, "CustomerID string, PC1 double, PC2 double, A long, B long")
+    exact = metrics.silhouettes(points, ["A", "B"], [2, 3])
+    gridded = metrics.silhouettes(points, ["A", "B"], [2, 3], few=100, tile_size=200)
+    assert np.allclose(gridded, exact, rtol=0, atol=1e-9)

@@ -2,19 +2,21 @@
 
 Inertia, Calinski-Harabasz and Davies-Bouldin need only per-cluster statistics
 and one more pass with the k cluster means broadcast (k is small and fixed by
-the caller). The silhouette needs the mean distance from every point to every
-cluster, which is quadratic work. The points are dealt into hash tiles of bounded
-size, each packed into one row. One task takes a tile of points to score, and the
-tiles of all points pass by it one after the other: it forms the distance block with
-NumPy, multiplies it by the one-hot labels of every labelling at once and adds the
-sums up. So the rows that are shuffled grow with the tiles, each scored point comes
-out once, and no task holds more than it needs for two tiles.
+the caller). The silhouette needs the summed distance from every point to every
+cluster. Compared pair by pair, that is quadratic work, so many points are dealt into
+the squares of a grid. The points of a square and those around it are compared pair by
+pair: tiles of bounded size are packed into one row each, one task takes a tile of points
+to score, and the tiles around it pass by one after the other. From further away, the
+distance is so smooth that a square's points can stand on a few fixed nodes, with weights
+that leave the sums of their distances unchanged to about nine digits. Only these weights
+reach the driver. With n points there are about n^(2/3) squares, and the work grows with n^(4/3).
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,12 @@ from tillroll.functions.storage import reliable_checkpoint
 TILE_SIZE = 8192
 ROWS_AT_ONCE = 256
 
+# Up to this many points are all compared pair by pair.
+FEW_POINTS = 20000
+# Nodes a side of a square: Chebyshev points between -1 and 1.
+SIDE = 12
+NODES = np.cos((np.arange(SIDE) + 0.5) * np.pi / SIDE)
+
 # Fewest points the sampled silhouette scores (all of them below this).
 SAMPLE_POINTS = 20000
 
@@ -136,12 +144,84 @@ def centroid_scores(points: DataFrame, labels: Sequence[str], x: str = "PC1", y:
     return out
 
 
-def _distance_sums(ks: Sequence[int]):
+def _numbers(rows: pa.StructArray, name: str) -> np.ndarray:
+    return rows.field(name).to_numpy(zero_copy_only=False)
+
+
+def _labellings(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
+    """The different combinations of labels among points, and which of them each point has."""
+    found, own = np.unique(np.stack(rows.field("labels").to_numpy(zero_copy_only=False)), axis=0, return_inverse=True)
+    return found, own.ravel()
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Squares of a ``width``, numbered from a corner; ``across`` of them a side."""
+
+    x: float
+    y: float
+    width: float
+    across: int
+
+    def squares(self) -> list[Column]:
+        return [F.least(F.floor((F.col(c) - low) / self.width), F.lit(self.across - 1)).alias(name) for c, low, name in (("x", self.x, "across"), ("y", self.y, "up"))]
+
+    def shares(self, x: np.ndarray, y: np.ndarray, square: tuple[int, int]) -> np.ndarray:
+        """How much each point of a square counts at each of its nodes."""
+        place = [2 * ((v - low) / self.width - at) - 1 for v, low, at in ((x, self.x, square[0]), (y, self.y, square[1]))]
+        order = np.arange(SIDE)
+        at_nodes = np.cos(order[:, None] * np.arccos(NODES)) * np.where(order, 2, 1)[:, None] / SIDE
+        one, other = (np.cos(np.arccos(np.clip(v, -1, 1))[:, None] * order) @ at_nodes for v in place)
+        return (one[:, :, None] * other[:, None, :]).reshape(len(x), SIDE * SIDE)
+
+    def distances(self, across: int, up: int) -> np.ndarray:
+        """Between the nodes of two squares that are so many squares apart."""
+        x, y = (v.ravel() * self.width / 2 for v in np.meshgrid(NODES, NODES, indexing="ij"))
+        return np.hypot(x[:, None] - x - across * self.width, y[:, None] - y - up * self.width)
+
+
+Weights = dict[tuple[int, int], dict[tuple[int, ...], np.ndarray]]
+
+
+def _node_weights(tiles: DataFrame, grid: Grid) -> Weights:
+    """What stands on the nodes of each square, for each combination of labels in it."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for across, up, rows in zip(*(batch.column(c) for c in ("across", "up", "rows")), strict=True):
+                square, points = (across.as_py(), up.as_py()), rows.values
+                found, own = _labellings(points)
+                weights = np.zeros((len(found), SIDE * SIDE))
+                for at in range(0, len(points), ROWS_AT_ONCE):
+                    some = slice(at, at + ROWS_AT_ONCE)
+                    np.add.at(weights, own[some], grid.shares(_numbers(points, "x")[some], _numbers(points, "y")[some], square))
+                columns = [pa.array([v] * len(found), pa.int64()) for v in square]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(found.tolist()), pa.array(weights.tolist())], ["across", "up", "labels", "weights"])
+
+    summed: Weights = {}
+    for r in tiles.select("across", "up", "rows").mapInArrow(weigh, "across long, up long, labels array<long>, weights array<double>").toLocalIterator():
+        own = summed.setdefault((r["across"], r["up"]), {})
+        own[tuple(r["labels"])] = own.get(tuple(r["labels"]), 0) + np.array(r["weights"])
+    return summed
+
+
+def _distance_sums(ks: Sequence[int], grid: Grid, weights: Weights):
     """Task code: for each scored point the summed distances to the clusters of every labelling."""
     starts, width = np.cumsum([0, *ks[:-1]]), sum(ks)
 
-    def numbers(rows: pa.StructArray, name: str) -> np.ndarray:
-        return rows.field(name).to_numpy(zero_copy_only=False)
+    def slots(labels: np.ndarray) -> np.ndarray:
+        """One row for each combination of labels, with a one for each of its clusters."""
+        chosen = np.zeros((len(labels), width))
+        np.put_along_axis(chosen, starts + labels, 1.0, axis=1)
+        return chosen
+
+    def far_sums(q: np.ndarray, square: tuple[int, int]) -> np.ndarray:
+        at_nodes = np.zeros((SIDE * SIDE, width))
+        for other, found in weights.items():
+            apart = other[0] - square[0], other[1] - square[1]
+            if max(map(abs, apart)) > 1:
+                at_nodes += grid.distances(*apart) @ np.stack([*found.values()], axis=1) @ slots(np.array([*found]))
+        return np.concatenate([grid.shares(*q[at : at + ROWS_AT_ONCE].T, square) @ at_nodes for at in range(0, len(q), ROWS_AT_ONCE)])
 
     def finished(scored: pa.StructArray, sums: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([scored.field("_pid"), *(pa.array(c) for c in sums.T)], ["_pid", *(f"s{i}" for i in range(width))])
@@ -149,20 +229,20 @@ def _distance_sums(ks: Sequence[int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scored, q, sums = None, None, None
         for batch in batches:
-            for own, others in zip(batch.column("scored"), batch.column("others"), strict=True):
+            for across, up, own, others in zip(*(batch.column(c) for c in ("across", "up", "scored", "others")), strict=True):
                 if own.values is not None:
                     if scored is not None:
                         yield finished(scored, sums)
                     scored = own.values
-                    q, sums = np.stack([numbers(scored, "x"), numbers(scored, "y")], axis=1), np.zeros((len(scored), width))
+                    q = np.stack([_numbers(scored, "x"), _numbers(scored, "y")], axis=1)
+                    sums = far_sums(q, (across.as_py(), up.as_py())) if weights else np.zeros((len(scored), width))
                     continue
-                r = np.stack([numbers(others.values, "x"), numbers(others.values, "y")], axis=1)
-                onehot = np.zeros((len(r), width))
-                for start, label in zip(starts, np.stack(others.values.field("labels").to_numpy(zero_copy_only=False)).T, strict=True):
-                    onehot[np.arange(len(r)), start + label] = 1.0
+                r = np.stack([_numbers(others.values, "x"), _numbers(others.values, "y")], axis=1)
+                found, place = _labellings(others.values)
+                member, clusters = np.eye(len(found))[place], slots(found)
                 for at in range(0, len(q), ROWS_AT_ONCE):
                     some = q[at : at + ROWS_AT_ONCE]
-                    sums[at : at + ROWS_AT_ONCE] += np.hypot(some[:, :1] - r[:, 0], some[:, 1:] - r[:, 1]) @ onehot
+                    sums[at : at + ROWS_AT_ONCE] += np.hypot(some[:, :1] - r[:, 0], some[:, 1:] - r[:, 1]) @ member @ clusters
         if scored is not None:
             yield finished(scored, sums)
 
@@ -178,12 +258,13 @@ def silhouettes(
     key: str = "CustomerID",
     queries: DataFrame | None = None,
     tile_size: int = TILE_SIZE,
+    few: int = FEW_POINTS,
 ) -> list[float]:
     """Mean silhouette of each labelling (plain Euclidean distance).
 
     ``labels`` are integer columns with values 0..k-1 for the matching ``ks``.
     With ``queries`` (a subset of the points' keys), only those points are
-    scored, each against all points.
+    scored, each against all points. More than ``few`` points are dealt into a grid.
     """
     slots = list(zip(labels, ks))
     pts = points.select(
@@ -192,27 +273,40 @@ def silhouettes(
         F.col(y).cast("double").alias("y"),
         *[F.col(c).cast("long").alias(c) for c in labels],
     )
-    n = pts.count()
+    n, *ends = pts.agg(F.count(F.lit(1)), F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
     if n == 0:
         return [float("nan")] * len(slots)
+    extent = max(ends[1] - ends[0], ends[3] - ends[2])
+    grid = Grid(ends[0], ends[2], extent or 1.0, 1)
+    if n > few:
+        across = math.ceil(n ** (1 / 3) / 2)
+        grid = Grid(ends[0], ends[2], (extent or 1.0) / across, across)
     if queries is None:
         q_src = pts
     else:
         q_src = pts.join(queries.select(F.col(key).cast("string").alias("_pid")), "_pid", "left_semi")
-    scored_tiles = max(1, math.ceil((n if queries is None else q_src.count()) / tile_size))
-
-    def packed(df: DataFrame, tiles: int, *columns: Column | str) -> DataFrame:
-        return df.groupBy(F.pmod(F.xxhash64("_pid", F.lit("tile")), F.lit(tiles)).alias("tile")).agg(F.collect_list(F.struct(*columns)).alias("rows"))
-
-    own = reliable_checkpoint(packed(q_src, scored_tiles, "_pid", "x", "y"))
-    others = packed(pts, max(1, math.ceil(n / tile_size)), "x", "y", F.array(*labels).alias("labels"))
-    passing = others.select(F.explode(F.sequence(F.lit(0), F.lit(scored_tiles - 1))).alias("tile"), F.lit(None).cast(own.schema["rows"].dataType).alias("scored"), F.col("rows").alias("others"))
-    # A hash tile may have no points to score; then there is none for others to pass by.
-    passing = passing.join(own.select("tile"), "tile", "left_semi")
-    together = own.select("tile", F.col("rows").alias("scored"), F.lit(None).cast(passing.schema["others"].dataType).alias("others")).union(passing)
-    dealt = together.repartition("tile").sortWithinPartitions("tile", F.col("scored").isNull())
+    square = ["across", "up"]
+
+    def packed(df: DataFrame, *columns: Column | str) -> DataFrame:
+        """Tiles of at most about ``tile_size`` points of one square."""
+        placed = df.select("*", *grid.squares())
+        tiles = placed.groupBy(*square).agg(F.ceil(F.count(F.lit(1)) / tile_size).alias("tiles"))
+        tile = F.pmod(F.xxhash64("_pid", F.lit("tile")), F.col("tiles")).alias("tile")
+        return placed.join(F.broadcast(tiles), square).groupBy(*square, tile).agg(F.collect_list(F.struct(*columns)).alias("rows"))
+
+    own = reliable_checkpoint(packed(q_src, "_pid", "x", "y"))
+    others = reliable_checkpoint(packed(pts, "x", "y", F.array(*labels).alias("labels")))
+    weights = _node_weights(others, grid) if grid.across > 1 else {}
+    steps = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(u).alias("u")) for a in (-1, 0, 1) for u in (-1, 0, 1)])
+    around = others.select(*square, F.col("rows").alias("others"), F.inline(steps)).select((F.col("across") + F.col("a")).alias("across"), (F.col("up") + F.col("u")).alias("up"), "others")
+    key = [*square, "tile"]
+    passing = own.select(*key).join(around, square).select(*key, F.lit(None).cast(own.schema["rows"].dataType).alias("scored"), "others")
+    together = own.select(*key, F.col("rows").alias("scored"), F.lit(None).cast(passing.schema["others"].dataType).alias("others")).union(passing)
+    # Little data and much work: more tasks than its size would call for.
+    tasks = min(own.count(), 8 * points.sparkSession.sparkContext.defaultParallelism)
+    dealt = together.repartition(max(1, tasks), *key).sortWithinPartitions(*key, F.col("scored").isNull())
     schema = "_pid string, " + ", ".join(f"s{i} double" for i in range(sum(ks)))
-    sums = dealt.drop("tile").mapInArrow(_distance_sums(ks), schema)
+    sums = dealt.drop("tile").mapInArrow(_distance_sums(ks, grid, weights), schema)
     scored = sums.join(pts, "_pid")
     results = []
     off = 0
