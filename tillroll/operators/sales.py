@@ -97,13 +97,20 @@ def approx_country_sales(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
 
     Exact revenue and orders; the customer count is estimated with relative
     standard deviation ``rsd`` and needs no per-country set of customers.
+    Next to an exact distinct count Spark would keep an estimate's registers for
+    every order, so each order and each customer of a country first gets one row.
     """
+    order = F.struct("InvoiceNo", F.lit(None).cast(sales.schema["CustomerID"].dataType).alias("CustomerID"), "Revenue")
+    customer = F.struct(F.lit(None).cast("string").alias("InvoiceNo"), "CustomerID", F.lit(None).cast("double").alias("Revenue"))
     return (
         sales.where(F.col("Country").isNotNull())
+        .select("Country", F.inline(F.array(order, customer)))
+        .groupBy("Country", "InvoiceNo", "CustomerID")
+        .agg(F.sum("Revenue").alias("Revenue"))
         .groupBy("Country")
         .agg(
             F.sum("Revenue").alias("Revenue"),
-            F.count_distinct("InvoiceNo").alias("Orders"),
+            F.count("InvoiceNo").alias("Orders"),
             F.approx_count_distinct("CustomerID", rsd).alias("CustomersEstimate"),
         )
     )
