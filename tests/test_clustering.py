@@ -106,3 +106,21 @@ def test_silhouette_on_a_grid_equals_comparing_all_pairs(spark):
     exact = metrics.silhouettes(points, ["A", "B"], [2, 3])
     gridded = metrics.silhouettes(points, ["A", "B"], [2, 3], few=100, tile_size=200)
     assert np.allclose(gridded, exact, rtol=0, atol=1e-9)
+
+
+def test_crowded_spots_are_quartered_until_few_points_are_compared(spark):
+    rng = np.random.default_rng(8)
+    spots = np.concatenate([rng.normal(size=(3000, 2)) * 1e-3, rng.normal(size=(300, 2)), [[9.0, 9.0]]])
+    low = spots.min(axis=0)
+    spots = (spots - low) / (spots - low).max()
+    places = spark.createDataFrame(spots.tolist(), "x double, y double")
+    squares = metrics.divide(places, few=200)
+    near = {s: sum(squares.sizes.get((s[0], s[1] + a, s[2] + u), 0) for a in (-1, 0, 1) for u in (-1, 0, 1)) for s in squares.scored}
+    assert max(near.values()) <= 200
+    assert sum(squares.sizes[s] for s in squares.scored) == len(spots)
+
+    labels = (np.arange(len(spots)) % 3, (spots[:, 0] > spots[0, 0]).astype(int))
+    rows = [(str(i), *map(float, spot), *map(int, own)) for i, (spot, own) in enumerate(zip(spots, zip(*labels)))]
+    points = spark.createDataFrame(rows, "CustomerID string, PC1 double, PC2 double, A long, B long")
+    exact = metrics.silhouettes(points, ["A", "B"], [3, 2], few=10000)
+    assert np.allclose(metrics.silhouettes(points, ["A", "B"], [3, 2], few=200, tile_size=70), exact, rtol=0, atol=1e-9)

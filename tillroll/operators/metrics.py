@@ -3,23 +3,26 @@
 Inertia, Calinski-Harabasz and Davies-Bouldin need only per-cluster statistics
 and one more pass with the k cluster means broadcast (k is small and fixed by
 the caller). The silhouette needs the summed distance from every point to every
-cluster. Compared pair by pair, that is quadratic work, so many points are dealt into
-the squares of a grid. The points of a square and those around it are compared pair by
-pair: tiles of bounded size are packed into one row each, one task takes a tile of points
-to score, and the tiles around it pass by one after the other. From further away, the
+cluster. Compared pair by pair, that is quadratic work, so the plane is quartered into
+squares again and again where many points lie. The points of a square and those around it are
+compared pair by pair: tiles of bounded size are packed into one row each, one task takes a tile
+of points to score, and the tiles around it pass by one after the other. From further away, the
 distance is so smooth that a square's points can stand on a few fixed nodes, with weights
-that leave the sums of their distances unchanged to about nine digits. Only these weights
-reach the driver. With n points there are about n^(2/3) squares, and the work grows with n^(4/3).
+that leave the sums of their distances unchanged to about nine digits; the further away, the larger
+these squares. Only their weights reach the driver, one set for some thousand points. No point is
+compared with more than a fixed number of others, so the work grows with the number of points.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +34,10 @@ from tillroll.functions.storage import reliable_checkpoint
 TILE_SIZE = 8192
 ROWS_AT_ONCE = 256
 
-# Up to this many points are all compared pair by pair.
+# A square is quartered if more points than this lie in and around it.
 FEW_POINTS = 20000
+# Squares of this level are not quartered: points in them are the same but for rounding.
+DEEPEST = 40
 # Nodes a side of a square: Chebyshev points between -1 and 1.
 SIDE = 12
 NODES = np.cos((np.arange(SIDE) + 0.5) * np.pi / SIDE)
@@ -144,107 +149,200 @@ def centroid_scores(points: DataFrame, labels: Sequence[str], x: str = "PC1", y:
     return out
 
 
-def _numbers(rows: pa.StructArray, name: str) -> np.ndarray:
-    return rows.field(name).to_numpy(zero_copy_only=False)
+def _basis(v: np.ndarray) -> np.ndarray:
+    """How much each place between -1 and 1 counts at each node of a side."""
+    order = np.arange(SIDE)
+    at_nodes = np.cos(order[:, None] * np.arccos(NODES)) * np.where(order, 2, 1)[:, None] / SIDE
+    return np.cos(np.arccos(np.clip(v, -1, 1))[:, None] * order) @ at_nodes
 
 
-def _labellings(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-    """The different combinations of labels among points, and which of them each point has."""
-    found, own = np.unique(np.stack(rows.field("labels").to_numpy(zero_copy_only=False)), axis=0, return_inverse=True)
-    return found, own.ravel()
+# The same for the nodes of each quarter of a square at the nodes of the whole.
+_HALVES = [_basis((NODES + side) / 2) for side in (-1, 1)]
+QUARTERS = {(a, u): np.kron(_HALVES[a], _HALVES[u]) for a in (0, 1) for u in (0, 1)}
 
+# Level, across and up: a level has 2^level squares a side.
+Square = tuple[int, int, int]
+# For each square its different labels and, for each of them, what stands on the nodes.
+Weights = dict[Square, tuple[np.ndarray, np.ndarray]]
 
-@dataclass(frozen=True)
-class Grid:
-    """Squares of a ``width``, numbered from a corner; ``across`` of them a side."""
-
-    x: float
-    y: float
-    width: float
-    across: int
 
-    def squares(self) -> list[Column]:
-        return [F.least(F.floor((F.col(c) - low) / self.width), F.lit(self.across - 1)).alias(name) for c, low, name in (("x", self.x, "across"), ("y", self.y, "up"))]
+def _parent(square: Square) -> Square:
+    return square[0] - 1, square[1] // 2, square[2] // 2
 
-    def shares(self, x: np.ndarray, y: np.ndarray, square: tuple[int, int]) -> np.ndarray:
-        """How much each point of a square counts at each of its nodes."""
-        place = [2 * ((v - low) / self.width - at) - 1 for v, low, at in ((x, self.x, square[0]), (y, self.y, square[1]))]
-        order = np.arange(SIDE)
-        at_nodes = np.cos(order[:, None] * np.arccos(NODES)) * np.where(order, 2, 1)[:, None] / SIDE
-        one, other = (np.cos(np.arccos(np.clip(v, -1, 1))[:, None] * order) @ at_nodes for v in place)
-        return (one[:, :, None] * other[:, None, :]).reshape(len(x), SIDE * SIDE)
 
-    def distances(self, across: int, up: int) -> np.ndarray:
-        """Between the nodes of two squares that are so many squares apart."""
-        x, y = (v.ravel() * self.width / 2 for v in np.meshgrid(NODES, NODES, indexing="ij"))
-        return np.hypot(x[:, None] - x - across * self.width, y[:, None] - y - up * self.width)
+def _around(squares: Iterable[Square]) -> set[Square]:
+    """These squares and those that touch them."""
+    return {(level, across + a, up + u) for level, across, up in squares for a in (-1, 0, 1) for u in (-1, 0, 1)}
 
 
-Weights = dict[tuple[int, int], dict[tuple[int, ...], np.ndarray]]
+def _square_of(level: int) -> list[Column]:
+    """Across and up of a point's square."""
+    return [F.least(F.floor(F.col(c) * float(1 << level)), F.lit((1 << level) - 1)).alias(name) for c, name in (("x", "across"), ("y", "up"))]
 
 
-def _node_weights(tiles: DataFrame, grid: Grid) -> Weights:
+@dataclass(frozen=True)
+class Squares:
+    """``sizes`` of all squares in use, those that are ``scored`` as a whole, and those that are ``divided`` further."""
+
+    sizes: dict[Square, int]
+    scored: set[Square]
+    divided: set[Square]
+
+
+def divide(places: DataFrame, few: int) -> Squares:
+    """Quarters the unit square until at most ``few`` places lie in and around each scored square."""
+    spark = places.sparkSession
+    sizes = {(0, 0, 0): places.count()}
+    crowded = {s for s, n in sizes.items() if n > few}
+    scored, divided = set(sizes) - crowded, set()
+    for level in range(1, DEEPEST + 1):
+        if not crowded:
+            break
+        parents = _around(crowded) & sizes.keys()
+        divided |= parents
+        chosen = spark.createDataFrame([s[1:] for s in parents], "a long, u long")
+        across, up = _square_of(level)
+        counted = places.select(across, up).groupBy("across", "up").count()
+        inside = (F.floor(F.col("across") / 2) == F.col("a")) & (F.floor(F.col("up") / 2) == F.col("u"))
+        below = {(level, r["across"], r["up"]): r["count"] for r in counted.join(F.broadcast(chosen), inside, "left_semi").collect()}
+        sizes |= below
+        quarters = {s for s in below if _parent(s) in crowded}
+        crowded = {s for s in quarters if level < DEEPEST and sum(below.get(o, 0) for o in _around([s])) > few}
+        scored |= quarters - crowded
+    return Squares(sizes, scored, divided)
+
+
+def _numbers(rows: pa.StructArray, *names: str) -> np.ndarray:
+    return np.stack([rows.field(name).to_numpy(zero_copy_only=False) for name in names], axis=1)
+
+
+def _node_weights(tiles: DataFrame, squares: Squares) -> Weights:
     """What stands on the nodes of each square, for each combination of labels in it."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for across, up, rows in zip(*(batch.column(c) for c in ("across", "up", "rows")), strict=True):
-                square, points = (across.as_py(), up.as_py()), rows.values
-                found, own = _labellings(points)
-                weights = np.zeros((len(found), SIDE * SIDE))
+            for level, across, up, rows in zip(*(batch.column(c) for c in ("level", "across", "up", "rows")), strict=True):
+                square, points = (level.as_py(), across.as_py(), up.as_py()), rows.values
+                codes, own = np.unique(points.field("code").to_numpy(), return_inverse=True)
+                weights = np.zeros((len(codes), SIDE * SIDE))
+                place, n = _numbers(points, "x", "y"), points.field("n").to_numpy()
                 for at in range(0, len(points), ROWS_AT_ONCE):
                     some = slice(at, at + ROWS_AT_ONCE)
-                    np.add.at(weights, own[some], grid.shares(_numbers(points, "x")[some], _numbers(points, "y")[some], square))
-                columns = [pa.array([v] * len(found), pa.int64()) for v in square]
-                yield pa.RecordBatch.from_arrays([*columns, pa.array(found.tolist()), pa.array(weights.tolist())], ["across", "up", "labels", "weights"])
+                    weights += (np.eye(len(codes))[own[some]] * n[some, None]).T @ _shares(place[some], square)
+                columns = [pa.array([v] * len(codes), pa.int64()) for v in square]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(codes), pa.array(list(weights))], ["level", "across", "up", "code", "weights"])
 
-    summed: Weights = {}
-    for r in tiles.select("across", "up", "rows").mapInArrow(weigh, "across long, up long, labels array<long>, weights array<double>").toLocalIterator():
-        own = summed.setdefault((r["across"], r["up"]), {})
-        own[tuple(r["labels"])] = own.get(tuple(r["labels"]), 0) + np.array(r["weights"])
-    return summed
+    summed: dict[Square, dict[int, np.ndarray]] = {}
 
+    def add(square: Square, code: int, weights: np.ndarray) -> None:
+        own = summed.setdefault(square, {})
+        own[code] = own.get(code, 0) + weights
 
-def _distance_sums(ks: Sequence[int], grid: Grid, weights: Weights):
-    """Task code: for each scored point the summed distances to the clusters of every labelling."""
-    starts, width = np.cumsum([0, *ks[:-1]]), sum(ks)
+    schema = "level long, across long, up long, code long, weights array<double>"
+    for r in tiles.select("level", "across", "up", "rows").mapInArrow(weigh, schema).toLocalIterator():
+        add((r["level"], r["across"], r["up"]), r["code"], np.array(r["weights"]))
+    # A divided square's weights follow from those of its quarters.
+    for square in sorted(squares.sizes.keys() - {(0, 0, 0)}, reverse=True):
+        if square[0] > 2 and _parent(square) in squares.divided:
+            for code, weights in summed[square].items():
+                add(_parent(square), code, weights @ QUARTERS[square[1] % 2, square[2] % 2])
+    return {square: (np.array([*own]), np.stack([*own.values()])) for square, own in summed.items()}
 
-    def slots(labels: np.ndarray) -> np.ndarray:
-        """One row for each combination of labels, with a one for each of its clusters."""
-        chosen = np.zeros((len(labels), width))
-        np.put_along_axis(chosen, starts + labels, 1.0, axis=1)
-        return chosen
 
-    def far_sums(q: np.ndarray, square: tuple[int, int]) -> np.ndarray:
-        at_nodes = np.zeros((SIDE * SIDE, width))
-        for other, found in weights.items():
-            apart = other[0] - square[0], other[1] - square[1]
-            if max(map(abs, apart)) > 1:
-                at_nodes += grid.distances(*apart) @ np.stack([*found.values()], axis=1) @ slots(np.array([*found]))
-        return np.concatenate([grid.shares(*q[at : at + ROWS_AT_ONCE].T, square) @ at_nodes for at in range(0, len(q), ROWS_AT_ONCE)])
+def _shares(place: np.ndarray, square: Square) -> np.ndarray:
+    """How much each point of a square counts at each of its nodes."""
+    level, *corner = square
+    one, other = (_basis(2 * (v * (1 << level) - at) - 1) for v, at in zip(place.T, corner, strict=True))
+    return (one[:, :, None] * other[:, None, :]).reshape(len(place), SIDE * SIDE)
+
+
+def _node_distances(across: int, up: int) -> np.ndarray:
+    """Between the nodes of two squares of width 1 that are so many squares apart."""
+    x, y = (v.ravel() / 2 for v in np.meshgrid(NODES, NODES, indexing="ij"))
+    return np.hypot(x[:, None] - x - across, y[:, None] - y - up)
+
 
-    def finished(scored: pa.StructArray, sums: np.ndarray) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([scored.field("_pid"), *(pa.array(c) for c in sums.T)], ["_pid", *(f"s{i}" for i in range(width))])
+@dataclass(frozen=True)
+class Labellings:
+    """Several labellings whose labels are packed into one ``code``; ``sizes`` holds those of all their clusters."""
+
+    ks: tuple[int, ...]
+    sizes: np.ndarray
+
+    def slots(self, codes: np.ndarray) -> np.ndarray:
+        """For each labelling the place of a code's cluster among all clusters."""
+        return np.stack(np.unravel_index(codes, self.ks), axis=1) + np.cumsum([0, *self.ks[:-1]])
+
+    def members(self, codes: np.ndarray) -> np.ndarray:
+        """One row for each code, with a one for each of its clusters."""
+        chosen = np.zeros((len(codes), sum(self.ks)))
+        np.put_along_axis(chosen, self.slots(codes), 1.0, axis=1)
+        return chosen
+
+    def silhouettes(self, codes: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """Of points in each labelling, from their summed distances to all clusters."""
+        found = np.zeros((len(codes), len(self.ks)))
+        with np.errstate(divide="ignore", invalid="ignore"):
+            for i, (own, start) in enumerate(zip(self.slots(codes).T, np.cumsum([0, *self.ks[:-1]]), strict=True)):
+                clusters = slice(start, start + self.ks[i])
+                others = np.where((np.arange(clusters.start, clusters.stop) == own[:, None]) | (self.sizes[clusters] == 0), np.inf, sums[:, clusters] / self.sizes[clusters])
+                b = others.min(axis=1)
+                b[np.isinf(b)] = np.nan  # there is no other cluster
+                a = sums[np.arange(len(own)), own] / (self.sizes[own] - 1)
+                most = np.fmax(a, b)
+                found[:, i] = np.where((self.sizes[own] > 1) & (most > 0), (b - a) / most, 0.0)
+        return found
+
+
+def _far_sums(labellings: Labellings, weights: Weights):
+    """Summed distances from the nodes of a square to the points beyond those around it, for each cluster."""
+    distances = cache(_node_distances)
+
+    @lru_cache(maxsize=256)
+    def at_nodes(square: Square) -> np.ndarray:
+        level, across, up = square
+        if level < 2:
+            return np.zeros((SIDE * SIDE, sum(labellings.ks)))
+        above = _parent(square)
+        sums = QUARTERS[across % 2, up % 2] @ at_nodes(above)
+        for a in range(2 * above[1] - 2, 2 * above[1] + 4):
+            for u in range(2 * above[2] - 2, 2 * above[2] + 4):
+                if max(abs(a - across), abs(u - up)) > 1 and (level, a, u) in weights:
+                    codes, standing = weights[level, a, u]
+                    sums += distances(a - across, u - up) @ standing.T @ labellings.members(codes) / (1 << level)
+        return sums
+
+    return at_nodes
+
+
+def _scored(labellings: Labellings, weights: Weights):
+    """Task code: the summed silhouettes of the points asked for, in every labelling."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scored, q, sums = None, None, None
+        at_nodes = _far_sums(labellings, weights)
+        total = np.zeros(len(labellings.ks))
+        codes, asked, q, sums = np.zeros(0, np.int64), np.zeros(0), np.zeros((0, 2)), np.zeros((0, sum(labellings.ks)))
         for batch in batches:
-            for across, up, own, others in zip(*(batch.column(c) for c in ("across", "up", "scored", "others")), strict=True):
+            for level, across, up, own, others in zip(*(batch.column(c) for c in ("level", "across", "up", "scored", "others")), strict=True):
                 if own.values is not None:
-                    if scored is not None:
-                        yield finished(scored, sums)
-                    scored = own.values
-                    q = np.stack([_numbers(scored, "x"), _numbers(scored, "y")], axis=1)
-                    sums = far_sums(q, (across.as_py(), up.as_py())) if weights else np.zeros((len(scored), width))
+                    total += asked @ labellings.silhouettes(codes, sums)
+                    scored = own.values.filter(pc.greater(own.values.field("asked"), 0))
+                    codes, asked, q = scored.field("code").to_numpy(), scored.field("asked").to_numpy(), _numbers(scored, "x", "y")
+                    square = level.as_py(), across.as_py(), up.as_py()
+                    far = at_nodes(square)
+                    sums = np.zeros((len(q), far.shape[1]))
+                    for at in range(0, len(q) if square[0] > 1 else 0, ROWS_AT_ONCE):
+                        sums[at : at + ROWS_AT_ONCE] = _shares(q[at : at + ROWS_AT_ONCE], square) @ far
                     continue
-                r = np.stack([_numbers(others.values, "x"), _numbers(others.values, "y")], axis=1)
-                found, place = _labellings(others.values)
-                member, clusters = np.eye(len(found))[place], slots(found)
+                r = _numbers(others.values, "x", "y")
+                found, place = np.unique(others.values.field("code").to_numpy(), return_inverse=True)
+                member, clusters = np.eye(len(found))[place] * others.values.field("n").to_numpy()[:, None], labellings.members(found)
                 for at in range(0, len(q), ROWS_AT_ONCE):
                     some = q[at : at + ROWS_AT_ONCE]
-                    sums[at : at + ROWS_AT_ONCE] += np.hypot(some[:, :1] - r[:, 0], some[:, 1:] - r[:, 1]) @ member @ clusters
-        if scored is not None:
-            yield finished(scored, sums)
+                    apart = np.sqrt((some[:, :1] - r[:, 0]) ** 2 + (some[:, 1:] - r[:, 1]) ** 2)
+                    sums[at : at + ROWS_AT_ONCE] += apart @ member @ clusters
+        total += asked @ labellings.silhouettes(codes, sums)
+        yield pa.RecordBatch.from_arrays([pa.array([v]) for v in total], [f"s{i}" for i in range(len(total))])
 
     return run
 
@@ -264,69 +362,57 @@ def silhouettes(
 
     ``labels`` are integer columns with values 0..k-1 for the matching ``ks``.
     With ``queries`` (a subset of the points' keys), only those points are
-    scored, each against all points. More than ``few`` points are dealt into a grid.
+    scored, each against all points. A point is compared one by one with at most about ``few`` others.
     """
-    slots = list(zip(labels, ks))
-    pts = points.select(
-        F.col(key).cast("string").alias("_pid"),
-        F.col(x).cast("double").alias("x"),
-        F.col(y).cast("double").alias("y"),
-        *[F.col(c).cast("long").alias(c) for c in labels],
-    )
-    n, *ends = pts.agg(F.count(F.lit(1)), F.min("x"), F.max("x"), F.min("y"), F.max("y")).first()
+    if math.prod(ks) >= 1 << 63:  # too many for one code
+        half = len(ks) // 2
+        return [v for part in (slice(half), slice(half, None)) for v in silhouettes(points, labels[part], ks[part], x, y, key, queries, tile_size, few)]
+    n, *ends = points.agg(F.count(F.lit(1)), *[f(F.col(c).cast("double")) for c in (x, y) for f in (F.min, F.max)]).first()
     if n == 0:
-        return [float("nan")] * len(slots)
-    extent = max(ends[1] - ends[0], ends[3] - ends[2])
-    grid = Grid(ends[0], ends[2], extent or 1.0, 1)
-    if n > few:
-        across = math.ceil(n ** (1 / 3) / 2)
-        grid = Grid(ends[0], ends[2], (extent or 1.0) / across, across)
-    if queries is None:
-        q_src = pts
-    else:
-        q_src = pts.join(queries.select(F.col(key).cast("string").alias("_pid")), "_pid", "left_semi")
-    square = ["across", "up"]
-
-    def packed(df: DataFrame, *columns: Column | str) -> DataFrame:
-        """Tiles of at most about ``tile_size`` points of one square."""
-        placed = df.select("*", *grid.squares())
-        tiles = placed.groupBy(*square).agg(F.ceil(F.count(F.lit(1)) / tile_size).alias("tiles"))
-        tile = F.pmod(F.xxhash64("_pid", F.lit("tile")), F.col("tiles")).alias("tile")
-        return placed.join(F.broadcast(tiles), square).groupBy(*square, tile).agg(F.collect_list(F.struct(*columns)).alias("rows"))
-
-    own = reliable_checkpoint(packed(q_src, "_pid", "x", "y"))
-    others = reliable_checkpoint(packed(pts, "x", "y", F.array(*labels).alias("labels")))
-    weights = _node_weights(others, grid) if grid.across > 1 else {}
+        return [float("nan")] * len(ks)
+    # Silhouettes don't depend on the scale: all points are moved into the unit square.
+    extent = max(ends[1] - ends[0], ends[3] - ends[2]) or 1.0
+    code = F.lit(0).cast("long")
+    for name, k in zip(labels, ks, strict=True):
+        code = code * k + F.col(name).cast("long")
+    place = [((F.col(c).cast("double") - low) / extent).alias(name) for c, low, name in ((x, ends[0], "x"), (y, ends[2], "y"))]
+    placed = points.select(*place, code.alias("code"), F.lit(1).alias("n"), F.lit(int(queries is None)).alias("asked"))
+    if queries is not None:
+        chosen = queries.select(F.col(key).cast("string").alias("_pid"))
+        asked = points.withColumn("_pid", F.col(key).cast("string")).join(chosen, "_pid", "left_semi")
+        placed = placed.union(asked.select(*place, code, F.lit(0), F.lit(1)))
+    places = reliable_checkpoint(placed.groupBy("x", "y", "code").agg(F.sum("n").alias("n"), F.sum("asked").alias("asked")))
+
+    sizes, count = np.zeros(sum(ks)), 0
+    labellings = Labellings(tuple(ks), sizes)
+    for r in places.groupBy("code").agg(F.sum("n").alias("n"), F.sum("asked").alias("asked")).toLocalIterator():
+        sizes[labellings.slots(np.array([r["code"]]))[0]] += r["n"]
+        count += r["asked"]
+
+    squares = divide(places, few)
+    near, ends_here = _around(squares.scored) & squares.sizes.keys(), squares.sizes.keys() - squares.divided
+    used = [(*s, s in squares.scored, s in near, s in ends_here, -(-squares.sizes[s] // tile_size)) for s in near | ends_here]
+    square = ["level", "across", "up"]
+    roles = points.sparkSession.createDataFrame(used, "level long, across long, up long, own boolean, near boolean, last boolean, tiles long")
+    levels = F.array(*[F.struct(F.lit(level).cast("long").alias("level"), *_square_of(level)) for level in sorted({s[0] for s in used})])
+    tile = F.pmod(F.xxhash64("x", "y", "code"), F.col("tiles")).alias("tile")
+    dealt = places.select("*", F.inline(levels)).join(F.broadcast(roles), square)
+    tiles = reliable_checkpoint(dealt.groupBy(*square, "own", "near", "last", tile).agg(F.collect_list(F.struct("x", "y", "code", "n", "asked")).alias("rows")))
+    weights = _node_weights(tiles.where(F.col("last") & (F.col("level") > 1)), squares) if len(squares.sizes) > 1 else {}
+
+    own, others = tiles.where("own"), tiles.where("near")
     steps = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(u).alias("u")) for a in (-1, 0, 1) for u in (-1, 0, 1)])
-    around = others.select(*square, F.col("rows").alias("others"), F.inline(steps)).select((F.col("across") + F.col("a")).alias("across"), (F.col("up") + F.col("u")).alias("up"), "others")
-    key = [*square, "tile"]
-    passing = own.select(*key).join(around, square).select(*key, F.lit(None).cast(own.schema["rows"].dataType).alias("scored"), "others")
-    together = own.select(*key, F.col("rows").alias("scored"), F.lit(None).cast(passing.schema["others"].dataType).alias("others")).union(passing)
+    around = others.select(*square, F.col("rows").alias("others"), F.inline(steps)).select("level", (F.col("across") + F.col("a")).alias("across"), (F.col("up") + F.col("u")).alias("up"), "others")
+    key_ = [*square, "tile"]
+    nothing = F.lit(None).cast(tiles.schema["rows"].dataType)
+    passing = own.select(*key_).join(around, square).select(*key_, nothing.alias("scored"), "others")
+    together = own.select(*key_, F.col("rows").alias("scored"), nothing.alias("others")).union(passing)
     # Little data and much work: more tasks than its size would call for.
     tasks = min(own.count(), 8 * points.sparkSession.sparkContext.defaultParallelism)
-    dealt = together.repartition(max(1, tasks), *key).sortWithinPartitions(*key, F.col("scored").isNull())
-    schema = "_pid string, " + ", ".join(f"s{i} double" for i in range(sum(ks)))
-    sums = dealt.drop("tile").mapInArrow(_distance_sums(ks, grid, weights), schema)
-    scored = sums.join(pts, "_pid")
-    results = []
-    off = 0
-    for name, k in slots:
-        sizes = {int(r_[name]): int(r_["n"]) for r_ in pts.groupBy(name).agg(F.count(F.lit(1)).alias("n")).collect()}
-        size_col = F.element_at(F.array(*[F.lit(sizes.get(c, 0)) for c in range(k)]), (F.col(name) + 1).cast("int"))
-        own_sum = F.element_at(F.array(*[F.col(f"s{off + c}") for c in range(k)]), (F.col(name) + 1).cast("int"))
-        a = F.try_divide(own_sum, (size_col - 1).cast("double"))
-        others = [
-            F.when(F.col(name) != c, F.col(f"s{off + c}") / F.lit(float(sizes[c])))
-            for c in range(k)
-            if sizes.get(c, 0) > 0
-        ]
-        b = F.least(*others) if len(others) > 1 else others[0]
-        denom = F.greatest(a, b)
-        s = F.when(size_col <= 1, F.lit(0.0)).when(denom > 0, F.try_divide(b - a, denom)).otherwise(F.lit(0.0))
-        results.append(s)
-        off += k
-    row = scored.agg(*[F.avg(c) for c in results]).first()
-    return [float(v) if v is not None else float("nan") for v in row]
+    dealt = together.repartition(max(1, tasks), *key_).sortWithinPartitions(*key_, F.col("scored").isNull())
+    sums = dealt.drop("tile").mapInArrow(_scored(labellings, weights), ", ".join(f"s{i} double" for i in range(len(ks))))
+    row = sums.agg(*[F.sum(c) for c in sums.columns]).first()
+    return [float(v) / count if count else float("nan") for v in row]
 
 
 def silhouette(points: DataFrame, label: str = "Cluster", k: int | None = None, **kw) -> float:
