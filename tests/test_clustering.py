@@ -1,6 +1,8 @@
 import json
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tillroll.operators import kmeans, metrics, segments
@@ -98,6 +100,21 @@ def test_more_restarts_never_raise_inertia_and_runs_are_reproducible(planted):
     assert json.dumps(alone.centers.tolist()) == json.dumps(swept.centers.tolist())
 
 
+def test_a_kmeans_pass_needs_little_memory_for_many_points():
+    rng = np.random.default_rng(3)
+    batch = pd.DataFrame({"x": rng.normal(size=10000), "y": rng.normal(size=10000), "_id": np.arange(10000)})
+    centers = rng.normal(size=(50, 4, 2))
+    tracemalloc.start()
+    (sums,) = kmeans._lloyd_pass({4: (list(range(50)), centers)}, True)(iter([batch]))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20e6
+    squared = ((batch[["x", "y"]].to_numpy()[:, None] - centers[7]) ** 2).sum(axis=2)
+    own = sums[sums["m"] == 7]
+    assert own["n"].tolist() == np.bincount(squared.argmin(axis=1), minlength=4).tolist()
+    assert abs(own["sse"].sum() - squared.min(axis=1).sum()) < 1e-6
+
+
 def test_silhouette_on_a_grid_equals_comparing_all_pairs(spark):
     rng = np.random.default_rng(5)
     spots = np.concatenate([rng.normal(size=(1500, 2)), rng.normal(size=(500, 2)) * [0.2, 3.0] + [4.0, 1.0], np.ones((300, 2))])

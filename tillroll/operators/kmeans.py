@@ -36,6 +36,8 @@ DEFAULT_MAX_ITER = 300
 DEFAULT_TOL = 1e-4
 # Centers whose squared movement is below this share of the variance moved by rounding only.
 UNMOVED = 1e-22
+# Points compared with the centers of all runs at a time: few enough for a processor's cache.
+ROWS_AT_ONCE = 512
 
 _MASK64 = (1 << 64) - 1
 
@@ -80,6 +82,16 @@ def _frame(batch: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return pts, ids
 
 
+def _nearest(x: np.ndarray, y: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per run (row) the nearest center of every point, ties to the first, and its squared distance."""
+    labels, nearest = np.zeros((len(centers), x.shape[1]), np.int64), np.full((len(centers), x.shape[1]), np.inf)
+    for c in range(centers.shape[1]):
+        d2 = (x - centers[:, c, :1]) ** 2 + (y - centers[:, c, 1:]) ** 2
+        np.copyto(labels, c, where=d2 < nearest)
+        np.minimum(nearest, d2, out=nearest)
+    return labels, nearest
+
+
 def _seed_round(runs: list[tuple[int, int]], chosen: list[np.ndarray], salts: np.ndarray):
     """Task code of one seeding round: each task's best proposal per run."""
 
@@ -95,7 +107,7 @@ def _seed_round(runs: list[tuple[int, int]], chosen: list[np.ndarray], salts: np
                 if centers.shape[0] == 0:
                     score = u[:, m]
                 else:
-                    d2 = ((pts[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2).min(axis=1)
+                    _, (d2,) = _nearest(*pts.T[:, None], centers[None])
                     with np.errstate(divide="ignore"):
                         score = np.where(d2 > 0, -np.log(u[:, m]) / d2, np.inf)
                 i = int(np.argmin(score))
@@ -122,19 +134,17 @@ def _lloyd_pass(groups: dict[int, tuple[list[int], np.ndarray]], with_sse: bool)
                 continue
             pts, _ = _frame(batch)
             for k, (ms, centers) in groups.items():
-                d2 = ((pts[:, None, None, :] - centers[None, :, :, :]) ** 2).sum(axis=3)
-                labels = d2.argmin(axis=2)
-                nearest = np.take_along_axis(d2, labels[:, :, None], axis=2)[:, :, 0]
-                flat = (np.arange(len(ms))[None, :] * k + labels).ravel()
                 size = len(ms) * k
-                xs = np.repeat(pts[:, 0], len(ms))
-                ys = np.repeat(pts[:, 1], len(ms))
                 a = acc[k].reshape(size, 4)
-                a[:, 0] += np.bincount(flat, weights=xs, minlength=size)
-                a[:, 1] += np.bincount(flat, weights=ys, minlength=size)
-                a[:, 2] += np.bincount(flat, minlength=size)
-                if with_sse:
-                    a[:, 3] += np.bincount(flat, weights=nearest.ravel(), minlength=size)
+                for at in range(0, len(pts), ROWS_AT_ONCE):
+                    x, y = (np.broadcast_to(v, (len(ms), len(v))) for v in pts[at : at + ROWS_AT_ONCE].T)
+                    labels, nearest = _nearest(x, y, centers)
+                    flat = (np.arange(len(ms))[:, None] * k + labels).ravel()
+                    a[:, 0] += np.bincount(flat, weights=x.ravel(), minlength=size)
+                    a[:, 1] += np.bincount(flat, weights=y.ravel(), minlength=size)
+                    a[:, 2] += np.bincount(flat, minlength=size)
+                    if with_sse:
+                        a[:, 3] += np.bincount(flat, weights=nearest.ravel(), minlength=size)
         rows = []
         for k, (ms, _) in groups.items():
             a = acc[k]
