@@ -41,12 +41,15 @@ class Mixture:
 
     def probabilities(self, x: np.ndarray) -> np.ndarray:
         """Of each row of ``x`` to belong to each component."""
-        away = x[:, None, :] - self.means
-        distance = np.einsum("nki,kij,nkj->nk", away, np.linalg.inv(self.covariances), away)
         with np.errstate(divide="ignore"):
-            density = np.log(self.weights) - 0.5 * np.log(np.linalg.det(self.covariances)) - 0.5 * distance
-        density = np.exp(density - density.max(axis=1, keepdims=True))
-        return density / density.sum(axis=1, keepdims=True)
+            heights = np.log(self.weights) - 0.5 * np.log(np.linalg.det(self.covariances))
+        # One component after the other: whole columns are much faster than small matrices for each point.
+        density = np.empty((len(self.weights), len(x)))
+        for own, height, mean, inverse in zip(density, heights, self.means, np.linalg.inv(self.covariances), strict=True):
+            across, up = (x - mean).T
+            own[:] = height - 0.5 * (inverse[0, 0] * across**2 + 2 * inverse[0, 1] * across * up + inverse[1, 1] * up**2)
+        density = np.exp(density - density.max(axis=0))
+        return (density / density.sum(axis=0)).T
 
 
 def _coordinates(batch: pa.RecordBatch) -> np.ndarray:
