@@ -109,6 +109,21 @@ def test_density_of_few_or_no_points(spark):
     assert density.density_segments(few.where("false")).collect() == []
 
 
+def test_few_customers_are_compared_one_by_one(spark, monkeypatch):
+    compared, counts = density._compared, []
+
+    def counting(own, others, *rest):
+        counts.append(own.count())
+        return compared(own, others, *rest)
+
+    monkeypatch.setattr(density, "_compared", counting)
+    x = np.concatenate([np.random.default_rng(6).normal(size=(4000, 2)), [[20.0, 20.0]]])
+    rows = density.density_segments(_frame(spark, x)).collect()
+    assert sum(counts) < len(x) / 2
+    by_id = sorted(rows, key=lambda r: int(r["CustomerID"]))
+    _check_density(np.array([[r["PC1"], r["PC2"]] for r in by_id]), by_id)
+
+
 def test_density_segments_of_customers(spark, data_root, scratch):
     rows = segmentation.density_segments(spark, os.path.join(data_root, "sf0.1"), scratch).collect()
     _check_density(np.array([[r["PC1"], r["PC2"]] for r in rows]), rows)
