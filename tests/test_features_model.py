@@ -1,7 +1,10 @@
+import datetime
+
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
+from tillroll.operators.customers import customer_features
 from tillroll.operators.features import CLUSTER_FEATURES, PopulationScaler, preparation_stages
 from tillroll.operators.model import load_model, save_model, segmentation_model
 
@@ -54,3 +57,19 @@ def test_saved_model_scores_like_the_fitted_one(spark, scratch):
         "CustomerID", "Cluster", "SegmentName", "RecommendedMarketingAction")
     assert before.exceptAll(after).count() == 0 and after.count() == df.count()
     assert after.where(F.col("SegmentName") == "c").where(F.col("RecommendedMarketingAction").isNotNull()).count() == 0
+
+
+def test_customer_features_read_the_lines_once(spark):
+    day = datetime.datetime(2011, 5, 1)
+    rows = [(f"C{i % 3}", f"I{i}", f"S{i % 4}", day + datetime.timedelta(days=i), 2.0, 1.0) for i in range(12)]
+    lines = spark.createDataFrame(rows, "CustomerID string, InvoiceNo string, StockCode string, InvoiceDate timestamp_ntz, Revenue double, Quantity double")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    features = customer_features(lines.mapInArrow(counted, lines.schema)).orderBy("CustomerID").collect()
+    assert [(r["CustomerID"], r["RecencyDays"], r["FrequencyOrders"]) for r in features] == [("C0", 3, 4), ("C1", 2, 4), ("C2", 1, 4)]
+    assert read.value == len(rows)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import add_one_day, invoice_month, whole_days
 from tillroll.functions.ranking import with_global_rank
+from tillroll.functions.storage import reliable_checkpoint
 
 FEATURE_COLUMNS = [
     "CustomerID",
@@ -72,9 +73,10 @@ def customer_features(customer_lines: DataFrame) -> DataFrame:
     """Recency, frequency, monetary value, diversity and tenure per customer.
 
     The anchor is the latest purchase among the customers' totals plus a day; it
-    is read as one scalar, which keeps the plan free of a one-row join.
+    is read as one scalar, which keeps the plan free of a one-row join. The totals
+    are checkpointed first, so that the lines are read only once.
     """
-    totals = customer_totals(customer_lines)
+    totals = reliable_checkpoint(customer_totals(customer_lines))
     latest = totals.agg(F.max("LastPurchaseDate").alias("m")).collect()[0]["m"]
     if latest is None:
         return features_from_totals(totals, F.lit(None).cast("timestamp_ntz"))
