@@ -8,7 +8,7 @@ Deduplication runs on the values as loaded, before stripping, so ' 1001' and
 '1001' stay two lines. It is one aggregation keyed by all eight columns; the
 partial aggregation on the map side collapses repeated copies before the
 shuffle, so even a group of copies holding a large share of the table costs no
-more than one row per task.
+more than one row per task. Long blocks of a file are dealt over several tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.slices import in_slices
 from tillroll.functions.text import is_cancelled, nan_to_null, normalize_id
 from tillroll.sources.transactions import LINE_POSITION, TRANSACTION_NAMES, transactions_scan
 
@@ -59,7 +60,7 @@ def deduplicate(raw: DataFrame) -> DataFrame:
     Nulls compare equal; values are untouched. ``FirstLine`` is the earliest
     source position among the copies.
     """
-    return raw.groupBy(*TRANSACTION_NAMES).agg(
+    return in_slices(raw, TRANSACTION_NAMES).groupBy(*TRANSACTION_NAMES).agg(
         F.count(F.lit(1)).alias("Copies"), F.min(_position(raw)).alias(FIRST_LINE)
     )
 

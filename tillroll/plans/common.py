@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions.storage import output_dir
 from tillroll.functions.text import WHITESPACE
 from tillroll.operators.cleaning import (
-    clean_lines,
+    clean_from_dedup,
     customer_lines,
     deduplicate,
     raw_lines,
@@ -45,9 +45,10 @@ class Tiers:
 def load_tiers(spark: SparkSession, tables_dir: str) -> Tiers:
     """The cleaning tiers of the lines table, as lazy DataFrames."""
     raw = load_raw(spark, tables_dir)
-    clean = clean_lines(raw)
+    dedup = deduplicate(raw)
+    clean = clean_from_dedup(dedup)
     sales = sale_lines(clean)
-    return Tiers(raw, deduplicate(raw), clean, sales, customer_lines(sales))
+    return Tiers(raw, dedup, clean, sales, customer_lines(sales))
 
 
 def job_dir(spark: SparkSession, job: str, out_dir: str | None, source: str | None = None) -> str:
